@@ -137,3 +137,12 @@ def parse_flag(col: Column) -> Column:
             .when(w.isin(FALSE_WORDS), F.lit(False))
             .when(num.isNotNull(), num != 0)
             .otherwise(F.lit(True)))
+
+
+def parse_iso_time(col: Column) -> Column:
+    """ISO date or date-time only; null when empty, unreadable or impossible."""
+    s = trimmed(col)
+    iso_day = F.regexp_extract(s, ISO_DATETIME, 1)
+    iso_time = F.regexp_extract(s, ISO_DATETIME, 2)
+    iso_text = F.when(iso_time == "", iso_day).otherwise(F.concat_ws(" ", iso_day, iso_time))
+    return F.when(s.rlike(ISO_DATETIME), iso_text.try_cast("timestamp_ntz"))
