@@ -56,14 +56,20 @@ def daily_budget(households: DataFrame, config: DataFrame, ledger: DataFrame, as
     return budget_figures(budget_settings(households, config, as_of), daily_expense(ledger), as_of)
 
 
-def budget_vs_actual(households: DataFrame, config: DataFrame, ledger: DataFrame,
-                     as_of: dt.date) -> DataFrame:
-    """Period spend against each positive category limit."""
+def category_day_spend(ledger: DataFrame) -> DataFrame:
+    """Expense per (household, category, day), categories present only."""
+    return daily_expense(ledger.where(F.col("category").isNotNull()), "category")
+
+
+def limits_vs_spend(households: DataFrame, config: DataFrame, cat_days: DataFrame,
+                    as_of: dt.date) -> DataFrame:
+    """Each positive limit with the spend of its category inside the
+    household's period, from per-day category spend rows."""
     settings = budget_settings(households, config, as_of)
     limits = (category_limits(config).join(households.select("user_id"), "user_id", "left_semi")
               .where(F.col("budget_limit") > 0))
-    days = daily_expense(ledger.where(F.col("category").isNotNull()), "category")
     periods = limits.join(settings, "user_id")
+    days = cat_days
     cond = ((days["user_id"] == periods["user_id"]) & (days["category"] == periods["category"])
             & days["day"].between(periods["period_start"], periods["period_end"]))
     spent = (periods.join(days, cond, "inner")
@@ -76,13 +82,23 @@ def budget_vs_actual(households: DataFrame, config: DataFrame, ledger: DataFrame
         (F.col("spent") > F.col("budget_limit")).alias("exceeded"))
 
 
-def budget_alerts(households: DataFrame, config: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
-    """Limits exceeded in the current period, with the overspend."""
-    return (budget_vs_actual(households, config, ledger, as_of).where("exceeded")
+def budget_vs_actual(households: DataFrame, config: DataFrame, ledger: DataFrame,
+                     as_of: dt.date) -> DataFrame:
+    """Period spend against each positive category limit."""
+    return limits_vs_spend(households, config, category_day_spend(ledger), as_of)
+
+
+def alerts_from(comparison: DataFrame) -> DataFrame:
+    return (comparison.where("exceeded")
             .select("user_id", "category", "budget_limit", "spent",
                     money(F.col("spent") - F.col("budget_limit")).alias("over")))
 
 
+def budget_alerts(households: DataFrame, config: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
+    """Limits exceeded in the current period, with the overspend."""
+    return alerts_from(budget_vs_actual(households, config, ledger, as_of))
+
+
 def budget_sheet(households: DataFrame, categories: DataFrame, config: DataFrame) -> DataFrame:
     """Each expense category of a household with its limit, or 0."""
     expense = (category_rows(households, categories).where(F.col("kind") == EXPENSE)

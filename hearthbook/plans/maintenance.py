@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import clean_ledger
-from hearthbook.operators import dashboard, edits, entries, goals, requests
+from hearthbook.operators import dashboard, edits, entries, goals, requests, setup
 from hearthbook.plans import REPORT_DATE
 from hearthbook.schemas import LEDGER_COLUMNS
 from hearthbook.session import new_output_dir
@@ -176,3 +176,16 @@ def catalog_maintenance(spark: SparkSession, base_dir: str, out_dir: str | None
     return written["request_outcomes"]
 
 
+
+
+def household_setup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Seed households that have nothing stored from their first wizard submission."""
+    s = Store(spark, base_dir)
+    out_dir = out_dir or new_output_dir(spark, "household_setup")
+    decisions = write_tables(spark, out_dir, {"setup_decisions": setup.setup_decisions(
+        s.signups, s.households, s.accounts, s.transactions)})["setup_decisions"]
+    seeded = setup.setup_tables(decisions)
+    current = {"members": s.members, "accounts": s.accounts, "transactions": s.transactions, "goals": s.goals,
+               "categories": s.categories, "config": s.config}
+    write_tables(spark, out_dir, {name: current[name].unionByName(rows) for name, rows in seeded.items()})
+    return decisions.select("signup_id", "user_id", "accepted", "members", "income_member", "goal_date")

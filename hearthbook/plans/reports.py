@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.functions.columns import clean_ledger
 from hearthbook.operators import (
-    balances, budgets, cleaning, dashboard, defaults, goals, history, reports, settings,
+    balances, budgets, cleaning, dashboard, defaults, goals, history, quality, reports, settings,
 )
 from hearthbook.plans import REPORT_DATE
 from hearthbook.schemas import ALL_MARK, EXPENSE, INCOME
@@ -222,3 +222,13 @@ def destination_options(spark: SparkSession, base_dir: str) -> DataFrame:
 def unconfigured_tenants(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
     return defaults.unconfigured_tenants(s.households, s.accounts, s.transactions)
+
+
+def ledger_quality_report(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    s = Store(spark, base_dir)
+    return quality.ledger_quality_report(s.households, s.transactions, s.accounts, as_of)
+
+
+def unregistered_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = Store(spark, base_dir)
+    return quality.unregistered_references(_ledger(s), s.accounts, s.goals, s.members, s.categories)
