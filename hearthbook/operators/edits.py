@@ -90,7 +90,7 @@ def replay_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
               .withColumn("exists", F.lit(True)))
     depth = edits.groupBy("user_id").agg((F.count(F.lit(1)) + 1).alias("depth"))
     ranked = positions(ledger.select("user_id", "txn_id").join(depth, "user_id", "left_semi"),
-                       ["user_id"], [F.col("txn_id").desc()], name="rank")
+                       ["user_id"], ["txn_id"], ["txn_id"], descending=True, name="rank")
     top = (ranked.join(depth, "user_id").where(F.col("rank") <= F.col("depth"))
            .groupBy("user_id").agg(F.collect_list("txn_id").alias("top_ids")))
     prepared = (edits.select("edit_id", "user_id", "action", "txn_id",

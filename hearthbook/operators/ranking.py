@@ -1,35 +1,44 @@
 """Exact positions within a group that stay balanced when one group is huge.
 
 A plain ``row_number()`` over ``Window.partitionBy(group)`` sends every row of
-a group to one task. Here rows are range-partitioned on (group, order) so a
-hot group is cut into slices across tasks; each slice numbers its rows
-locally, and the offset of a slice is the running sum of the counts of the
-earlier slices of the same group. Only one row per (slice, group) takes part
-in that running sum.
+a group to one task. Here the key columns are range-partitioned on
+(group, order), so a hot group is cut into slices across tasks; each slice
+numbers its rows locally, and the offset of a slice is the running sum of
+the counts of the earlier slices of the same group (one row per slice and
+group). Range bounds come from sampling, so the sliced keys are checkpointed
+to the shared folder before they are read twice; positions are then joined
+back to the rows on a unique key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthbook.session import shared_dir
 
-def positions(df: DataFrame, group: list[str], order: list[Column], name: str = "position",
-              slices: int | None = None) -> DataFrame:
-    """``df`` with ``name`` = 1, 2, ... within ``group`` following ``order``.
 
-    ``order`` must make rows unique within a group for the numbering to be
-    reproducible.
+def positions(df: DataFrame, group: list[str], order_names: list[str], key: list[str],
+              descending: bool = False, name: str = "position", slices: int | None = None) -> DataFrame:
+    """``df`` with ``name`` = 1, 2, ... within ``group`` following the columns
+    ``order_names`` (all ascending, or all descending).
+
+    ``key`` must identify a row of ``df`` and ``order`` must be unique within
+    a group so the numbering is reproducible.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (df.repartitionByRange(n, *[F.col(g) for g in group], *order)
-              .withColumn("_slice", F.spark_partition_id()))
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_names]
+    keys = df.select(*dict.fromkeys([*group, *key, *order_names]))
+    sliced = (keys.repartitionByRange(n, *[F.col(g) for g in group], *order)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order)))
     counts = local.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, ["_slice", *group])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_slice", "_local", "_offset"))
+    numbered = (local.join(offsets, ["_slice", *group])
+                .select(*key, (F.col("_offset") + F.col("_local")).cast("long").alias(name)))
+    return df.join(numbered, key)

@@ -106,7 +106,7 @@ def imported_ledger(lines: DataFrame, transactions: DataFrame, outcomes: DataFra
         "upload_id", "uploaded_at")
     rows = imports.classify_lines(lines).where(F.col("reason").isNull()).join(
         keep_uploads.drop("uploaded_at"), "upload_id", "left_semi")
-    numbered = positions(rows, ["user_id"], [F.col("uploaded_at"), F.col("upload_id"), F.col("line_no")],
+    numbered = positions(rows, ["user_id"], ["uploaded_at", "upload_id", "line_no"], ["upload_id", "line_no"],
                          name="seq")
     top = transactions.groupBy("user_id").agg(F.max("txn_id").alias("top"))
     new_rows = (numbered.join(top, "user_id", "left")

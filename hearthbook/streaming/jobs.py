@@ -162,8 +162,7 @@ def streaming_ledger_import(spark: SparkSession, base_dir: str, out_dir: str | N
                                 .select("upload_id", "line_no", "user_id", "reason"), f"{out_dir}/rejects", batch_id)
         earlier = snapshots.all_versions(spark, f"{out_dir}/ledger", tx_schema, before=batch_id)
         known_ids = s.transactions.select("user_id", "txn_id").unionByName(earlier.select("user_id", "txn_id"))
-        numbered = entries.assign_txn_ids(valid.withColumn("_order", F.struct("uploaded_at", "upload_id", "line_no")),
-                                          known_ids, "_order")
+        numbered = entries.assign_txn_ids(valid, known_ids, ["uploaded_at", "upload_id", "line_no"])
         snapshots.write_version(numbered.select(*LEDGER_COLUMNS), f"{out_dir}/ledger", batch_id)
         added_before = snapshots.all_versions(
             spark, f"{out_dir}/additions", "target string, user_id string, kind string, name string", before=batch_id)
