@@ -105,7 +105,11 @@ US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 def parse_ledger_time(col: Column) -> Column:
     """ISO date or date-time (T or space; a UTC offset is dropped and the wall
     time kept), else M/d/yyyy; null when unreadable or impossible."""
-    s = trimmed(col)
+    return parse_trimmed_time(trimmed(col))
+
+
+def parse_trimmed_time(s: Column) -> Column:
+    """``parse_ledger_time`` of text that is already trimmed."""
     iso_day = F.regexp_extract(s, ISO_DATETIME, 1)
     iso_time = F.regexp_extract(s, ISO_DATETIME, 2)
     iso_text = F.when(iso_time == "", iso_day).otherwise(F.concat_ws(" ", iso_day, iso_time))
@@ -119,7 +123,11 @@ AMOUNT_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 def parse_amount(col: Column) -> Column:
     """Optional sign, digits and an optional decimal point, rounded half up to
     cents; separators, currency signs, inf and other text give null."""
-    s = trimmed(col)
+    return parse_trimmed_amount(trimmed(col))
+
+
+def parse_trimmed_amount(s: Column) -> Column:
+    """``parse_amount`` of text that is already trimmed."""
     return F.when(s.rlike(AMOUNT_TEXT), s.try_cast(MONEY_OUT))
 
 
@@ -130,7 +138,11 @@ FALSE_WORDS = ["false", "f", "no", "n", "0"]
 def parse_flag(col: Column) -> Column:
     """Null is false; true/t/yes/y/1 and false/f/no/n/0 by word; another
     number is true unless 0; any other text is true."""
-    w = F.lower(trimmed(col))
+    return parse_trimmed_flag(col, F.lower(trimmed(col)))
+
+
+def parse_trimmed_flag(col: Column, w: Column) -> Column:
+    """``parse_flag`` given the cell and its trimmed lower-case text ``w``."""
     num = w.try_cast("double")
     return (F.when(col.isNull(), F.lit(False))
             .when(w.isin(TRUE_WORDS), F.lit(True))

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.columns import null_token, parse_amount, parse_flag, parse_ledger_time
+from hearthbook.functions.columns import (
+    null_token, parse_trimmed_amount, parse_trimmed_flag, parse_trimmed_time, trimmed,
+)
 from hearthbook.schemas import (
     DEFAULT_ACCOUNT, DEFAULT_EXPENSE_CATEGORIES, DEFAULT_INCOME_CATEGORIES, EXPENSE,
     IMPORT_OPTIONAL, IMPORT_REQUIRED, IMPORTED_ACCOUNT_TYPE, INCOME, MONEY_OUT, NONE_MARK, ONE_OFF,
@@ -28,23 +30,30 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every distinct line with its parsed fields and ``reason`` (null when valid).
 
-    Checks in order: bad_date, bad_amount, no_kind.
+    Checks in order: bad_date, bad_amount, no_kind. Cells are tokenized and
+    trimmed in one projection and parsed in the next, so each regular
+    expression runs once per cell.
     """
-    c = {name: null_token(F.col(name)) for name in CELLS}
-    ts = parse_ledger_time(c["fecha"])
-    amount = parse_amount(c["monto"])
-    reason = (F.when(ts.isNull(), F.lit("bad_date"))
-              .when(amount.isNull(), F.lit("bad_amount"))
-              .when(c["tipo"].isNull(), F.lit("no_kind")))
-    return distinct_lines(lines).select(
+    cells = distinct_lines(lines).select(
+        "upload_id", "line_no", "user_id", "mode", "uploaded_at",
+        *[null_token(F.col(c)).alias(c) for c in CELLS])
+    prepared = cells.select(
+        "*", trimmed(F.col("fecha")).alias("_fecha"), trimmed(F.col("monto")).alias("_monto"),
+        F.lower(trimmed(F.col("recurrente"))).alias("_flag"))
+    parsed = prepared.select(
+        "*", parse_trimmed_time(F.col("_fecha")).alias("_ts"), parse_trimmed_amount(F.col("_monto")).alias("_amount"))
+    reason = (F.when(F.col("_ts").isNull(), F.lit("bad_date"))
+              .when(F.col("_amount").isNull(), F.lit("bad_amount"))
+              .when(F.col("tipo").isNull(), F.lit("no_kind")))
+    return parsed.select(
         "upload_id", "line_no", "user_id", "mode", "uploaded_at",
-        ts.alias("ts"), c["tipo"].alias("kind"), c["categoria"].alias("category"),
-        c["cuenta"].alias("account"), amount.cast(MONEY_OUT).alias("amount"),
-        F.coalesce(c["descripcion"], F.lit("")).alias("description"),
-        F.coalesce(c["miembro"], F.lit(NONE_MARK)).alias("member"),
-        F.coalesce(c["destino"], F.lit(NONE_MARK)).alias("destination"),
-        parse_flag(c["recurrente"]).alias("recurring"),
-        F.coalesce(c["frecuencia"], F.lit(ONE_OFF)).alias("frequency"),
+        F.col("_ts").alias("ts"), F.col("tipo").alias("kind"), F.col("categoria").alias("category"),
+        F.col("cuenta").alias("account"), F.col("_amount").cast(MONEY_OUT).alias("amount"),
+        F.coalesce(F.col("descripcion"), F.lit("")).alias("description"),
+        F.coalesce(F.col("miembro"), F.lit(NONE_MARK)).alias("member"),
+        F.coalesce(F.col("destino"), F.lit(NONE_MARK)).alias("destination"),
+        parse_trimmed_flag(F.col("recurrente"), F.col("_flag")).alias("recurring"),
+        F.coalesce(F.col("frecuencia"), F.lit(ONE_OFF)).alias("frequency"),
         reason.alias("reason"))
 
 

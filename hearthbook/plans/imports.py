@@ -67,17 +67,15 @@ def metadata_sync(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return adds
 
 
-def upload_outcomes(lines: DataFrame, stored_ledger: DataFrame) -> DataFrame:
+def upload_outcomes(classified: DataFrame, header: DataFrame, stored_ledger: DataFrame) -> DataFrame:
     """One row per upload with valid and dropped line counts, whether it
     applies, its segment (number of applied replaces so far) and the
     household's ledger size right after it."""
-    cls = imports.classify_lines(lines)
-    per_upload = cls.groupBy("upload_id").agg(
+    per_upload = classified.groupBy("upload_id").agg(
         F.max("user_id").alias("user_id"), F.max("mode").alias("mode"),
         F.max("uploaded_at").alias("uploaded_at"), F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNull()).alias("valid"))
-    header = imports.upload_header_check(lines).select("upload_id", "ok")
-    up = per_upload.join(header, "upload_id")
+    up = per_upload.join(header.select("upload_id", "ok"), "upload_id")
     valid_rows = F.when(F.col("ok"), F.col("valid")).otherwise(F.lit(0)).cast("long")
     up = up.withColumn("valid_rows", valid_rows).withColumn("applied", F.col("valid_rows") > 0)
     order = Window.partitionBy("user_id").orderBy("uploaded_at", "upload_id")
@@ -95,17 +93,15 @@ def upload_outcomes(lines: DataFrame, stored_ledger: DataFrame) -> DataFrame:
             .withColumn("final_segment", F.max("segment").over(Window.partitionBy("user_id"))))
 
 
-def imported_ledger(lines: DataFrame, transactions: DataFrame, outcomes: DataFrame) -> DataFrame:
+def imported_ledger(classified: DataFrame, transactions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The ledger after every upload: stored rows survive unless a replace
     applied; kept imported rows get ids after the household's largest id."""
     stored = clean_ledger(transactions)
     final = outcomes.groupBy("user_id").agg(F.max("final_segment").alias("final_segment"))
     replaced = final.where(F.col("final_segment") > 0).select("user_id")
     kept_stored = stored.join(replaced, "user_id", "left_anti")
-    keep_uploads = outcomes.where(F.col("applied") & (F.col("segment") == F.col("final_segment"))).select(
-        "upload_id", "uploaded_at")
-    rows = imports.classify_lines(lines).where(F.col("reason").isNull()).join(
-        keep_uploads.drop("uploaded_at"), "upload_id", "left_semi")
+    keep_uploads = outcomes.where(F.col("applied") & (F.col("segment") == F.col("final_segment"))).select("upload_id")
+    rows = classified.where(F.col("reason").isNull()).join(keep_uploads, "upload_id", "left_semi")
     numbered = positions(rows, ["user_id"], ["uploaded_at", "upload_id", "line_no"], ["upload_id", "line_no"],
                          name="seq")
     top = transactions.groupBy("user_id").agg(F.max("txn_id").alias("top"))
@@ -117,21 +113,30 @@ def imported_ledger(lines: DataFrame, transactions: DataFrame, outcomes: DataFra
 
 def csv_ledger_import(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply every uploaded ledger, register new names, refresh goals and
-    write the new tables, the quarantine and the per-upload report."""
+    write the new tables, the quarantine and the per-upload report.
+
+    Lines are classified once and written; every later step reads that table.
+    """
     s = Store(spark, base_dir)
     lines = s.ledger_imports
     out_dir = out_dir or new_output_dir(spark, "csv_ledger_import")
+    first = write_tables(spark, out_dir, {"classified_lines": imports.classify_lines(lines),
+                                          "header_check": imports.upload_header_check(lines)})
+    classified = first["classified_lines"]
     outcomes = write_tables(spark, out_dir, {"upload_outcomes": upload_outcomes(
-        lines, clean_ledger(s.transactions))})["upload_outcomes"]
-    ledger = write_tables(spark, out_dir, {"transactions": imported_ledger(lines, s.transactions, outcomes)},
+        classified, first["header_check"], clean_ledger(s.transactions))})["upload_outcomes"]
+    ledger = write_tables(spark, out_dir, {"transactions": imported_ledger(classified, s.transactions, outcomes)},
                           sort_by={"transactions": ["user_id", "txn_id"]})["transactions"]
     applied = outcomes.where("applied").select("upload_id")
-    batch = imports.import_normalize(lines).join(applied, "upload_id", "left_semi")
-    adds = imports.metadata_additions(batch, s.members, s.accounts, s.goals, s.categories)
+    batch = (classified.where(F.col("reason").isNull()).join(applied, "upload_id", "left_semi")
+             .select(*imports.NORMALIZED_COLUMNS))
+    adds = write_tables(spark, out_dir, {"additions": imports.metadata_additions(
+        batch, s.members, s.accounts, s.goals, s.categories)})["additions"]
     members_t, accounts_t, categories_t = imports.sync_tables(adds, s.members, s.accounts, s.categories)
     report = outcomes.select("upload_id", "user_id", "mode", "valid_rows", "dropped_rows", "ledger_rows_after")
     written = write_tables(spark, out_dir, {
-        "import_rejects": imports.import_rejects(lines),
+        "import_rejects": classified.where(F.col("reason").isNotNull())
+        .select("upload_id", "line_no", "user_id", "reason"),
         "members": members_t, "accounts": accounts_t, "categories": categories_t,
         "goals": goals.goal_progress(s.goals, ledger),
         "import_report": report,
@@ -143,8 +148,9 @@ def post_import_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account balances once every upload is applied and new accounts registered."""
     s = Store(spark, base_dir)
     lines = s.ledger_imports
-    outcomes = upload_outcomes(lines, clean_ledger(s.transactions))
-    ledger = imported_ledger(lines, s.transactions, outcomes)
+    classified = imports.classify_lines(lines)
+    outcomes = upload_outcomes(classified, imports.upload_header_check(lines), clean_ledger(s.transactions))
+    ledger = imported_ledger(classified, s.transactions, outcomes)
     found = imports.new_accounts(imports.import_normalize(lines), s.accounts, s.goals)
     acc = tenant_accounts(s.households, s.accounts).unionByName(found)
     flows = balances.account_flows(ledger)

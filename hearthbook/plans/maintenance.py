@@ -28,7 +28,8 @@ def entry_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def transaction_id_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fresh ids for every submitted entry, following each household's largest id."""
     s = Store(spark, base_dir)
-    return entries.assign_txn_ids(s.entries.select("entry_id", "user_id"), s.transactions, ["entry_id"])
+    return (entries.assign_txn_ids(s.entries.select("entry_id", "user_id"), s.transactions, ["entry_id"])
+            .select("entry_id", "user_id", "txn_id"))
 
 
 def entry_registration(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
