@@ -27,7 +27,7 @@ ACTIONS = ["update", "insert", "delete"]
 OUTCOME_SCHEMA = StructType([
     StructField("edit_id", LongType()), StructField("user_id", StringType()),
     StructField("outcome", StringType()), StructField("txn_id", LongType()),
-    StructField("final_image", LongType()),
+    StructField("final_image", LongType()), StructField("kind_edit", LongType()),
 ])
 
 
@@ -35,52 +35,58 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     """Replay one household's edits in order.
 
     Input columns: edit_id, user_id, action, txn_id, ts_ok, exists, top_ids.
-    ``final_image`` is the txn_id whose final content this edit supplies.
+    On an output row, ``final_image`` is the txn_id whose final content this
+    edit supplies and ``kind_edit`` the insert whose kind that row keeps
+    (null for stored rows, which keep their stored kind).
     """
     pdf = pdf.sort_values("edit_id")
     stored_top = sorted({int(x) for ids in pdf["top_ids"] if ids is not None for x in ids}, reverse=True)
-    stored_known = {int(t) for t, e in zip(pdf["txn_id"], pdf["exists"]) if e and pd.notna(t)}
-    removed: set[int] = set()
-    inserted: set[int] = set()
-    last_image: dict[int, int] = {}
+    stored = {int(t) for t, e in zip(pdf["txn_id"], pdf["exists"]) if e and pd.notna(t)} | set(stored_top)
+    gone: set[int] = set()            # stored ids deleted or removed
+    inserted: dict[int, int] = {}     # live inserted id -> inserting edit
+    image: dict[int, int] = {}        # live id -> edit holding its content
     rows = []
 
     def alive(t: int) -> bool:
-        return t not in removed and (t in stored_known or t in inserted or t in stored_top)
+        return t in inserted or (t in stored and t not in gone)
 
     def current_max() -> int:
-        top = next((t for t in stored_top if t not in removed), 0)
-        return max([top, *[t for t in inserted if t not in removed]])
+        top = next((t for t in stored_top if t not in gone), 0)
+        return max([top, *inserted])
+
+    def drop(t: int) -> None:
+        gone.add(t)
+        inserted.pop(t, None)
+        image.pop(t, None)
 
     for r in pdf.itertuples(index=False):
         tid = None if pd.isna(r.txn_id) else int(r.txn_id)
         if r.action not in ACTIONS:
             rows.append((r.edit_id, r.user_id, "rejected", None))
-            continue
-        if r.action == "insert":
+        elif r.action == "insert":
             new_id = current_max() + 1
             if r.ts_ok:
-                inserted.add(new_id)
-                last_image[new_id] = r.edit_id
+                inserted[new_id] = r.edit_id
+                image[new_id] = r.edit_id
                 rows.append((r.edit_id, r.user_id, "inserted", new_id))
             else:
                 rows.append((r.edit_id, r.user_id, "removed", new_id))
-            continue
-        if tid is None or not alive(tid):
+        elif tid is None or not alive(tid):
             rows.append((r.edit_id, r.user_id, "rejected", None))
         elif r.action == "delete":
-            removed.add(tid)
+            drop(tid)
             rows.append((r.edit_id, r.user_id, "deleted", tid))
         elif r.ts_ok:
-            last_image[tid] = r.edit_id
+            image[tid] = r.edit_id
             rows.append((r.edit_id, r.user_id, "updated", tid))
         else:
-            removed.add(tid)
+            drop(tid)
             rows.append((r.edit_id, r.user_id, "removed", tid))
     out = pd.DataFrame(rows, columns=["edit_id", "user_id", "outcome", "txn_id"])
-    image_of = {e: t for t, e in last_image.items() if t not in removed}
-    out["final_image"] = out["edit_id"].map(image_of)
-    return out.astype({"edit_id": "int64", "txn_id": "Int64", "final_image": "Int64"})
+    by_edit = {e: t for t, e in image.items()}
+    out["final_image"] = out["edit_id"].map(by_edit)
+    out["kind_edit"] = out["final_image"].map(lambda t: inserted.get(int(t)) if pd.notna(t) else None)
+    return out.astype({"edit_id": "int64", "txn_id": "Int64", "final_image": "Int64", "kind_edit": "Int64"})
 
 
 def replay_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -108,14 +114,18 @@ def edited_ledger(edits: DataFrame, ledger: DataFrame, outcomes: DataFrame) -> D
         "user_id", "txn_id").distinct()
     kept = ledger.join(touched, ["user_id", "txn_id"], "left_anti")
     images = (outcomes.where(F.col("final_image").isNotNull())
-              .select("edit_id", F.col("final_image").alias("image_id"))
-              .join(edits, "edit_id"))
-    old_kind = ledger.select("user_id", F.col("txn_id").alias("image_id"), F.col("kind").alias("old_kind"))
-    new_rows = images.join(old_kind, ["user_id", "image_id"], "left").select(
-        F.col("image_id").alias("txn_id"), "user_id", parse_iso_time(F.col("ts")).alias("ts"),
-        F.coalesce("old_kind", "kind").alias("kind"), "category", "account",
-        money(F.coalesce(parse_amount(F.col("amount")), F.lit(0))).alias("amount"),
-        "description", "member", "destination", "recurring", "frequency")
+              .select("edit_id", F.col("final_image").alias("image_id"), "kind_edit")
+              .join(edits.drop("txn_id"), "edit_id"))
+    stored_kind = ledger.select("user_id", F.col("txn_id").alias("image_id"), F.col("kind").alias("stored_kind"))
+    insert_kind = edits.select(F.col("edit_id").alias("kind_edit"), F.col("kind").alias("insert_kind"))
+    new_rows = (images.join(insert_kind, "kind_edit", "left")
+                .join(stored_kind, ["user_id", "image_id"], "left")
+                .select(F.col("image_id").alias("txn_id"), "user_id", parse_iso_time(F.col("ts")).alias("ts"),
+                        F.when(F.col("kind_edit").isNotNull(), F.col("insert_kind"))
+                        .otherwise(F.col("stored_kind")).alias("kind"),
+                        "category", "account",
+                        money(F.coalesce(parse_amount(F.col("amount")), F.lit(0))).alias("amount"),
+                        "description", "member", "destination", "recurring", "frequency"))
     return kept.select(*LEDGER_COLUMNS).unionByName(new_rows.select(*LEDGER_COLUMNS))
 
 
