@@ -24,18 +24,18 @@ def daily_expense(ledger: DataFrame, *keys: str) -> DataFrame:
             .agg(F.sum("amount").alias("spent")))
 
 
-def budget_figures(settings: DataFrame, day_spend: DataFrame, as_of: dt.date) -> DataFrame:
-    """Remaining budget, days left and daily allowance from per-day expense rows
-    (user_id, day, spent); the period condition is a range join on user_id.
+def in_period() -> F.Column:
+    return F.col("day").between(F.col("period_start"), F.col("period_end"))
+
+
+def figure_columns(as_of: dt.date) -> list[F.Column]:
+    """remaining, days_left and daily from the columns period_start,
+    period_end, budget_amount and spent of the same row.
 
-    remaining = amount - spend in [start, end]; days left is 0 after the
-    period, its whole length before it, else end - as_of + 1; a negative
-    amount makes all three 0.
+    remaining = amount - spend; days left is 0 after the period, its whole
+    length before it, else end - as_of + 1; a negative amount makes all
+    three 0.
     """
-    cond = ((day_spend["user_id"] == settings["user_id"])
-            & day_spend["day"].between(settings["period_start"], settings["period_end"]))
-    spent = (settings.join(day_spend, cond, "inner").groupBy(settings["user_id"])
-             .agg(F.sum("spent").alias("spent")))
     as_of_c = F.lit(as_of).cast("date")
     start, end, amount = F.col("period_start"), F.col("period_end"), F.col("budget_amount")
     remaining = money(amount - F.coalesce("spent", zero_money()))
@@ -43,12 +43,27 @@ def budget_figures(settings: DataFrame, day_spend: DataFrame, as_of: dt.date) ->
                  .when(as_of_c < start, F.datediff(end, start) + 1)
                  .otherwise(F.datediff(end, as_of_c) + 1))
     negative = amount < 0
-    return settings.join(spent, "user_id", "left").select(
-        "user_id",
-        F.when(negative, zero_money()).otherwise(remaining).alias("remaining"),
-        F.when(negative, F.lit(0)).otherwise(days_left).cast("int").alias("days_left"),
-        F.when(negative | (days_left == 0), F.lit(0.0))
-        .otherwise(remaining.cast("double") / days_left).alias("daily"))
+    return [F.when(negative, zero_money()).otherwise(remaining).alias("remaining"),
+            F.when(negative, F.lit(0)).otherwise(days_left).cast("int").alias("days_left"),
+            F.when(negative | (days_left == 0), F.lit(0.0))
+            .otherwise(remaining.cast("double") / days_left).alias("daily")]
+
+
+def period_figures(settings: DataFrame, spent: DataFrame, as_of: dt.date) -> DataFrame:
+    """Budget figures per household from its settings and period spend (user_id, spent)."""
+    return settings.join(spent, "user_id", "left").select("user_id", *figure_columns(as_of))
+
+
+def budget_figures(settings: DataFrame, day_spend: DataFrame, as_of: dt.date) -> DataFrame:
+    """``period_figures`` from per-day expense rows (user_id, day, spent).
+
+    Settings hold one row per household, so the period is applied with an
+    equi-join on user_id and a conditional sum: no range join, no fan-out.
+    """
+    periods = settings.select("user_id", "period_start", "period_end")
+    spent = (day_spend.join(periods, "user_id")
+             .groupBy("user_id").agg(F.sum(F.when(in_period(), F.col("spent"))).alias("spent")))
+    return period_figures(settings, spent, as_of)
 
 
 def daily_budget(households: DataFrame, config: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
@@ -68,12 +83,9 @@ def limits_vs_spend(households: DataFrame, config: DataFrame, cat_days: DataFram
     settings = budget_settings(households, config, as_of)
     limits = (category_limits(config).join(households.select("user_id"), "user_id", "left_semi")
               .where(F.col("budget_limit") > 0))
-    periods = limits.join(settings, "user_id")
-    days = cat_days
-    cond = ((days["user_id"] == periods["user_id"]) & (days["category"] == periods["category"])
-            & days["day"].between(periods["period_start"], periods["period_end"]))
-    spent = (periods.join(days, cond, "inner")
-             .groupBy(periods["user_id"], periods["category"]).agg(F.sum("spent").alias("spent")))
+    periods = settings.select("user_id", "period_start", "period_end")
+    spent = (cat_days.join(periods, "user_id")
+             .groupBy("user_id", "category").agg(F.sum(F.when(in_period(), F.col("spent"))).alias("spent")))
     out = limits.join(spent, ["user_id", "category"], "left").select(
         "user_id", "category", money("budget_limit").alias("budget_limit"),
         money(F.coalesce("spent", zero_money())).alias("spent"))

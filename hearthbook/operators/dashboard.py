@@ -16,7 +16,7 @@ from hearthbook.functions.columns import (
     day_of, is_expense, is_income, money, monthly_scaled, per_month, zero_money,
 )
 from hearthbook.operators.balances import account_balances
-from hearthbook.operators.budgets import budget_figures
+from hearthbook.operators.budgets import figure_columns, in_period
 from hearthbook.operators.settings import budget_settings
 
 
@@ -32,24 +32,27 @@ def household_days(ledger: DataFrame) -> DataFrame:
 
 
 def kpi_summary(households: DataFrame, config: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
-    """Net balance, recurring surplus and budget figures per household."""
-    days = household_days(ledger)
-    totals = days.groupBy("user_id").agg(
+    """Net balance, recurring surplus and budget figures per household.
+
+    The per-day rows meet each household's single settings row on user_id,
+    and one aggregate yields totals, recurring sums and the period spend.
+    """
+    settings = budget_settings(households, config, as_of)
+    periods = settings.select("user_id", "period_start", "period_end")
+    totals = household_days(ledger).join(periods, "user_id", "left").groupBy("user_id").agg(
         F.sum("income").alias("income"), F.sum("expense").alias("expense"),
-        F.sum("y_in").alias("y_in"), F.sum("y_out").alias("y_out"))
-    day_spend = days.where(F.col("expense").isNotNull()).select("user_id", "day", F.col("expense").alias("spent"))
-    budget = budget_figures(budget_settings(households, config, as_of), day_spend, as_of)
+        F.sum("y_in").alias("y_in"), F.sum("y_out").alias("y_out"),
+        F.sum(F.when(in_period(), F.col("expense"))).alias("spent"))
     inc = money(F.coalesce("income", zero_money()))
     exp = money(F.coalesce("expense", zero_money()))
     y_in = F.coalesce("y_in", zero_money())
     y_out = F.coalesce("y_out", zero_money())
-    out = households.select("user_id").join(totals, "user_id", "left").select(
+    return (settings.join(totals, "user_id", "left").select(
         "user_id", inc.alias("income"), exp.alias("expense"), money(inc - exp).alias("net"),
         per_month(y_in).alias("monthly_income"), per_month(y_out).alias("monthly_expense"),
-        per_month(y_in - y_out).alias("surplus"))
-    return (out.join(budget, "user_id", "left")
-            .withColumn("net_ok", F.col("net") >= 0)
-            .withColumn("surplus_ok", F.col("surplus") > 0))
+        per_month(y_in - y_out).alias("surplus"), *figure_columns(as_of))
+        .withColumn("net_ok", F.col("net") >= 0)
+        .withColumn("surplus_ok", F.col("surplus") > 0))
 
 
 def dashboard_headlines(households: DataFrame, accounts: DataFrame, goals: DataFrame, config: DataFrame,

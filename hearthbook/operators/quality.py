@@ -16,32 +16,35 @@ def ledger_quality_report(households: DataFrame, transactions: DataFrame, accoun
                           as_of: dt.date) -> DataFrame:
     """Per household counts of stored rows the reports skip or treat specially.
 
-    Each count is a conditional sum in one aggregate; the account check and
-    the repeat check aggregate first (per account name, per distinct content)
-    and join or sum afterwards, so no raw row is joined.
+    One scan: rows are first grouped by their whole content except txn_id
+    (copies combine map-side, and each group's extra copies are repeats),
+    then folded per (household, account) so the account check joins one row
+    per account name, then per household.
     """
-    tx = transactions
-    flows = tx.groupBy("user_id", "account").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("ts").isNull()).alias("null_ts"),
-        F.count_if(F.col("amount").isNull()).alias("null_amount"),
-        F.count_if(~F.coalesce(F.col("kind").isin(KINDS), F.lit(False))).alias("odd_kind"),
-        F.count_if((is_income() | is_expense()) & F.col("category").isNull()).alias("null_category"),
-        F.count_if(day_of() > F.lit(as_of).cast("date")).alias("future"))
-    known = registered_accounts(households.select("user_id"), accounts).distinct().withColumn("_known", F.lit(True))
-    flows = flows.join(known, (flows["user_id"] == known["user_id"]) & (flows["account"] == known["name"]), "left") \
-        .drop(known["user_id"]).drop("name")
-    per_user = flows.groupBy("user_id").agg(
-        F.sum("n").alias("rows"), F.sum("null_ts").alias("null_ts"), F.sum("null_amount").alias("null_amount"),
-        F.sum("odd_kind").alias("odd_kind"), F.sum("null_category").alias("null_category"),
-        F.sum(F.when(F.col("_known").isNull(), F.col("n")).otherwise(F.lit(0))).alias("unlisted_account"),
-        F.sum("future").alias("future"))
     content = [c for c in LEDGER_COLUMNS if c != "txn_id"]
-    repeats = (tx.groupBy(*content).agg(F.count(F.lit(1)).alias("copies"))
-               .groupBy("user_id").agg(F.sum(F.col("copies") - 1).alias("repeats")))
-    cols = ["rows", "null_ts", "null_amount", "odd_kind", "null_category", "unlisted_account", "future"]
-    return (households.select("user_id").join(per_user, "user_id", "left").join(repeats, "user_id", "left")
-            .select("user_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols + ["repeats"]]))
+    copies = transactions.groupBy(*content).agg(F.count(F.lit(1)).alias("c"))
+    n = F.col("c")
+
+    def where(cond) -> F.Column:
+        return F.sum(F.when(cond, n).otherwise(F.lit(0)))
+
+    per_account = copies.groupBy("user_id", "account").agg(
+        F.sum(n).alias("rows"),
+        where(F.col("ts").isNull()).alias("null_ts"),
+        where(F.col("amount").isNull()).alias("null_amount"),
+        where(~F.coalesce(F.col("kind").isin(KINDS), F.lit(False))).alias("odd_kind"),
+        where((is_income() | is_expense()) & F.col("category").isNull()).alias("null_category"),
+        where(day_of() > F.lit(as_of).cast("date")).alias("future"),
+        F.sum(n - 1).alias("repeats"))
+    known = (registered_accounts(households.select("user_id"), accounts).distinct()
+             .select("user_id", F.col("name").alias("account"), F.lit(True).alias("_known")))
+    cols = ["rows", "null_ts", "null_amount", "odd_kind", "null_category", "future", "repeats"]
+    per_user = (per_account.join(known, ["user_id", "account"], "left").groupBy("user_id").agg(
+        *[F.sum(c).alias(c) for c in cols],
+        F.sum(F.when(F.col("_known").isNull(), F.col("rows")).otherwise(F.lit(0))).alias("unlisted_account")))
+    order = ["rows", "null_ts", "null_amount", "odd_kind", "null_category", "unlisted_account", "future", "repeats"]
+    return (households.select("user_id").join(per_user, "user_id", "left")
+            .select("user_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in order]))
 
 
 def unregistered_references(ledger: DataFrame, accounts: DataFrame, goals: DataFrame, members: DataFrame,

@@ -1,35 +1,55 @@
 """Exact positions within a group that stay balanced when one group is huge.
 
 A plain ``row_number()`` over ``Window.partitionBy(group)`` sends every row of
-a group to one task. Here the key columns are range-partitioned on
-(group, order), so a hot group is cut into slices across tasks; each slice
-numbers its rows locally, and the offset of a slice is the running sum of
-the counts of the earlier slices of the same group (one row per slice and
-group). Range bounds come from sampling, so the sliced keys are checkpointed
-to the shared folder before they are read twice; positions are then joined
-back to the rows on a unique key.
+a group to one task. Groups are therefore counted first (a partial
+aggregate). Groups up to ``max_group_rows`` rows are numbered with a plain
+window, so no task sorts more than that many rows of one group. Larger
+groups can number at most (rows / max_group_rows) keys, so their keys are
+collected; their rows are range-partitioned on (group, order), which cuts a
+hot group into slices across tasks. Each slice numbers its rows locally and
+adds the counts of the earlier slices of its group. Range bounds come from
+sampling, so the sliced key columns are checkpointed to the shared folder
+before they are read twice; positions are joined back on a unique key.
 """
 
 from __future__ import annotations
 
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.session import shared_dir
 
+# Largest group numbered by a single window task.
+MAX_GROUP_ROWS = 5_000_000
+
 
 def positions(df: DataFrame, group: list[str], order_names: list[str], key: list[str],
-              descending: bool = False, name: str = "position", slices: int | None = None) -> DataFrame:
+              descending: bool = False, name: str = "position", slices: int | None = None,
+              max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... within ``group`` following the columns
     ``order_names`` (all ascending, or all descending).
 
-    ``key`` must identify a row of ``df`` and ``order`` must be unique within
+    ``key`` must identify a row of ``df`` and the order must be unique within
     a group so the numbering is reproducible.
     """
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_names]
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+    hot_keys = [tuple(r) for r in sizes.where(F.col("_size") > max_group_rows).select(*group).collect()]
+    window = Window.partitionBy(*group).orderBy(*order)
+    if not hot_keys:
+        return df.withColumn(name, F.row_number().over(window).cast("long"))
+    hot = df.sparkSession.createDataFrame(hot_keys, df.select(*group).schema)
+    cold_rows = df.join(hot, group, "left_anti").withColumn(name, F.row_number().over(window).cast("long"))
+    hot_rows = df.join(hot, group, "left_semi")
+    return cold_rows.unionByName(_sliced_positions(hot_rows, group, order_names, order, key, name, slices))
+
+
+def _sliced_positions(df: DataFrame, group: list[str], order_names: list[str], order: list, key: list[str],
+                      name: str, slices: int | None) -> DataFrame:
     spark = df.sparkSession
     shared_dir(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_names]
     keys = df.select(*dict.fromkeys([*group, *key, *order_names]))
     sliced = (keys.repartitionByRange(n, *[F.col(g) for g in group], *order)
               .withColumn("_slice", F.spark_partition_id())
@@ -42,3 +62,5 @@ def positions(df: DataFrame, group: list[str], order_names: list[str], key: list
     numbered = (local.join(offsets, ["_slice", *group])
                 .select(*key, (F.col("_offset") + F.col("_local")).cast("long").alias(name)))
     return df.join(numbered, key)
+
+

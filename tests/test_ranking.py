@@ -10,9 +10,16 @@ def test_positions_match_row_number_with_hot_group(spark):
     # One group holds most rows so it is cut across several slices.
     rows = [("hot", i % 97, i) for i in range(3000)] + [(f"g{i % 7}", i % 5, 10_000 + i) for i in range(200)]
     df = spark.createDataFrame(rows, "grp string, t int, id long")
-    got = positions(df, ["grp"], ["t", "id"], ["id"], descending=True, slices=6)
+    got = positions(df, ["grp"], ["t", "id"], ["id"], descending=True, slices=6, max_group_rows=100)
     w = Window.partitionBy("grp").orderBy(F.col("t").desc(), F.col("id").desc())
     want = df.withColumn("want", F.row_number().over(w))
     diff = got.join(want, "id").where(F.col("position") != F.col("want"))
     assert got.count() == len(rows)
     assert diff.count() == 0
+
+
+def test_positions_without_hot_groups_use_one_window(spark):
+    rows = [(f"g{i % 3}", i) for i in range(50)]
+    df = spark.createDataFrame(rows, "grp string, id long")
+    got = {r.id: r.position for r in positions(df, ["grp"], ["id"], ["id"]).collect()}
+    assert got == {i: i // 3 + 1 for i in range(50)}
