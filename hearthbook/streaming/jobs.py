@@ -20,7 +20,7 @@ from hearthbook.functions.columns import clean_ledger, money, zero_money
 from hearthbook.operators import balances, budgets, entries, goals, imports, reports
 from hearthbook.operators.defaults import tenant_accounts
 from hearthbook.plans import REPORT_DATE
-from hearthbook.schemas import LEDGER_COLUMNS
+from hearthbook.schemas import LEDGER_COLUMNS, TABLE_SCHEMAS
 from hearthbook.session import new_output_dir
 from hearthbook.sources.tables import Store
 from hearthbook.streaming import snapshots
@@ -173,7 +173,7 @@ def streaming_ledger_import(spark: SparkSession, base_dir: str, out_dir: str | N
         classified.unpersist()
 
     _run(lines, out_dir, handle, "append")
-    empty = spark.createDataFrame([], imports.import_normalize(s.ledger_imports).schema)
+    empty = imports.import_normalize(spark.createDataFrame([], TABLE_SCHEMAS["ledger_imports"]))
     return snapshots.all_versions(spark, f"{out_dir}/appended", empty.schema) \
         if snapshots.versions(spark, f"{out_dir}/appended") else empty
 
