@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference rows as multisets."""
+"""Compare a Spark result with expected rows as multisets."""
 
 from __future__ import annotations
 

@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns the same rows as DuckDB at sf0.01."""
+"""Every job with expected SQL returns the same rows as DuckDB at sf0.01."""
 
 import pytest
 
 from hearthbook.plans import imports, maintenance, reports
-from hearthbook.plans.sql import reference_names, reference_sql
+from hearthbook.plans.sql import expected_names, expected_sql
 from hearthbook.streaming import jobs as streams
 from tests.compare import duck_rows, same_rows
 
@@ -17,10 +17,10 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", reference_names())
-def test_job_matches_reference_sql(spark, sf001, name):
+@pytest.mark.parametrize("name", expected_names())
+def test_job_matches_expected_sql(spark, sf001, name):
     df = job(name)(spark, sf001)
-    cols, ref = duck_rows(sf001, reference_sql(name))
+    cols, ref = duck_rows(sf001, expected_sql(name))
     assert [c.lower() for c in cols] == [c.lower() for c in df.columns]
     got = [tuple(r) for r in df.collect()]
     problem = same_rows(got, ref)
