@@ -7,6 +7,8 @@ write has succeeded. Nothing a plan still reads is overwritten.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +23,22 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> s
 
 def write_tables(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame],
                  sort_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
-    """Write several tables under ``out_dir`` and return them read back.
+    """Write several independent tables under ``out_dir`` and return them read back.
 
-    Reading back cuts the lineage, so later steps do not recompute the plans.
+    The writes are submitted as concurrent Spark jobs, so small outputs share
+    the executors instead of queueing. Reading back cuts the lineage, so
+    later steps do not recompute the plans.
     """
-    written = {}
-    for name, df in tables.items():
-        path = write_table(df, f"{out_dir}/{name}", (sort_by or {}).get(name))
-        written[name] = spark.read.schema(df.schema).parquet(path)
-    return written
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        name, df = item
+        return name, write_table(df, f"{out_dir}/{name}", (sort_by or {}).get(name))
+
+    if len(tables) == 1:
+        paths = dict(map(write, tables.items()))
+    else:
+        with ThreadPoolExecutor(max_workers=min(len(tables), 4)) as pool:
+            paths = dict(pool.map(write, tables.items()))
+    return {name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in tables.items()}
 
 
 def replace_tenant_rows(table: DataFrame, rows: DataFrame, tenants: DataFrame) -> DataFrame:
