@@ -76,6 +76,17 @@ def tenant_member_list(households: DataFrame, members: DataFrame) -> DataFrame:
             .select("user_id", F.coalesce("members", F.array().cast("array<string>")).alias("members")))
 
 
+def categories_from_map(category_map: DataFrame) -> DataFrame:
+    """Rows (user_id, kind, name) of a kind -> names map, for storing it."""
+    return (category_map.select("user_id", F.explode("categories").alias("kind", "names"))
+            .select("user_id", "kind", F.explode("names").alias("name")))
+
+
+def members_from_lists(member_lists: DataFrame) -> DataFrame:
+    """Rows (user_id, name) of per-household member lists, for storing them."""
+    return member_lists.select("user_id", F.explode("members").alias("name"))
+
+
 def category_options(households: DataFrame, categories: DataFrame) -> DataFrame:
     """Income names then expense names (each list sorted), numbered from 1."""
     m = tenant_category_map(households, categories)

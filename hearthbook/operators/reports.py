@@ -142,3 +142,28 @@ def member_expense_breakdown(ledger: DataFrame, start=None, end=None) -> DataFra
     rows = ledger.where(is_expense() & F.col("category").isNotNull() & in_day_range(start, end))
     return (rows.groupBy("user_id", "member", "category")
             .agg(money(F.sum("amount")).alias("total"), F.count(F.lit(1)).alias("count")))
+
+
+def category_spend_trend(ledger: DataFrame) -> DataFrame:
+    """Each month's expense per category next to the previous calendar month's.
+
+    The previous month is found with an equi-join on (household, category,
+    month), so a month without spending counts as 0 and no window has to
+    hold a category's whole history.
+    """
+    spend = monthly_category_spend(ledger).select("user_id", "month", "category", "total")
+    before = spend.select("user_id", "category", F.add_months("month", 1).alias("month"),
+                          F.col("total").alias("previous"))
+    joined = spend.join(before, ["user_id", "category", "month"], "left")
+    previous = F.coalesce("previous", zero_money())
+    return joined.select(
+        "user_id", "month", "category", "total", money(previous).alias("previous_total"),
+        money(F.col("total") - previous).alias("change"),
+        safe_ratio_pct(F.col("total") - previous, previous).alias("change_pct"))
+
+
+def monthly_savings_rate(ledger: DataFrame) -> DataFrame:
+    """Income, expense, savings and savings rate per household and month."""
+    months = monthly_cash_flow(ledger)
+    return months.select("user_id", "month", "income", "expense", F.col("net").alias("savings"),
+                         safe_ratio_pct(F.col("net"), F.col("income")).alias("savings_rate"))

@@ -232,3 +232,11 @@ def ledger_quality_report(spark: SparkSession, base_dir: str, as_of: dt.date = R
 def unregistered_references(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
     return quality.unregistered_references(_ledger(s), s.accounts, s.goals, s.members, s.categories)
+
+
+def category_spend_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.category_spend_trend(_ledger(Store(spark, base_dir)))
+
+
+def monthly_savings_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.monthly_savings_rate(_ledger(Store(spark, base_dir)))

@@ -13,13 +13,17 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One stored table (a Parquet file or folder) read with its declared schema.
+def read_table(spark: SparkSession, base_dir: str, name: str, tenants: DataFrame | None = None) -> DataFrame:
+    """One stored table (a Parquet file or folder) read with its declared schema,
+    optionally only the rows of the households in ``tenants`` (a user_id column).
 
     Declaring the schema skips inference and lets the scan prune columns and
     push filters into the Parquet reader.
     """
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
+    if tenants is not None:
+        df = df.join(tenants.select("user_id").distinct(), "user_id", "left_semi")
+    return df
 
 
 class Store:
