@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import clean_ledger
-from hearthbook.operators import dashboard, edits, entries, goals, requests, setup
+from hearthbook.operators import cleaning, dashboard, edits, entries, goals, requests, setup
 from hearthbook.plans import REPORT_DATE
 from hearthbook.schemas import LEDGER_COLUMNS
 from hearthbook.session import new_output_dir
@@ -72,8 +72,8 @@ def goal_progress_refresh(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Rewrite the goals table with contributions recomputed from the ledger."""
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "goal_progress_refresh")
-    return write_tables(spark, out_dir, {"goals": goals.goal_progress(s.goals, clean_ledger(s.transactions))})[
-        "goals"]
+    written = write_tables(spark, out_dir, {"goals": goals.goal_progress(s.goals, clean_ledger(s.transactions))})
+    return cleaning.clean_goals(written["goals"])
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE,

@@ -12,6 +12,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.schemas import TABLE_SCHEMAS
+from hearthbook.sources.tables import conform
+
 
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to a new folder; fails if the folder exists."""
@@ -25,10 +28,14 @@ def write_tables(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]
                  sort_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
     """Write several independent tables under ``out_dir`` and return them read back.
 
-    The writes are submitted as concurrent Spark jobs, so small outputs share
-    the executors instead of queueing. Reading back cuts the lineage, so
-    later steps do not recompute the plans.
+    A table named like a stored table is written with that table's declared
+    columns and types, so a run folder can be read as the next state. The
+    writes are submitted as concurrent Spark jobs, so small outputs share the
+    executors instead of queueing. Reading back cuts the lineage, so later
+    steps do not recompute the plans.
     """
+    tables = {name: conform(df, name) if name in TABLE_SCHEMAS else df for name, df in tables.items()}
+
     def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
         name, df = item
         return name, write_table(df, f"{out_dir}/{name}", (sort_by or {}).get(name))

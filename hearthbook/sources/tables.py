@@ -5,10 +5,16 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthbook.schemas import TABLE_SCHEMAS
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with exactly the declared columns and types of stored table ``name``."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields])
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 

@@ -22,7 +22,7 @@ from hearthbook.operators.defaults import tenant_accounts
 from hearthbook.plans import REPORT_DATE
 from hearthbook.schemas import LEDGER_COLUMNS, TABLE_SCHEMAS
 from hearthbook.session import new_output_dir
-from hearthbook.sources.tables import Store
+from hearthbook.sources.tables import Store, conform
 from hearthbook.streaming import snapshots
 from hearthbook.streaming.snapshots import table_stream
 
@@ -163,7 +163,7 @@ def streaming_ledger_import(spark: SparkSession, base_dir: str, out_dir: str | N
         earlier = snapshots.all_versions(spark, f"{out_dir}/ledger", tx_schema, before=batch_id)
         known_ids = s.transactions.select("user_id", "txn_id").unionByName(earlier.select("user_id", "txn_id"))
         numbered = entries.assign_txn_ids(valid, known_ids, ["uploaded_at", "upload_id", "line_no"])
-        snapshots.write_version(numbered.select(*LEDGER_COLUMNS), f"{out_dir}/ledger", batch_id)
+        snapshots.write_version(conform(numbered, "transactions"), f"{out_dir}/ledger", batch_id)
         added_before = snapshots.all_versions(
             spark, f"{out_dir}/additions", "target string, user_id string, kind string, name string", before=batch_id)
         members_t, accounts_t, categories_t = imports.sync_tables(added_before, s.members, s.accounts, s.categories)
@@ -198,9 +198,11 @@ def streaming_entry_registration(spark: SparkSession, base_dir: str, out_dir: st
         registered = entries.register_entries(validated, known).persist()
         snapshots.write_version(registered.select("entry_id", "user_id", "accepted", "reason", "txn_id"),
                                 f"{out_dir}/outcomes", batch_id)
-        snapshots.write_version(entries.entry_ledger_rows(registered), f"{out_dir}/ledger", batch_id)
+        snapshots.write_version(conform(entries.entry_ledger_rows(registered), "transactions"), f"{out_dir}/ledger",
+                                batch_id)
         ledger_now = known.unionByName(snapshots.latest(spark, f"{out_dir}/ledger", tx_schema))
-        snapshots.write_version(goals.goal_progress(s.goals, clean_ledger(ledger_now)), f"{out_dir}/goals", batch_id)
+        snapshots.write_version(conform(goals.goal_progress(s.goals, clean_ledger(ledger_now)), "goals"),
+                                f"{out_dir}/goals", batch_id)
         registered.unpersist()
 
     _run(stream, out_dir, handle, "append")

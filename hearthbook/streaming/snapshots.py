@@ -1,13 +1,16 @@
 """Versioned result tables written from ``foreachBatch``.
 
-Micro-batch ``n`` writes ``<dir>/batch=<n>`` with overwrite, so a batch that
-is retried after a failure replaces its own output and nothing else; the
-current table is the highest committed version below the running batch.
+Micro-batch ``n`` writes a new folder ``<dir>/batch=<n>/run=<id>`` each time
+it runs. A batch retried after a failure writes a second run folder with the
+same content, and readers take the newest completed run of a batch, so
+nothing is ever overwritten or deleted. The current table is the highest
+completed batch version below the running batch.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,37 +30,54 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def versions(spark: SparkSession, directory: str) -> list[int]:
-    """Batch ids that have a completed version under ``directory``."""
+def _completed_runs(spark: SparkSession, batch_dir) -> list:
+    fs = batch_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    runs = [st for st in fs.listStatus(batch_dir)
+            if st.getPath().getName().startswith("run=") and fs.exists(Path(st.getPath(), "_SUCCESS"))]
+    return sorted(runs, key=lambda st: st.getModificationTime())
+
+
+def _version_paths(spark: SparkSession, directory: str) -> dict[int, str]:
+    """Batch id -> folder of its newest completed run."""
     fs, hpath = _fs_and_path(spark, directory)
     if not fs.exists(hpath):
-        return []
-    out = []
+        return {}
+    out = {}
     for status in fs.listStatus(hpath):
         m = re.fullmatch(r"batch=(\d+)", status.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+        if m:
+            runs = _completed_runs(spark, status.getPath())
+            if runs:
+                out[int(m.group(1))] = runs[-1].getPath().toString()
+    return out
+
+
+def versions(spark: SparkSession, directory: str) -> list[int]:
+    """Batch ids that have a completed version under ``directory``."""
+    return sorted(_version_paths(spark, directory))
 
 
 def write_version(df: DataFrame, directory: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{directory}/batch={batch_id}")
+    df.write.mode("errorifexists").parquet(f"{directory}/batch={batch_id}/run={uuid.uuid4().hex}")
 
 
 def latest(spark: SparkSession, directory: str, schema: StructType, before: int | None = None) -> DataFrame:
     """The newest version (optionally older than ``before``), or an empty table."""
-    ids = [v for v in versions(spark, directory) if before is None or v < before]
+    paths = _version_paths(spark, directory)
+    ids = [v for v in sorted(paths) if before is None or v < before]
     if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{directory}/batch={ids[-1]}")
+    return spark.read.schema(schema).parquet(paths[ids[-1]])
 
 
 def all_versions(spark: SparkSession, directory: str, schema: StructType, before: int | None = None) -> DataFrame:
     """Union of every version (for append-only outputs)."""
-    ids = [v for v in versions(spark, directory) if before is None or v < before]
+    paths = _version_paths(spark, directory)
+    ids = [v for v in sorted(paths) if before is None or v < before]
     if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{directory}/batch={i}" for i in ids])
+    return spark.read.schema(schema).parquet(*[paths[i] for i in ids])
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -36,9 +36,9 @@ def test_ledger_import_stream_once_per_line(spark, tmp_path):
     got = jobs.streaming_ledger_import(spark, base, out_dir=out, stream_dir=incoming)
     want = imports.import_normalize(table(spark, "ledger_imports", first + second))
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
-    ledger = spark.read.parquet(f"{out}/ledger")
+    ledger = jobs.snapshots.all_versions(spark, f"{out}/ledger", table(spark, "transactions", []).schema)
     assert sorted(r.txn_id for r in ledger.collect()) == [1, 2]
-    rejects = spark.read.parquet(f"{out}/rejects")
+    rejects = jobs.snapshots.all_versions(spark, f"{out}/rejects", "upload_id long, line_no int, user_id string, reason string")
     assert sorted((r.upload_id, r.reason) for r in rejects.collect()) == [(1, "bad_date"), (2, "bad_amount")]
 
 
