@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from hearthbook.functions.columns import (
     null_token, parse_trimmed_amount, parse_trimmed_flag, parse_trimmed_time, trimmed,
 )
+from hearthbook.operators.defaults import category_rows, tenant_accounts
 from hearthbook.schemas import (
-    DEFAULT_ACCOUNT, DEFAULT_EXPENSE_CATEGORIES, DEFAULT_INCOME_CATEGORIES, EXPENSE,
-    IMPORT_OPTIONAL, IMPORT_REQUIRED, IMPORTED_ACCOUNT_TYPE, INCOME, MONEY_OUT, NONE_MARK, ONE_OFF,
+    DEFAULT_ACCOUNT, EXPENSE, IMPORT_OPTIONAL, IMPORT_REQUIRED, IMPORTED_ACCOUNT_TYPE, INCOME, MONEY_OUT,
+    NONE_MARK, ONE_OFF,
 )
 
 CELLS = IMPORT_REQUIRED + IMPORT_OPTIONAL
@@ -108,22 +109,12 @@ def _batch_households(batch: DataFrame) -> DataFrame:
 def registered_accounts(batch_households: DataFrame, accounts: DataFrame) -> DataFrame:
     """Account names per household, with the default cash account for
     households that store none."""
-    stored = accounts.select("user_id", "name")
-    default = (batch_households.join(accounts.select("user_id"), "user_id", "left_anti")
-               .select("user_id", F.lit(DEFAULT_ACCOUNT[0]).alias("name")))
-    return stored.unionByName(default)
+    return tenant_accounts(batch_households, accounts).select("user_id", "name")
 
 
 def registered_categories(batch_households: DataFrame, categories: DataFrame) -> DataFrame:
     """(kind, name) per household, the default lists for households with none."""
-    stored = categories.select("user_id", "kind", "name")
-    defaults = F.array(*[F.struct(F.lit(INCOME).alias("kind"), F.lit(n).alias("name"))
-                         for n in DEFAULT_INCOME_CATEGORIES],
-                       *[F.struct(F.lit(EXPENSE).alias("kind"), F.lit(n).alias("name"))
-                         for n in DEFAULT_EXPENSE_CATEGORIES])
-    default = (batch_households.join(categories.select("user_id"), "user_id", "left_anti")
-               .select("user_id", F.inline(defaults)))
-    return stored.unionByName(default)
+    return category_rows(batch_households, categories)
 
 
 def new_members(batch: DataFrame, members: DataFrame) -> DataFrame:
