@@ -12,12 +12,11 @@ anti join and a union.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hearthbook.functions.columns import clean_ledger, money, parse_amount, parse_iso_time
-from hearthbook.operators.ranking import positions
 from hearthbook.schemas import LEDGER_COLUMNS
 from hearthbook.functions.shipping import ship_by_value
 
@@ -95,8 +94,13 @@ def replay_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
     exists = (ref.join(ledger.select("user_id", "txn_id"), ["user_id", "txn_id"], "left_semi")
               .withColumn("exists", F.lit(True)))
     depth = edits.groupBy("user_id").agg((F.count(F.lit(1)) + 1).alias("depth"))
-    ranked = positions(ledger.select("user_id", "txn_id").join(depth, "user_id", "left_semi"),
-                       ["user_id"], ["txn_id"], ["txn_id"], descending=True, name="rank")
+    # The largest ids a household can need: one more than its edits. A literal
+    # bound lets Spark keep only that many rows per group in each partition
+    # before the shuffle, so a large ledger is never sorted whole.
+    k = depth.agg(F.max("depth")).first()[0] or 1
+    newest = Window.partitionBy("user_id").orderBy(F.col("txn_id").desc())
+    ranked = (ledger.select("user_id", "txn_id").join(depth, "user_id", "left_semi")
+              .withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= k))
     top = (ranked.join(depth, "user_id").where(F.col("rank") <= F.col("depth"))
            .groupBy("user_id").agg(F.collect_list("txn_id").alias("top_ids")))
     prepared = (edits.select("edit_id", "user_id", "action", "txn_id",
