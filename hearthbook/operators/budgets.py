@@ -49,21 +49,18 @@ def figure_columns(as_of: dt.date) -> list[F.Column]:
             .otherwise(remaining.cast("double") / days_left).alias("daily")]
 
 
-def period_figures(settings: DataFrame, spent: DataFrame, as_of: dt.date) -> DataFrame:
-    """Budget figures per household from its settings and period spend (user_id, spent)."""
-    return settings.join(spent, "user_id", "left").select("user_id", *figure_columns(as_of))
-
-
 def budget_figures(settings: DataFrame, day_spend: DataFrame, as_of: dt.date) -> DataFrame:
-    """``period_figures`` from per-day expense rows (user_id, day, spent).
+    """Budget figures per household from its settings row and per-day expense
+    rows (user_id, day, spent).
 
-    Settings hold one row per household, so the period is applied with an
-    equi-join on user_id and a conditional sum: no range join, no fan-out.
+    Settings hold one row per household, so each household's day rows are
+    attached with an equi-join on user_id and summed when inside the period:
+    no range join, no fan-out, and each input is read once.
     """
-    periods = settings.select("user_id", "period_start", "period_end")
-    spent = (day_spend.join(periods, "user_id")
-             .groupBy("user_id").agg(F.sum(F.when(in_period(), F.col("spent"))).alias("spent")))
-    return period_figures(settings, spent, as_of)
+    keys = ["user_id", "period_start", "period_end", "budget_amount"]
+    per_user = (settings.select(*keys).join(day_spend, "user_id", "left")
+                .groupBy(*keys).agg(F.sum(F.when(in_period(), F.col("spent"))).alias("spent")))
+    return per_user.select("user_id", *figure_columns(as_of))
 
 
 def daily_budget(households: DataFrame, config: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
@@ -80,15 +77,14 @@ def limits_vs_spend(households: DataFrame, config: DataFrame, cat_days: DataFram
                     as_of: dt.date) -> DataFrame:
     """Each positive limit with the spend of its category inside the
     household's period, from per-day category spend rows."""
-    settings = budget_settings(households, config, as_of)
-    limits = (category_limits(config).join(households.select("user_id"), "user_id", "left_semi")
-              .where(F.col("budget_limit") > 0))
-    periods = settings.select("user_id", "period_start", "period_end")
-    spent = (cat_days.join(periods, "user_id")
-             .groupBy("user_id", "category").agg(F.sum(F.when(in_period(), F.col("spent"))).alias("spent")))
-    out = limits.join(spent, ["user_id", "category"], "left").select(
-        "user_id", "category", money("budget_limit").alias("budget_limit"),
-        money(F.coalesce("spent", zero_money())).alias("spent"))
+    settings = budget_settings(households, config, as_of).select("user_id", "period_start", "period_end")
+    limits = (category_limits(config).where(F.col("budget_limit") > 0)
+              .join(settings, "user_id"))
+    out = (limits.join(cat_days, ["user_id", "category"], "left")
+           .groupBy("user_id", "category", "budget_limit")
+           .agg(F.sum(F.when(in_period(), F.col("spent"))).alias("spent"))
+           .select("user_id", "category", money("budget_limit").alias("budget_limit"),
+                   money(F.coalesce("spent", zero_money())).alias("spent")))
     return out.select(
         "*", (F.col("spent").cast("double") / F.col("budget_limit").cast("double") * 100.0).alias("percent"),
         (F.col("spent") > F.col("budget_limit")).alias("exceeded"))
