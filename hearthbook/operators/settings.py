@@ -16,9 +16,12 @@ ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def config_values(config: DataFrame, key: str) -> DataFrame:
-    """One stored value per household for ``key`` (repeated rows are copies)."""
-    return (config.where(F.col("key") == key).select("user_id", "value")
-            .dropDuplicates(["user_id"]))
+    """One stored value per household for ``key``.
+
+    Stored rows that share (user_id, key) are exact copies, so a distinct on
+    the value (a hash aggregate) leaves one row each.
+    """
+    return config.where(F.col("key") == key).select("user_id", "value").distinct()
 
 
 def config_lookup(households: DataFrame, config: DataFrame, key: str, default: str | None) -> DataFrame:
