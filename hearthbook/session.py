@@ -19,8 +19,33 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Stream state (one row per account, day, goal or uploaded line) lives in
+    # RocksDB off the JVM heap, so it can grow past executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Target bytes per shuffle partition after adaptive coalescing.
+ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, min_partitions: int = 200, max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle settings for a run over ``input_bytes`` of stored tables.
+
+    The initial shuffle width gives each partition about 256 MB of input
+    (so partial aggregates and sorts fit in executor memory and spill
+    rarely); adaptive execution then coalesces small partitions and splits
+    skewed ones.
+    """
+    width = max(min_partitions, min(max_partitions, input_bytes // ADVISORY_PARTITION_BYTES + 1))
+    return {
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(ADVISORY_PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(ADVISORY_PARTITION_BYTES * 4),
+    }
+
 
 def build_session(master: str | None = None, app_name: str = "hearthbook",
                   conf: dict[str, str] | None = None) -> SparkSession:

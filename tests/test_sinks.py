@@ -22,3 +22,10 @@ def test_upsert_config_is_idempotent(spark):
                 ("b", "budget_config", "{}"), ("c", "budget_config", "{}")]
     assert sorted(tuple(r) for r in once.collect()) == expected
     assert sorted(tuple(r) for r in twice.collect()) == expected
+
+
+def test_scale_conf_bounds_partition_width():
+    from hearthbook.session import scale_conf
+    assert scale_conf(0)["spark.sql.shuffle.partitions"] == "200"
+    assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "100000"
+    assert scale_conf(1024 ** 4)["spark.sql.shuffle.partitions"] == "4097"
