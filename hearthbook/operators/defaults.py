@@ -37,7 +37,8 @@ def tenant_accounts(households: DataFrame, accounts: DataFrame) -> DataFrame:
     return stored.unionByName(default)
 
 
-def _default_category_rows() -> F.Column:
+def default_category_rows() -> F.Column:
+    """The default income and expense categories as an array of (kind, name)."""
     return F.array(
         *[F.struct(F.lit(INCOME).alias("kind"), F.lit(n).alias("name")) for n in DEFAULT_INCOME_CATEGORIES],
         *[F.struct(F.lit(EXPENSE).alias("kind"), F.lit(n).alias("name")) for n in DEFAULT_EXPENSE_CATEGORIES])
@@ -48,7 +49,7 @@ def category_rows(households: DataFrame, categories: DataFrame) -> DataFrame:
     stored = categories.join(households.select("user_id"), "user_id", "left_semi").select(
         "user_id", "kind", "name")
     default = households_without(households, categories).select(
-        "user_id", F.inline(_default_category_rows()))
+        "user_id", F.inline(default_category_rows()))
     return stored.unionByName(default)
 
 

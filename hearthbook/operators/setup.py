@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import trimmed
-from hearthbook.operators.defaults import unconfigured_tenants
+from hearthbook.operators.defaults import default_category_rows, unconfigured_tenants
 from hearthbook.schemas import (
-    DEFAULT_ACCOUNT, DEFAULT_EXPENSE_CATEGORIES, DEFAULT_INCOME_CATEGORIES, EXPENSE, INCOME, LIMITS_KEY,
+    DEFAULT_ACCOUNT, INCOME, LIMITS_KEY,
     MONEY_OUT, NONE_MARK, SETUP_ACCOUNT_TYPE, SETUP_DEFAULT_FREQUENCY, SETUP_DEFAULT_MEMBER,
     SETUP_FREQUENCIES, SETUP_INCOME_CATEGORY, SETUP_INCOME_DESCRIPTION,
 )
@@ -65,9 +65,7 @@ def setup_tables(decisions: DataFrame) -> dict[str, DataFrame]:
     goals = ok.select("user_id", F.col("goal_name").alias("name"),
                       F.col("goal_target").cast(MONEY_OUT).alias("target_amount"),
                       F.lit(0).cast(MONEY_OUT).alias("contributed"), F.col("goal_date").alias("target_date"))
-    cats = F.array(*[F.struct(F.lit(INCOME).alias("kind"), F.lit(n).alias("name")) for n in DEFAULT_INCOME_CATEGORIES],
-                   *[F.struct(F.lit(EXPENSE).alias("kind"), F.lit(n).alias("name")) for n in DEFAULT_EXPENSE_CATEGORIES])
-    categories = ok.select("user_id", F.inline(cats))
+    categories = ok.select("user_id", F.inline(default_category_rows()))
     config = ok.select("user_id", F.lit(LIMITS_KEY).alias("key"), F.lit("{}").alias("value"))
     return {"members": members, "accounts": accounts, "transactions": income, "goals": goals,
             "categories": categories, "config": config}

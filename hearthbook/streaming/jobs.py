@@ -63,7 +63,8 @@ def streaming_balances(spark: SparkSession, base_dir: str, out_dir: str | None =
         snapshots.write_version(_with_flows(accounts, state), f"{out_dir}/published", batch_id)
 
     _run(flows, out_dir, _merging(spark, out_dir, ["user_id", "name"], publish), "update")
-    return _published(spark, out_dir, _with_flows(accounts, spark.createDataFrame([], "user_id string, name string, flow decimal(38,2)")))
+    empty = spark.createDataFrame([], "user_id string, name string, flow decimal(38,2)")
+    return _published(spark, out_dir, _with_flows(accounts, empty))
 
 
 def _with_flows(accounts: DataFrame, flows: DataFrame) -> DataFrame:
