@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import day_of, is_expense, is_income
-from hearthbook.operators.imports import registered_accounts, registered_categories
-from hearthbook.schemas import EXPENSE, INCOME, KINDS, LEDGER_COLUMNS, NONE_MARK
+from hearthbook.operators.imports import registered_accounts
+from hearthbook.schemas import (
+    DEFAULT_ACCOUNT, DEFAULT_EXPENSE_CATEGORIES, DEFAULT_INCOME_CATEGORIES, EXPENSE, INCOME, KINDS,
+    LEDGER_COLUMNS, NONE_MARK,
+)
 
 
 def ledger_quality_report(households: DataFrame, transactions: DataFrame, accounts: DataFrame,
@@ -49,27 +52,42 @@ def ledger_quality_report(households: DataFrame, transactions: DataFrame, accoun
 
 def unregistered_references(ledger: DataFrame, accounts: DataFrame, goals: DataFrame, members: DataFrame,
                             categories: DataFrame) -> DataFrame:
-    """Names the ledger uses that are not registered, with how many rows use them."""
-    hh = ledger.select("user_id").distinct()
-    usable = F.col("name").isNotNull() & (F.col("name") != NONE_MARK)
-    mem = (ledger.select("user_id", F.col("member").alias("name")).where(usable)
-           .groupBy("user_id", "name").agg(F.count(F.lit(1)).alias("uses"))
-           .join(members.select("user_id", "name"), ["user_id", "name"], "left_anti")
-           .select(F.lit("member").alias("target"), "user_id", F.lit(None).cast("string").alias("kind"),
-                   "name", "uses"))
-    goal_names = goals.select("user_id", F.col("name").alias("destination"), F.lit(True).alias("_goal"))
-    refs = (ledger.join(goal_names.distinct(), ["user_id", "destination"], "left")
-            .select("user_id", F.explode(F.array_distinct(F.array_compact(F.array(
-                F.col("account"), F.when(F.col("_goal").isNull(), F.col("destination")))))).alias("name")))
-    acc = (refs.where(usable).groupBy("user_id", "name").agg(F.count(F.lit(1)).alias("uses"))
-           .join(registered_accounts(hh, accounts), ["user_id", "name"], "left_anti")
-           .select(F.lit("account").alias("target"), "user_id", F.lit(None).cast("string").alias("kind"),
-                   "name", "uses"))
-    cat = (ledger.where(F.col("kind").isin(INCOME, EXPENSE))
-           .select("user_id", "kind", F.col("category").alias("name")).where(usable)
-           .groupBy("user_id", "kind", "name").agg(F.count(F.lit(1)).alias("uses"))
-           .join(registered_categories(hh, categories), ["user_id", "kind", "name"], "left_anti")
-           .select(F.lit("category").alias("target"), "user_id", "kind", "name", "uses"))
-    return mem.unionByName(acc).unionByName(cat)
+    """Names the ledger uses that are not registered, with how many rows use them.
 
+    One scan: each row lists its distinct references (member; account and a
+    destination that is not a goal; category of income and expense rows),
+    the references are counted per (household, target, kind, name), and the
+    counted names are checked against the stored names. The defaults (the
+    cash account, the default category lists) apply to households that store
+    no account or no category, checked on the counted rows.
+    """
+    goal_names = goals.select("user_id", F.col("name").alias("destination"), F.lit(True).alias("_goal")).distinct()
+    none = F.lit(None).cast("string")
+
+    def ref(target: str, kind, name) -> F.Column:
+        return F.struct(F.lit(target).alias("target"), kind.cast("string").alias("kind"), name.alias("name"))
 
+    refs = F.array(
+        ref("member", none, F.col("member")),
+        ref("account", none, F.col("account")),
+        ref("account", none, F.when(F.col("_goal").isNull(), F.col("destination"))),
+        ref("category", F.col("kind"), F.when(F.col("kind").isin(INCOME, EXPENSE), F.col("category"))))
+    used = (ledger.join(goal_names, ["user_id", "destination"], "left")
+            .select("user_id", F.inline(F.array_distinct(refs)))
+            .where(F.col("name").isNotNull() & (F.col("name") != NONE_MARK))
+            .groupBy("user_id", "target", "kind", "name").agg(F.count(F.lit(1)).alias("uses")))
+    stored = (members.select("user_id", F.lit("member").alias("target"), none.alias("kind"), "name")
+              .unionByName(accounts.select("user_id", F.lit("account").alias("target"), none.alias("kind"), "name"))
+              .unionByName(categories.select("user_id", F.lit("category").alias("target"), "kind", "name"))
+              .distinct())
+    unknown = used.join(stored, (used["user_id"] == stored["user_id"]) & (used["target"] == stored["target"])
+                        & used["kind"].eqNullSafe(stored["kind"]) & (used["name"] == stored["name"]), "left_anti")
+    has_acc = accounts.select("user_id").distinct().withColumn("_has_acc", F.lit(True))
+    has_cat = categories.select("user_id").distinct().withColumn("_has_cat", F.lit(True))
+    default_account = (F.col("target") == "account") & F.col("_has_acc").isNull() & (F.col("name") == DEFAULT_ACCOUNT[0])
+    default_category = (F.col("target") == "category") & F.col("_has_cat").isNull() & (
+        ((F.col("kind") == INCOME) & F.col("name").isin(DEFAULT_INCOME_CATEGORIES))
+        | ((F.col("kind") == EXPENSE) & F.col("name").isin(DEFAULT_EXPENSE_CATEGORIES)))
+    return (unknown.join(has_acc, "user_id", "left").join(has_cat, "user_id", "left")
+            .where(~default_account & ~F.coalesce(default_category, F.lit(False)))
+            .select("user_id", "target", "kind", "name", "uses"))

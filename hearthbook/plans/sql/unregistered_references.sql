@@ -14,13 +14,13 @@ rcat AS (SELECT user_id, kind, name FROM categories UNION ALL
   SELECT hh.user_id, d.kind, d.name FROM hh CROSS JOIN defaults d WHERE NOT EXISTS (SELECT 1 FROM categories c WHERE c.user_id = hh.user_id)),
 refs AS (SELECT l.txn_id, l.user_id, l.account AS name FROM ledger l UNION
   SELECT l.txn_id, l.user_id, l.destination FROM ledger l WHERE NOT EXISTS (SELECT 1 FROM goals g WHERE g.user_id = l.user_id AND g.name = l.destination))
-SELECT 'member' AS target, user_id, CAST(NULL AS VARCHAR) AS kind, member AS name, COUNT(*) AS uses FROM ledger l
+SELECT user_id, 'member' AS target, CAST(NULL AS VARCHAR) AS kind, member AS name, COUNT(*) AS uses FROM ledger l
   WHERE member IS NOT NULL AND member <> 'N/A' AND NOT EXISTS (SELECT 1 FROM members m WHERE m.user_id = l.user_id AND m.name = l.member)
   GROUP BY user_id, member
-UNION ALL SELECT 'account', user_id, NULL, name, COUNT(*) FROM refs r
+UNION ALL SELECT user_id, 'account', NULL, name, COUNT(*) FROM refs r
   WHERE name IS NOT NULL AND name <> 'N/A' AND NOT EXISTS (SELECT 1 FROM racc a WHERE a.user_id = r.user_id AND a.name = r.name)
   GROUP BY user_id, name
-UNION ALL SELECT 'category', user_id, kind, category, COUNT(*) FROM ledger l
+UNION ALL SELECT user_id, 'category', kind, category, COUNT(*) FROM ledger l
   WHERE kind IN ('Ingreso', 'Gasto') AND category IS NOT NULL AND category <> 'N/A'
     AND NOT EXISTS (SELECT 1 FROM rcat c WHERE c.user_id = l.user_id AND c.kind = l.kind AND c.name = l.category)
   GROUP BY user_id, kind, category
