@@ -12,6 +12,7 @@ def edit_rows(rows):
 
 
 def test_replay_in_order(spark):
+    # Made-up ledger and edits for the test, including invalid ones.
     ledger = clean_ledger(table(spark, "transactions", ledger_rows("u1", [
         (1, "2024-01-01 00:00:00", "Gasto", "Comida", "Banco", 5, "Ana", "N/A", False, "Única/N/A"),
         (2, "2024-01-02 00:00:00", "Gasto", "Comida", "Banco", 6, "Ana", "N/A", False, "Única/N/A"),

@@ -10,6 +10,7 @@ def entry(eid, user, kind, cat, acc, amount, member, dest, rec, freq):
 
 
 def test_entry_rules_in_order(spark):
+    # Made-up submissions for the test; most break one form rule each.
     accounts = table(spark, "accounts", [("u1", "Banco", "Banco", D(0))])
     goals = table(spark, "goals", [("u1", "Viaje", D(10), D(0), None)])
     members = table(spark, "members", [("u1", "Ana")])
@@ -41,6 +42,7 @@ def test_entry_rules_in_order(spark):
 
 
 def test_setup_wizard(spark):
+    # Made-up wizard submissions for the test, with padded and blank member lines.
     households = table(spark, "households", [("n1", None), ("n2", None), ("old", None)])
     accounts = table(spark, "accounts", [("old", "Banco", "Banco", D(1))])
     tx = table(spark, "transactions", [])

@@ -10,6 +10,7 @@ from tests.builders import D, DAY, ledger_rows, table
 
 AS_OF = dt.date(2024, 1, 20)
 
+# A made-up household for the test; its figures were worked out by hand.
 GOLDEN = ledger_rows("h1", [
     (1, "2024-01-01 09:00:00", "Ingreso", "Salario", "Banco", 1200, "Ana", "N/A", True, "Quincenal"),
     (2, "2024-01-01 12:00:00", "Gasto", "Alquiler", "Banco", 700, "Ana", "N/A", True, "Mensual"),

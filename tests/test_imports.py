@@ -17,6 +17,7 @@ def line(upload, user, mode, at, no, fecha, tipo, cat, cuenta, monto, desc=None,
     return (upload, user, mode, T(at), no, fecha, tipo, cat, cuenta, monto, desc, miembro, destino, rec, freq)
 
 
+# Made-up uploaded lines for the test, deliberately dirty: bad dates, junk amounts, null tokens.
 DIRTY = [
     line(1, "u1", "append", "2024-02-01 00:00:00", 2, "2024-01-02T08:00:00", "Gasto", "Comida", "Efectivo", "12.50", miembro=""),
     line(1, "u1", "append", "2024-02-01 00:00:00", 3, "2024-01-03T08:00:00", "Transferencia", "N/A", "Banco", "20", miembro="N/A"),

@@ -57,6 +57,7 @@ def py_flag(cell):
         return True
 
 
+# Generated cells are made up for the test and mostly malformed on purpose.
 amount_text = st.from_regex(r"[ \t]?[+-]?[0-9]{0,4}[.,]?[0-9]{0,3}[a$]?[ ]?", fullmatch=True)
 day_text = st.builds(
     lambda y, m, d, sep, time, off: f"{y:04d}-{m:02d}-{d:02d}" + (f"{sep}{time}" if time else "") + off,
