@@ -15,8 +15,8 @@ from hearthbook.functions.columns import (
 )
 from hearthbook.operators.defaults import category_rows, tenant_accounts
 from hearthbook.schemas import (
-    DEFAULT_ACCOUNT, EXPENSE, IMPORT_OPTIONAL, IMPORT_REQUIRED, IMPORTED_ACCOUNT_TYPE, INCOME, MONEY_OUT,
-    NONE_MARK, ONE_OFF,
+    DEFAULT_ACCOUNT, DEFAULT_EXPENSE_CATEGORIES, DEFAULT_INCOME_CATEGORIES, EXPENSE, IMPORT_OPTIONAL,
+    IMPORT_REQUIRED, IMPORTED_ACCOUNT_TYPE, INCOME, MONEY_OUT, NONE_MARK, ONE_OFF,
 )
 
 CELLS = IMPORT_REQUIRED + IMPORT_OPTIONAL
@@ -102,10 +102,6 @@ def upload_header_check(lines: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- discovered names
 
-def _batch_households(batch: DataFrame) -> DataFrame:
-    return batch.select("user_id").distinct()
-
-
 def registered_accounts(batch_households: DataFrame, accounts: DataFrame) -> DataFrame:
     """Account names per household, with the default cash account for
     households that store none."""
@@ -126,24 +122,36 @@ def new_members(batch: DataFrame, members: DataFrame) -> DataFrame:
 
 def new_accounts(batch: DataFrame, accounts: DataFrame, goals: DataFrame) -> DataFrame:
     """Source accounts and non-goal destinations of a batch that are not
-    registered accounts; each becomes an imported account opening at 0."""
+    registered accounts; each becomes an imported account opening at 0.
+
+    The default cash account counts as registered for households that store
+    no account, which a per-household flag decides after the anti join.
+    """
     dest = (batch.select("user_id", F.col("destination").alias("name"))
             .join(goals.select("user_id", "name"), ["user_id", "name"], "left_anti"))
     used = (batch.select("user_id", F.col("account").alias("name")).unionByName(dest)
             .where(F.col("name").isNotNull() & (F.col("name") != NONE_MARK)).distinct())
-    known = registered_accounts(_batch_households(batch), accounts)
-    return (used.join(known, ["user_id", "name"], "left_anti")
-            .select("user_id", "name", F.lit(IMPORTED_ACCOUNT_TYPE).alias("account_type"),
-                    F.lit(0).cast(MONEY_OUT).alias("opening_balance")))
+    has_acc = accounts.select("user_id").distinct().withColumn("_has_acc", F.lit(True))
+    unknown = (used.join(accounts.select("user_id", "name"), ["user_id", "name"], "left_anti")
+               .join(has_acc, "user_id", "left")
+               .where(F.col("_has_acc").isNotNull() | (F.col("name") != DEFAULT_ACCOUNT[0])))
+    return unknown.select("user_id", "name", F.lit(IMPORTED_ACCOUNT_TYPE).alias("account_type"),
+                          F.lit(0).cast(MONEY_OUT).alias("opening_balance"))
 
 
 def new_categories(batch: DataFrame, categories: DataFrame) -> DataFrame:
-    """Income and expense categories of a batch not registered for their kind."""
+    """Income and expense categories of a batch not registered for their kind
+    (the default lists count for households that store no category)."""
     used = (batch.where(F.col("kind").isin(INCOME, EXPENSE) & F.col("category").isNotNull()
                         & (F.col("category") != NONE_MARK))
             .select("user_id", "kind", F.col("category").alias("name")).distinct())
-    known = registered_categories(_batch_households(batch), categories)
-    return used.join(known, ["user_id", "kind", "name"], "left_anti")
+    has_cat = categories.select("user_id").distinct().withColumn("_has_cat", F.lit(True))
+    in_defaults = (F.when(F.col("kind") == INCOME, F.col("name").isin(DEFAULT_INCOME_CATEGORIES))
+                   .otherwise(F.col("name").isin(DEFAULT_EXPENSE_CATEGORIES)))
+    return (used.join(categories.select("user_id", "kind", "name"), ["user_id", "kind", "name"], "left_anti")
+            .join(has_cat, "user_id", "left")
+            .where(F.col("_has_cat").isNotNull() | ~in_defaults)
+            .select("user_id", "kind", "name"))
 
 
 def metadata_additions(batch: DataFrame, members: DataFrame, accounts: DataFrame, goals: DataFrame,
