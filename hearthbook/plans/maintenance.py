@@ -78,15 +78,17 @@ def goal_progress_refresh(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 def dashboard_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE,
                       out_dir: str | None = None) -> DataFrame:
-    """Nightly load: refresh goals and write one headline row per household."""
+    """Nightly load: refresh goals and write one headline row per household.
+
+    Both outputs come from one grouping-sets aggregate over a single ledger
+    scan, written to the run folder first.
+    """
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "dashboard_refresh")
-    ledger = clean_ledger(s.transactions)
-    written = write_tables(spark, out_dir, {
-        "goals": goals.goal_progress(s.goals, ledger),
-        "headlines": dashboard.dashboard_headlines(s.households, s.accounts, s.goals, s.config, ledger, as_of),
-    })
-    return written["headlines"]
+    rollup = write_tables(spark, out_dir, {"ledger_rollup": dashboard.ledger_rollup(clean_ledger(s.transactions))})[
+        "ledger_rollup"]
+    headlines, refreshed = dashboard.dashboard_figures(s.households, s.accounts, s.goals, s.config, rollup, as_of)
+    return write_tables(spark, out_dir, {"goals": refreshed, "headlines": headlines})["headlines"]
 
 
 def _ledger(s: Store) -> DataFrame:

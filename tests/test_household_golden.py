@@ -142,3 +142,14 @@ def test_kpi_summary_matches_parts(book):
                   "net", "surplus", "remaining", "days_left", "daily", "net_ok", "surplus_ok")
     assert kpi["h1"] == (D(430), 1400.0, D(300), 6, 50.0, True, True)
     assert kpi["h0"] == (D(0), 0.0, D(1000), 16, 62.5, True, False)
+
+
+def test_dashboard_figures_agree_with_separate_reports(book):
+    led = clean_ledger(book["transactions"])
+    headlines, refreshed = dashboard.dashboard_figures(book["households"], book["accounts"], book["goals"],
+                                                       book["config"], dashboard.ledger_rollup(led), AS_OF)
+    h = by_user(headlines, "net", "surplus", "remaining", "days_left", "accounts", "total_balance", "goals")
+    assert h["h1"] == (D(430), 1400.0, D(300), 6, 3, D(1355), 2)
+    assert h["h0"] == (D(0), 0.0, D(1000), 16, 1, D(0), 0)
+    want = goals.goal_progress(book["goals"], led)
+    assert sorted(tuple(r) for r in refreshed.collect()) == sorted(tuple(r) for r in want.collect())
