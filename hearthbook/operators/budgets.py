@@ -115,3 +115,27 @@ def budget_sheet(households: DataFrame, categories: DataFrame, config: DataFrame
     return expense.join(limits, ["user_id", "category"], "left").select(
         "user_id", "category", money(F.coalesce("budget_limit", zero_money())).alias("budget_limit"))
 
+
+
+def budget_pace(households: DataFrame, config: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
+    """Spending so far in the budget period against a straight-line pace.
+
+    elapsed_days = days of the period up to and including as_of (0 before it,
+    the whole length after it); spent_to_date sums expenses from the start to
+    the earlier of as_of and the end; expected_to_date = amount x elapsed /
+    length (null for an empty or reversed period); over_pace is true when
+    spending is above that line.
+    """
+    settings = budget_settings(households, config, as_of)
+    as_of_c = F.lit(as_of).cast("date")
+    keys = ["user_id", "period_start", "period_end", "budget_amount"]
+    to_date = F.col("day").between(F.col("period_start"), F.least(F.col("period_end"), as_of_c))
+    spent = (settings.select(*keys).join(daily_expense(ledger), "user_id", "left")
+             .groupBy(*keys).agg(F.sum(F.when(to_date, F.col("spent"))).alias("spent")))
+    length = F.datediff("period_end", "period_start") + 1
+    elapsed = F.least(F.greatest(F.datediff(as_of_c, F.col("period_start")) + 1, F.lit(0)), F.greatest(length, F.lit(0)))
+    expected = F.when(length > 0, F.col("budget_amount").cast("double") * elapsed / length)
+    spent_c = money(F.coalesce("spent", zero_money()))
+    return spent.select(*keys, elapsed.cast("int").alias("elapsed_days"), spent_c.alias("spent_to_date"),
+                        expected.alias("expected_to_date"),
+                        (spent_c.cast("double") > expected).alias("over_pace"))

@@ -240,3 +240,8 @@ def category_spend_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_savings_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.monthly_savings_rate(_ledger(Store(spark, base_dir)))
+
+
+def budget_pace(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    s = Store(spark, base_dir)
+    return budgets.budget_pace(s.households, s.config, _ledger(s), as_of)

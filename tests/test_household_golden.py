@@ -153,3 +153,10 @@ def test_dashboard_figures_agree_with_separate_reports(book):
     assert h["h0"] == (D(0), 0.0, D(1000), 16, 1, D(0), 0)
     want = goals.goal_progress(book["goals"], led)
     assert sorted(tuple(r) for r in refreshed.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_budget_pace(book):
+    rows = by_user(budgets.budget_pace(book["households"], book["config"], clean_ledger(book["transactions"]), AS_OF),
+                   "elapsed_days", "spent_to_date", "expected_to_date", "over_pace")
+    assert rows["h1"] == (11, D(40), 254.375, False)
+    assert rows["h0"] == (1, D(0), 62.5, False)
