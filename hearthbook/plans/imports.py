@@ -23,32 +23,39 @@ from hearthbook.sources.tables import Store
 
 
 def import_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid uploaded lines as typed ledger rows (repeated lines once)."""
     return imports.import_normalize(Store(spark, base_dir).ledger_imports)
 
 
 def import_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded lines that cannot be imported, with the first failing check."""
     return imports.import_rejects(Store(spark, base_dir).ledger_imports)
 
 
 def import_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per upload: distinct lines, valid lines and rejections by reason."""
     return imports.import_report(Store(spark, base_dir).ledger_imports)
 
 
 def upload_header_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per upload: required and optional columns absent from the file."""
     return imports.upload_header_check(Store(spark, base_dir).ledger_imports)
 
 
 def new_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members used in valid uploaded lines that are not registered."""
     s = Store(spark, base_dir)
     return imports.new_members(imports.import_normalize(s.ledger_imports), s.members)
 
 
 def new_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts used in valid uploaded lines that are neither registered accounts nor goals."""
     s = Store(spark, base_dir)
     return imports.new_accounts(imports.import_normalize(s.ledger_imports), s.accounts, s.goals)
 
 
 def new_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Income and expense categories in valid uploaded lines not registered for their kind."""
     s = Store(spark, base_dir)
     return imports.new_categories(imports.import_normalize(s.ledger_imports), s.categories)
 

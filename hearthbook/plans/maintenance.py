@@ -19,6 +19,7 @@ from hearthbook.sources.tables import Store
 
 
 def entry_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every submitted entry checked against the form's rules, accepted ones normalized."""
     s = Store(spark, base_dir)
     v = entries.validate_entries(s.entries, s.accounts, s.goals, s.members, s.categories)
     return v.select("entry_id", "user_id", "accepted", "reason", "category", "destination", "recurring",
@@ -96,6 +97,7 @@ def _ledger(s: Store) -> DataFrame:
 
 
 def account_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply account add and delete requests in order; write the accounts table."""
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "account_requests_apply")
     outcomes, table = requests.apply_account_requests(s.catalog_requests, s.households, s.accounts, _ledger(s))
@@ -104,6 +106,7 @@ def account_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def member_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply member add and delete requests in order; write the members table."""
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "member_requests_apply")
     outcomes, table = requests.apply_member_requests(s.catalog_requests, s.members, _ledger(s))
@@ -113,6 +116,7 @@ def member_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def category_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply category add and delete requests in order; write categories and limits."""
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "category_requests_apply")
     outcomes, table, limits = requests.apply_category_requests(
@@ -124,6 +128,7 @@ def category_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def goal_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply goal add, edit and delete requests in order; write goals with fresh contributions."""
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "goal_requests_apply")
     led = _ledger(s)
@@ -134,6 +139,7 @@ def goal_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def budget_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the last accepted budget request of each household."""
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "budget_requests_apply")
     outcomes, updates = requests.apply_budget_requests(s.catalog_requests, s.config)
@@ -143,6 +149,7 @@ def budget_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def category_limit_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace each requesting household's category limits with its accepted set."""
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "category_limit_requests_apply")
     outcomes, updates = requests.apply_limit_requests(s.catalog_requests)
