@@ -29,3 +29,11 @@ def test_scale_conf_bounds_partition_width():
     assert scale_conf(0)["spark.sql.shuffle.partitions"] == "200"
     assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "100000"
     assert scale_conf(1024 ** 4)["spark.sql.shuffle.partitions"] == "4097"
+
+
+def test_command_line_runner(spark, sf001, tmp_path):
+    from hearthbook.__main__ import find_job, main
+    assert find_job("net_balance").__name__ == "net_balance"
+    out = str(tmp_path / "net")
+    main(["net_balance", sf001, out, "--as-of", "2024-01-20"])
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/households.parquet").count()
