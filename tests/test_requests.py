@@ -161,3 +161,55 @@ def test_budget_requests_last_accepted_wins(spark):
     value = updates.collect()[0].value
     assert value == '{"period_start":"2024-02-01","period_end":"2024-02-28","budget_amount":900.00}'
     assert updates.where(F.col("key") == "budget_config").count() == 1
+
+
+def simulate_categories(start: dict, in_use: set, reqs: list) -> dict:
+    """Brute force: apply category requests one at a time."""
+    lists = {k: list(v) for k, v in start.items()}
+    outcome = {}
+    for rid, user, action, kind, name in sorted(reqs, key=lambda r: r[0]):
+        if kind not in ("Ingreso", "Gasto"):
+            outcome[rid] = "bad_kind"
+        elif name is None or name == "":
+            outcome[rid] = "empty_name"
+        elif action == "add":
+            names = lists.setdefault((user, kind), [])
+            if name in names:
+                outcome[rid] = "exists"
+            else:
+                names.append(name)
+                outcome[rid] = None
+        elif action == "delete":
+            names = lists.setdefault((user, kind), [])
+            if (user, name) in in_use:
+                outcome[rid] = "in_use"
+            elif name not in names:
+                outcome[rid] = "unknown"
+            else:
+                names.remove(name)
+                outcome[rid] = None
+        else:
+            outcome[rid] = "bad_action"
+    return outcome
+
+
+def test_category_requests_match_sequential_replay(spark):
+    from hearthbook.schemas import DEFAULT_EXPENSE_CATEGORIES, DEFAULT_INCOME_CATEGORIES
+    rnd = random.Random(11)
+    stored = [("u1", "Gasto", "Comida"), ("u1", "Gasto", "Comida"), ("u1", "Ingreso", "Bono")]
+    start = {("u1", "Gasto"): ["Comida", "Comida"], ("u1", "Ingreso"): ["Bono"],
+             ("u2", "Ingreso"): list(DEFAULT_INCOME_CATEGORIES), ("u2", "Gasto"): list(DEFAULT_EXPENSE_CATEGORIES)}
+    in_use = {("u1", "Bono"), ("u2", "Alquiler")}
+    names = ["Comida", "Bono", "Alquiler", "Ocio", "", None, "comida"]
+    reqs = [(rid, rnd.choice(["u1", "u2"]), rnd.choice(["add", "delete", "delete", "x"]),
+             rnd.choice(["Gasto", "Gasto", "Ingreso", None]), rnd.choice(names)) for rid in range(1, 150)]
+    households = table(spark, "households", [("u1", None), ("u2", None)])
+    ledger = clean_ledger(table(spark, "transactions", ledger_rows("u1", [
+        (1, "2024-01-01 00:00:00", "Gasto", "Bono", "Banco", 5, "N/A", "N/A", False, "Única/N/A")])
+        + ledger_rows("u2", [(2, "2024-01-01 00:00:00", "Ingreso", "Alquiler", "Banco", 5, "N/A", "N/A", False,
+                                 "Única/N/A")])))
+    catalog = table(spark, "catalog_requests", request_rows(
+        [(rid, u, "category", a, k, n, None, None, None, None, None, None) for rid, u, a, k, n in reqs]))
+    out, _, _ = requests.apply_category_requests(catalog, households, table(spark, "categories", stored), ledger,
+                                                 table(spark, "config", []))
+    assert {r.request_id: r.reason for r in out.collect()} == simulate_categories(start, in_use, reqs)
