@@ -213,3 +213,58 @@ def test_category_requests_match_sequential_replay(spark):
     out, _, _ = requests.apply_category_requests(catalog, households, table(spark, "categories", stored), ledger,
                                                  table(spark, "config", []))
     assert {r.request_id: r.reason for r in out.collect()} == simulate_categories(start, in_use, reqs)
+
+
+def simulate_goals(start: list, in_use: set, reqs: list) -> tuple[dict, list]:
+    """Brute force: apply goal requests one at a time on one household's rows."""
+    rows = [list(r) for r in start]
+    outcome = {}
+    for rid, action, name, new_name, amount, tdate in sorted(reqs, key=lambda r: r[0]):
+        if name is None or name == "":
+            outcome[rid] = "empty_name"
+        elif action == "add":
+            if amount is None or amount < 1:
+                outcome[rid] = "bad_amount"
+            else:
+                rows.append([name, D(amount), tdate or dt.date(2025, 5, 1)])
+                outcome[rid] = None
+        elif action == "edit":
+            mine = [r for r in rows if r[0] == name]
+            if not mine:
+                outcome[rid] = "unknown"
+            elif amount is not None and amount < 0.01:
+                outcome[rid] = "bad_amount"
+            else:
+                for r in mine:
+                    r[0] = new_name or r[0]
+                    r[1] = D(amount) if amount is not None else r[1]
+                    r[2] = tdate or r[2]
+                outcome[rid] = None
+        elif action == "delete":
+            if name in in_use:
+                outcome[rid] = "in_use"
+            else:
+                rows = [r for r in rows if r[0] != name]
+                outcome[rid] = None
+        else:
+            outcome[rid] = "bad_action"
+    return outcome, sorted((r[0], r[1], r[2]) for r in rows)
+
+
+def test_goal_requests_match_sequential_replay(spark):
+    rnd = random.Random(5)
+    start = [("Viaje", D(100), dt.date(2024, 12, 1)), ("Casa", D(900), None)]
+    names = ["Viaje", "Casa", "Coche", "", None]
+    reqs = [(rid, rnd.choice(["add", "edit", "edit", "delete", "x"]), rnd.choice(names),
+             rnd.choice([None, "", "Casa", "Moto"]), rnd.choice([None, 0.005, 0.5, 50, 200]),
+             rnd.choice([None, dt.date(2025, 1, 1)])) for rid in range(1, 60)]
+    goals_t = table(spark, "goals", [("u1", n, a, D(0), d) for n, a, d in start])
+    ledger = clean_ledger(table(spark, "transactions", ledger_rows("u1", [
+        (1, "2024-01-01 00:00:00", "Transferencia", "N/A", "Banco", 40, "N/A", "Coche", False, "Única/N/A")])))
+    catalog = spark.createDataFrame(
+        [(rid, "u1", T("2024-05-01 10:00:00"), "goal", a, None, n, nn, None, D(amt) if amt is not None else None,
+          None, None, td) for rid, a, n, nn, amt, td in reqs], table(spark, "catalog_requests", []).schema)
+    out, result = requests.apply_goal_requests(catalog, goals_t, ledger)
+    expected, expected_rows = simulate_goals(start, {"Coche"}, reqs)
+    assert {r.request_id: r.reason for r in out.collect()} == expected
+    assert sorted((r.name, r.target_amount, r.target_date) for r in result.collect()) == expected_rows
