@@ -47,3 +47,39 @@ def test_balances_and_daily_flow_survive_restart(spark, tmp_path):
     assert same_rows([tuple(r) for r in bal.collect()], [tuple(r) for r in want_bal.collect()]) is None
     assert same_rows([tuple(r) for r in day.collect()], [tuple(r) for r in want_day.collect()]) is None
     assert {r.name: r.balance for r in bal.collect() if r.user_id == "u1"} == {"Banco": D(65), "Caja": D(27)}
+
+
+def test_goal_budget_and_alert_streams_survive_restart(spark, tmp_path):
+    import datetime as dt
+
+    from hearthbook.operators import budgets, goals
+    base = str(tmp_path / "tables")
+    stream_in = str(tmp_path / "incoming")
+    households = table(spark, "households", [("u1", None)])
+    goals_t = table(spark, "goals", [("u1", "Caja", D(50), D(999), None)])
+    config = table(spark, "config", [
+        ("u1", "budget_config", '{"period_start": "2023-11-01", "period_end": "2024-01-31", "budget_amount": 20}'),
+        ("u1", "category_budgets", '{"Comida": 12}')])
+    households.write.parquet(f"{base}/households.parquet")
+    goals_t.write.parquet(f"{base}/goals.parquet")
+    config.write.parquet(f"{base}/config.parquet")
+    as_of = dt.date(2024, 1, 10)
+    outs = {n: str(tmp_path / n) for n in ("goals", "budget", "alerts")}
+
+    def run():
+        return (jobs.streaming_goal_progress(spark, base, out_dir=outs["goals"], stream_dir=stream_in),
+                jobs.streaming_daily_budget(spark, base, as_of=as_of, out_dir=outs["budget"], stream_dir=stream_in),
+                jobs.streaming_budget_alerts(spark, base, as_of=as_of, out_dir=outs["alerts"], stream_dir=stream_in))
+
+    write_file(spark, stream_in, 0)
+    write_file(spark, stream_in, 1)
+    run()
+    write_file(spark, stream_in, 2)
+    got_goals, got_budget, got_alerts = run()
+    ledger = clean_ledger(table(spark, "transactions", [r for f in FILES for r in f]))
+    for got, want in [(got_goals, goals.goal_progress(goals_t, ledger)),
+                      (got_budget, budgets.daily_budget(households, config, ledger, as_of)),
+                      (got_alerts, budgets.budget_alerts(households, config, ledger, as_of))]:
+        assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+    assert [r.contributed for r in got_goals.collect()] == [D(30)]
+    assert [(r.category, r.spent) for r in got_alerts.collect()] == [("Comida", D(14))]
