@@ -119,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
     path = tokenizer or tokenizer_path("word_bpe_49k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = WordEncoder.shared(path)
         sequence = TaskContext.get().partitionId() << 40
         names, ids, tokens = [], [], 0
 

@@ -8,6 +8,8 @@ tasks. Each run writes into a new folder.
 from __future__ import annotations
 
 import re
+import sys
+import types
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -42,3 +44,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
     """File system and plain path of a local or remote folder, usable in any task."""
     return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+
+
+def worker_state() -> dict:
+    """Objects that a Python worker keeps from one task to the next.
+
+    The library's code is sent along with every task and so starts afresh each
+    time; the state belongs to a module object of its own, which stays.
+    """
+    return vars(sys.modules.setdefault("_hearthbook_worker", types.ModuleType("_hearthbook_worker")))

@@ -152,7 +152,7 @@ def write_token_files(docs: DataFrame, folder: str, slices: Slices, tokenizer: s
             return
         part = first.column("slice")[0].as_py()
         name = f"tokens-{part:06d}-{uuid.uuid4().hex[:12]}.bin"
-        encoder, keys, lengths = WordEncoder(path), [], []
+        encoder, keys, lengths = WordEncoder.shared(path), [], []
         fs, base = open_folder(folder)
         fs.create_dir(base, recursive=True)
         with fs.open_output_stream(f"{base}/{name}", compression=None) as out:

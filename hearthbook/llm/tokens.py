@@ -9,10 +9,12 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from hearthbook.functions.shipping import ship_by_value
+from hearthbook.llm.storage import worker_state
 
 ship_by_value(__name__)
 
-WORD_LIMIT = 400_000
+# Words remembered by one Python worker, about 150 bytes each.
+WORD_LIMIT = 1_000_000
 SPACE_BEFORE_SPACE = re.compile(r"\s ")
 
 
@@ -25,10 +27,10 @@ class WordEncoder:
     """Encodes texts to the same ids as the tokenizer gives for the whole text.
 
     Both supported kinds of tokenizer split a text before each space that
-    follows another character, and encode the parts one by one. The parts of a
-    text are therefore looked up among those seen before, and only new ones go
-    to the tokenizer. A text in which white space stands before a space is
-    encoded whole. ``check`` compares both ways on a text.
+    follows another character, and between letters and full stops or commas,
+    and encode the parts one by one. Parts seen before are looked up, and only
+    new ones go to the tokenizer. A text in which white space stands before a
+    space is encoded whole.
     """
 
     def __init__(self, path: str):
@@ -36,22 +38,46 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.type = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.parts: dict[str, bytes] = {}
+        self.lower = '"Lowercase"' in self.tokenizer.to_str()[:10_000]
+        self.words: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+
+    @classmethod
+    def shared(cls, path: str) -> WordEncoder:
+        """The encoder of this Python worker for a tokenizer file."""
+        held = worker_state()
+        return held.get(path) or held.setdefault(path, cls(path))
 
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type)
 
+    def _stem(self, word: str) -> str:
+        """The word without full stops and commas at its end if the rest are letters, else the word."""
+        stem = word.rstrip(".,")
+        if not stem.isalpha():
+            return word
+        return stem.lower() if self.lower and stem.isascii() else stem
+
+    def _learn(self, new: list[str]) -> None:
+        stems = [self._stem(w) for w in new]
+        unknown = [s for s in dict.fromkeys(stems) if s not in self.words]
+        for stem, found in zip(unknown, self.tokenizer.encode_batch_fast([" " + s for s in unknown], add_special_tokens=False)):
+            self.words[stem] = np.array(found.ids, self.type).tobytes()
+        for word, stem in zip(new, stems):
+            if word not in self.words:
+                end = word[len(stem):]
+                if end not in self.marks:
+                    self.marks[end] = self.whole(end).tobytes()
+                self.words[word] = self.words[stem] + self.marks[end]
+
     def ids(self, text: str) -> np.ndarray:
         if SPACE_BEFORE_SPACE.search(text):
             return self.whole(text)
-        words = text.split(" ")
-        parts = self.parts
-        if len(parts) > WORD_LIMIT:
-            parts.clear()
-        new = [w for w in dict.fromkeys(words[1:]) if w not in parts]
+        first, *rest = text.split(" ")
+        if len(self.words) > WORD_LIMIT:
+            self.words.clear()
+        new = set(rest).difference(self.words)
         if new:
-            found = self.tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-            for word, encoding in zip(new, found):
-                parts[word] = np.array(encoding.ids, self.type).tobytes()
-        first = self.whole(words[0]).tobytes() if words[0] else b""
-        return np.frombuffer(first + b"".join(map(parts.__getitem__, words[1:])), self.type)
+            self._learn(list(new))
+        head = self.whole(first).tobytes() if first else b""
+        return np.frombuffer(head + b"".join(map(self.words.__getitem__, rest)), self.type)
