@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files hearthbook.zip -m hearthbook JOB BASE_DIR OUTPUT [--as-of YYYY-MM-DD]
+    spark-submit --py-files hearthbook.zip hearthbook/__main__.py JOB BASE_DIR OUTPUT [--as-of YYYY-MM-DD]
     python -m hearthbook account_balances /data/ledger /data/out/balances --as-of 2024-06-30
 """
 

@@ -133,6 +133,8 @@ def parse_trimmed_amount(s: Column) -> Column:
 
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
 FALSE_WORDS = ["false", "f", "no", "n", "0"]
+# A cast alone would also take a type suffix, as in 0f or 0d.
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?$"
 
 
 def parse_flag(col: Column) -> Column:
@@ -143,7 +145,7 @@ def parse_flag(col: Column) -> Column:
 
 def parse_trimmed_flag(col: Column, w: Column) -> Column:
     """``parse_flag`` given the cell and its trimmed lower-case text ``w``."""
-    num = w.try_cast("double")
+    num = F.when(w.rlike(PLAIN_NUMBER), w.try_cast("double"))
     return (F.when(col.isNull(), F.lit(False))
             .when(w.isin(TRUE_WORDS), F.lit(True))
             .when(w.isin(FALSE_WORDS), F.lit(False))

@@ -4,15 +4,14 @@ Edits of one household apply in edit_id order, and an insert takes the id
 after the household's current largest id, which earlier deletes can lower.
 That order dependence is resolved per household over the *edit* rows only
 (``applyInPandas``); the ledger contributes just two small inputs computed
-in Spark: whether each referenced id exists, and the household's largest
-ids, as many as there are edits plus one. Rewriting the ledger is then an
-anti join and a union.
+in Spark: whether each referenced id exists, and the household's largest id
+that no edit names. Rewriting the ledger is then an anti join and a union.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -33,14 +32,17 @@ OUTCOME_SCHEMA = StructType([
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     """Replay one household's edits in order.
 
-    Input columns: edit_id, user_id, action, txn_id, ts_ok, exists, top_ids.
+    Input columns: edit_id, user_id, action, txn_id, ts_ok, exists, untouched.
+    Ids come as text, because pandas turns integers into inexact floats
+    where some are missing.
     On an output row, ``final_image`` is the txn_id whose final content this
     edit supplies and ``kind_edit`` the insert whose kind that row keeps
     (null for stored rows, which keep their stored kind).
     """
     pdf = pdf.sort_values("edit_id")
-    stored_top = sorted({int(x) for ids in pdf["top_ids"] if ids is not None for x in ids}, reverse=True)
-    stored = {int(t) for t, e in zip(pdf["txn_id"], pdf["exists"]) if e and pd.notna(t)} | set(stored_top)
+    untouched = int(pdf["untouched"].iloc[0])
+    stored = {int(t) for t, e in zip(pdf["txn_id"], pdf["exists"]) if e and t is not None}
+    descending = sorted(stored, reverse=True)
     gone: set[int] = set()            # stored ids deleted or removed
     inserted: dict[int, int] = {}     # live inserted id -> inserting edit
     image: dict[int, int] = {}        # live id -> edit holding its content
@@ -50,8 +52,9 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         return t in inserted or (t in stored and t not in gone)
 
     def current_max() -> int:
-        top = next((t for t in stored_top if t not in gone), 0)
-        return max([top, *inserted])
+        while descending and descending[0] in gone:
+            descending.pop(0)
+        return max([untouched, *descending[:1], *inserted])
 
     def drop(t: int) -> None:
         gone.add(t)
@@ -59,7 +62,7 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         image.pop(t, None)
 
     for r in pdf.itertuples(index=False):
-        tid = None if pd.isna(r.txn_id) else int(r.txn_id)
+        tid = None if r.txn_id is None else int(r.txn_id)
         if r.action not in ACTIONS:
             rows.append((r.edit_id, r.user_id, "rejected", None))
         elif r.action == "insert":
@@ -81,11 +84,12 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         else:
             drop(tid)
             rows.append((r.edit_id, r.user_id, "removed", tid))
-    out = pd.DataFrame(rows, columns=["edit_id", "user_id", "outcome", "txn_id"])
     by_edit = {e: t for t, e in image.items()}
-    out["final_image"] = out["edit_id"].map(by_edit)
-    out["kind_edit"] = out["final_image"].map(lambda t: inserted.get(int(t)) if pd.notna(t) else None)
-    return out.astype({"edit_id": "int64", "txn_id": "Int64", "final_image": "Int64", "kind_edit": "Int64"})
+    images = [by_edit.get(r[0]) for r in rows]
+    edit_ids, users, outcomes, ids = zip(*rows)
+    exact = lambda values: pd.array(list(values), dtype="Int64")
+    return pd.DataFrame({"edit_id": edit_ids, "user_id": users, "outcome": outcomes, "txn_id": exact(ids),
+                         "final_image": exact(images), "kind_edit": exact(inserted.get(t) for t in images)})
 
 
 def replay_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -93,21 +97,15 @@ def replay_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
     ref = edits.select("user_id", "txn_id").where(F.col("txn_id").isNotNull()).distinct()
     exists = (ref.join(ledger.select("user_id", "txn_id"), ["user_id", "txn_id"], "left_semi")
               .withColumn("exists", F.lit(True)))
-    depth = edits.groupBy("user_id").agg((F.count(F.lit(1)) + 1).alias("depth"))
-    # The largest ids a household can need: one more than its edits. A literal
-    # bound lets Spark keep only that many rows per group in each partition
-    # before the shuffle, so a large ledger is never sorted whole.
-    k = depth.agg(F.max("depth")).first()[0] or 1
-    newest = Window.partitionBy("user_id").orderBy(F.col("txn_id").desc())
-    ranked = (ledger.select("user_id", "txn_id").join(depth, "user_id", "left_semi")
-              .withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= k))
-    top = (ranked.join(depth, "user_id").where(F.col("rank") <= F.col("depth"))
-           .groupBy("user_id").agg(F.collect_list("txn_id").alias("top_ids")))
+    untouched = (ledger.select("user_id", "txn_id").join(ref, ["user_id", "txn_id"], "left_anti")
+                 .groupBy("user_id").agg(F.max("txn_id").alias("untouched")))
     prepared = (edits.select("edit_id", "user_id", "action", "txn_id",
                              parse_iso_time(F.col("ts")).isNotNull().alias("ts_ok"))
                 .join(exists, ["user_id", "txn_id"], "left")
                 .withColumn("exists", F.coalesce("exists", F.lit(False)))
-                .join(top, "user_id", "left"))
+                .join(untouched, "user_id", "left")
+                .withColumn("txn_id", F.col("txn_id").cast("string"))
+                .withColumn("untouched", F.coalesce("untouched", F.lit(0)).cast("string")))
     return prepared.groupBy("user_id").applyInPandas(_replay, OUTCOME_SCHEMA)
 
 

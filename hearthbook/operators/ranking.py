@@ -1,66 +1,45 @@
 """Exact positions within a group that stay balanced when one group is huge.
 
-A plain ``row_number()`` over ``Window.partitionBy(group)`` sends every row of
-a group to one task. Groups are therefore counted first (a partial
-aggregate). Groups up to ``max_group_rows`` rows are numbered with a plain
-window, so no task sorts more than that many rows of one group. Larger
-groups can number at most (rows / max_group_rows) keys, so their keys are
-collected; their rows are range-partitioned on (group, order), which cuts a
-hot group into slices across tasks. Each slice numbers its rows locally and
-adds the counts of the earlier slices of its group. Range bounds come from
-sampling, so the sliced key columns are checkpointed to the shared folder
-before they are read twice; positions are joined back on a unique key.
+A group is cut into buckets that follow the sort order, such as days. Rows
+are counted per bucket with a partial aggregate, earlier buckets are added
+up, and each bucket numbers its own rows from there. No task sorts more than
+one bucket, and every group takes the same path whatever its size.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthbook.session import shared_dir
 
-# Largest group numbered by a single window task.
-MAX_GROUP_ROWS = 5_000_000
-
-
-def positions(df: DataFrame, group: list[str], order_names: list[str], key: list[str],
-              descending: bool = False, name: str = "position", slices: int | None = None,
-              max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def positions(df: DataFrame, group: list[str], order_names: list[str], buckets: list[Column] | None = None,
+              descending: bool = False, name: str = "position") -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... within ``group`` following the columns
     ``order_names`` (all ascending, or all descending).
 
-    ``key`` must identify a row of ``df`` and the order must be unique within
-    a group so the numbering is reproducible.
+    Rows with a smaller value of ``buckets`` (compared in turn, null smallest)
+    must come before those with a larger one in the ascending order. By default
+    a bucket holds a day or 65,536 successive numbers of the last order column
+    and one value of the others. The order
+    must be unique within a group so the numbering is reproducible.
     """
-    order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_names]
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-    hot_keys = [tuple(r) for r in sizes.where(F.col("_size") > max_group_rows).select(*group).collect()]
-    window = Window.partitionBy(*group).orderBy(*order)
-    if not hot_keys:
-        return df.withColumn(name, F.row_number().over(window).cast("long"))
-    hot = df.sparkSession.createDataFrame(hot_keys, df.select(*group).schema)
-    cold_rows = df.join(hot, group, "left_anti").withColumn(name, F.row_number().over(window).cast("long"))
-    hot_rows = df.join(hot, group, "left_semi")
-    return cold_rows.unionByName(_sliced_positions(hot_rows, group, order_names, order, key, name, slices))
-
-
-def _sliced_positions(df: DataFrame, group: list[str], order_names: list[str], order: list, key: list[str],
-                      name: str, slices: int | None) -> DataFrame:
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = df.select(*dict.fromkeys([*group, *key, *order_names]))
-    sliced = (keys.repartitionByRange(n, *[F.col(g) for g in group], *order)
-              .withColumn("_slice", F.spark_partition_id())
-              .checkpoint(eager=True))
-    local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order)))
-    counts = local.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_slice", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = (local.join(offsets, ["_slice", *group])
-                .select(*key, (F.col("_offset") + F.col("_local")).cast("long").alias(name)))
-    return df.join(numbered, key)
-
-
+    def directed(names: list[str]) -> list[Column]:
+        return [F.col(c).desc() if descending else F.col(c).asc() for c in names]
+
+    if buckets is None:
+        *first, last = order_names
+        whole = dict(df.dtypes)[last] in ("int", "bigint")
+        buckets = [*map(F.col, first), F.shiftright(last, 16) if whole else F.to_date(last)]
+    marks = [f"_bucket{i}" for i in range(len(buckets))]
+    rows = df.withColumns(dict(zip(marks, buckets)))
+    keys = [*group, *marks]
+    earlier = Window.partitionBy(*group).orderBy(*directed(marks)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+               .select(*[F.col(k).alias(f"_of_{k}") for k in keys],
+                       F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*directed(order_names)))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return (rows.withColumn("_place", place).join(offsets, same)
+            .select(*df.columns, (F.col("_offset") + F.col("_place")).cast("long").alias(name)))

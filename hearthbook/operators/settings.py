@@ -73,11 +73,16 @@ def category_limits(config: DataFrame) -> DataFrame:
     """One row per numeric entry of each household's stored limits object.
 
     Keys are kept exactly as written; non-numeric values are left out and a
-    value that is not a JSON object gives no rows.
+    value that is not a JSON object gives no rows. Of a repeated key the last
+    value counts.
     """
-    entries = (config_values(config, LIMITS_KEY)
-               .select("user_id", F.explode(F.from_json("value", "map<string, variant>",
-                                                        {"mode": "PERMISSIVE"})).alias("category", "v")))
+    parsed = (config_values(config, LIMITS_KEY)
+              .select("user_id", F.from_json("value", "map<string, variant>", {"mode": "PERMISSIVE"}).alias("m"))
+              .select("user_id", F.map_keys("m").alias("names"), F.map_values("m").alias("values")))
+    last = F.size("names") - F.array_position(F.reverse("names"), F.col("category"))
+    entries = (parsed.select("user_id", "names", "values", F.posexplode("names").alias("i", "category"))
+               .where(F.col("i") == last)
+               .select("user_id", "category", F.element_at("values", F.col("i") + 1).alias("v")))
     return (entries.where(_is_number(F.col("v")))
             .select("user_id", "category",
                     F.try_variant_get("v", "$", "decimal(38,2)").alias("budget_limit"))

@@ -109,8 +109,8 @@ def imported_ledger(classified: DataFrame, transactions: DataFrame, outcomes: Da
     kept_stored = stored.join(replaced, "user_id", "left_anti")
     keep_uploads = outcomes.where(F.col("applied") & (F.col("segment") == F.col("final_segment"))).select("upload_id")
     rows = classified.where(F.col("reason").isNull()).join(keep_uploads, "upload_id", "left_semi")
-    numbered = positions(rows, ["user_id"], ["uploaded_at", "upload_id", "line_no"], ["upload_id", "line_no"],
-                         name="seq")
+    numbered = positions(rows, ["user_id"], ["uploaded_at", "upload_id", "line_no"],
+                         [F.col("uploaded_at"), F.col("upload_id"), F.shiftright("line_no", 16)], name="seq")
     top = transactions.groupBy("user_id").agg(F.max("txn_id").alias("top"))
     new_rows = (numbered.join(top, "user_id", "left")
                 .withColumn("txn_id", F.coalesce("top", F.lit(0)) + F.col("seq"))

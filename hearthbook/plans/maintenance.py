@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from hearthbook.functions.columns import clean_ledger
 from hearthbook.operators import cleaning, dashboard, edits, entries, goals, requests, setup
 from hearthbook.plans import REPORT_DATE
-from hearthbook.schemas import LEDGER_COLUMNS
+from hearthbook.schemas import EXPENSE, LEDGER_COLUMNS
 from hearthbook.session import new_output_dir
-from hearthbook.sources.sinks import upsert_config, write_tables
+from hearthbook.sources.sinks import replace_tenant_rows, upsert_config, write_tables
 from hearthbook.sources.tables import Store
 
 
@@ -161,8 +161,7 @@ def category_limit_requests_apply(spark: SparkSession, base_dir: str, out_dir: s
 def catalog_maintenance(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply one batch of settings requests of every kind and write every
     changed table. Targets touch disjoint tables, except that deleting an
-    expense category also drops its limit, which the limit requests of the
-    same batch then replace when present."""
+    expense category also drops its limit, stored or set earlier in the batch."""
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "catalog_maintenance")
     led = _ledger(s)
@@ -172,7 +171,10 @@ def catalog_maintenance(spark: SparkSession, base_dir: str, out_dir: str | None
     cat_out, cat_t, cat_limits = requests.apply_category_requests(req, s.households, s.categories, led, s.config)
     goal_out, goal_t = requests.apply_goal_requests(req, s.goals, led)
     bud_out, bud_updates = requests.apply_budget_requests(req, s.config)
-    lim_out, lim_updates = requests.apply_limit_requests(req)
+    removed = (req.where("target = 'category' and action = 'delete'").where(F.col("kind") == EXPENSE)
+               .join(cat_out.where("accepted").select("request_id"), "request_id", "left_semi")
+               .select("user_id", "name", "request_id"))
+    lim_out, lim_updates = requests.apply_limit_requests(req, removed)
     config = upsert_config(upsert_config(upsert_config(s.config, cat_limits), lim_updates), bud_updates)
     goals_t = goals.goal_progress(goal_t.withColumn("contributed", F.lit(None).cast("decimal(18,2)")), led)
     outcomes = (acc_out.unionByName(mem_out).unionByName(cat_out).unionByName(goal_out)
@@ -197,5 +199,9 @@ def household_setup(spark: SparkSession, base_dir: str, out_dir: str | None = No
     seeded = setup.setup_tables(decisions)
     current = {"members": s.members, "accounts": s.accounts, "transactions": s.transactions, "goals": s.goals,
                "categories": s.categories, "config": s.config}
-    write_tables(spark, out_dir, {name: current[name].unionByName(rows) for name, rows in seeded.items()})
+    new = decisions.where("accepted").select("user_id")
+    # Such a household may already have stored settings; what the wizard stores takes their place.
+    write_tables(spark, out_dir, {
+        name: upsert_config(s.config, rows) if name == "config" else replace_tenant_rows(current[name], rows, new)
+        for name, rows in seeded.items()})
     return decisions.select("signup_id", "user_id", "accepted", "members", "income_member", "goal_date")

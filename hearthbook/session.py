@@ -29,7 +29,7 @@ SESSION_CONF = {
 ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def scale_conf(input_bytes: int, min_partitions: int = 200, max_partitions: int = 100_000) -> dict[str, str]:
+def scale_conf(input_bytes: int, min_partitions: int = 200) -> dict[str, str]:
     """Shuffle settings for a run over ``input_bytes`` of stored tables.
 
     The initial shuffle width gives each partition about 256 MB of input
@@ -37,7 +37,7 @@ def scale_conf(input_bytes: int, min_partitions: int = 200, max_partitions: int
     rarely); adaptive execution then coalesces small partitions and splits
     skewed ones.
     """
-    width = max(min_partitions, min(max_partitions, input_bytes // ADVISORY_PARTITION_BYTES + 1))
+    width = max(min_partitions, input_bytes // ADVISORY_PARTITION_BYTES + 1)
     return {
         "spark.sql.shuffle.partitions": str(width),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),

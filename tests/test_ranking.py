@@ -1,25 +1,19 @@
-"""Skew-safe positions equal a plain row_number, also for one dominant group."""
+"""Positions over buckets equal a plain numbering, also for groups that share ids."""
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hearthbook.operators.ranking import positions
 
 
-def test_positions_match_row_number_with_hot_group(spark):
-    # One group holds most rows so it is cut across several slices.
-    rows = [("hot", i % 97, i) for i in range(3000)] + [(f"g{i % 7}", i % 5, 10_000 + i) for i in range(200)]
-    df = spark.createDataFrame(rows, "grp string, t int, id long")
-    got = positions(df, ["grp"], ["t", "id"], ["id"], descending=True, slices=6, max_group_rows=100)
-    w = Window.partitionBy("grp").orderBy(F.col("t").desc(), F.col("id").desc())
-    want = df.withColumn("want", F.row_number().over(w))
-    diff = got.join(want, "id").where(F.col("position") != F.col("want"))
-    assert got.count() == len(rows)
-    assert diff.count() == 0
-
-
-def test_positions_without_hot_groups_use_one_window(spark):
-    rows = [(f"g{i % 3}", i) for i in range(50)]
-    df = spark.createDataFrame(rows, "grp string, id long")
-    got = {r.id: r.position for r in positions(df, ["grp"], ["id"], ["id"]).collect()}
-    assert got == {i: i // 3 + 1 for i in range(50)}
+def test_positions_of_two_large_groups_that_share_ids(spark):
+    rows = [(g, (i * 37) % 101 if i % 50 else None, i) for g in ("a", "b", None) for i in range(1500)] + [("c", 1, 7)]
+    df = spark.createDataFrame(rows, "grp string, t int, id long").repartition(6)
+    for descending in (False, True):
+        got = positions(df, ["grp"], ["t", "id"], [F.floor(F.col("t") / 10)], descending).collect()
+        want = {}
+        for grp in {r[0] for r in rows}:
+            own = sorted((r for r in rows if r[0] == grp), reverse=descending,
+                         key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+            want |= {r: i + 1 for i, r in enumerate(own)}
+        assert len(got) == len(rows)
+        assert {(r.grp, r.t, r.id): r.position for r in got} == want

@@ -27,7 +27,7 @@ def test_upsert_config_is_idempotent(spark):
 def test_scale_conf_bounds_partition_width():
     from hearthbook.session import scale_conf
     assert scale_conf(0)["spark.sql.shuffle.partitions"] == "200"
-    assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "100000"
+    assert scale_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "409601"
     assert scale_conf(1024 ** 4)["spark.sql.shuffle.partitions"] == "4097"
 
 
