@@ -10,11 +10,11 @@ import argparse
 import datetime as dt
 import inspect
 
-from hearthbook.plans import imports, maintenance, reports
+from hearthbook.plans import daily, imports, maintenance, reports
 from hearthbook.session import build_session
 from hearthbook.streaming import jobs as streams
 
-MODULES = [reports, imports, maintenance, streams]
+MODULES = [reports, imports, maintenance, daily, streams]
 
 
 def find_job(name: str):

@@ -29,14 +29,19 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every distinct line with its parsed fields and ``reason`` (null when valid).
+    """Every distinct line with its parsed fields and ``reason`` (null when valid)."""
+    return classify_cells(distinct_lines(lines), ["upload_id", "line_no", "user_id", "mode", "uploaded_at"])
+
+
+def classify_cells(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` of every line with its parsed fields and ``reason`` (null when valid).
 
     Checks in order: bad_date, bad_amount, no_kind. Cells are tokenized and
     trimmed in one projection and parsed in the next, so each regular
     expression runs once per cell.
     """
-    cells = distinct_lines(lines).select(
-        "upload_id", "line_no", "user_id", "mode", "uploaded_at",
+    cells = lines.select(
+        *keys,
         *[null_token(F.col(c)).alias(c) for c in CELLS])
     prepared = cells.select(
         "*", trimmed(F.col("fecha")).alias("_fecha"), trimmed(F.col("monto")).alias("_monto"),
@@ -47,7 +52,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("_amount").isNull(), F.lit("bad_amount"))
               .when(F.col("tipo").isNull(), F.lit("no_kind")))
     return parsed.select(
-        "upload_id", "line_no", "user_id", "mode", "uploaded_at",
+        *keys,
         F.col("_ts").alias("ts"), F.col("tipo").alias("kind"), F.col("categoria").alias("category"),
         F.col("cuenta").alias("account"), F.col("_amount").cast(MONEY_OUT).alias("amount"),
         F.coalesce(F.col("descripcion"), F.lit("")).alias("description"),

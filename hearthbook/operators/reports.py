@@ -167,3 +167,14 @@ def monthly_savings_rate(ledger: DataFrame) -> DataFrame:
     months = monthly_cash_flow(ledger)
     return months.select("user_id", "month", "income", "expense", F.col("net").alias("savings"),
                          safe_ratio_pct(F.col("net"), F.col("income")).alias("savings_rate"))
+
+
+def member_balance_share(ledger: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Income and expense per household and member value with their percent of
+    the household's; a share is null when that total is 0. Null and N/A are
+    members of their own."""
+    sums = (ledger.where((is_income() | is_expense()) & in_day_range(start, end)).groupBy("user_id", "member")
+            .agg(signed_sum(INCOME).alias("income"), signed_sum(EXPENSE).alias("expense")))
+    household = Window.partitionBy("user_id")
+    return sums.select("*", safe_ratio_pct(F.col("income"), F.sum("income").over(household)).alias("income_share"),
+                       safe_ratio_pct(F.col("expense"), F.sum("expense").over(household)).alias("expense_share"))

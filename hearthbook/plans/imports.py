@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import clean_ledger, money, zero_money
-from hearthbook.operators import balances, goals, imports
+from hearthbook.operators import balances, entries, goals, imports, overlap
 from hearthbook.operators.defaults import tenant_accounts
 from hearthbook.operators.ranking import positions
-from hearthbook.schemas import LEDGER_COLUMNS
+from hearthbook.schemas import IMPORT_OPTIONAL, IMPORT_REQUIRED, LEDGER_COLUMNS, MONEY_OUT
 from hearthbook.session import new_output_dir
-from hearthbook.sources.sinks import write_tables
-from hearthbook.sources.tables import Store
+from hearthbook.sources.csv_io import csv_headers, csv_lines, read_csv_records, write_ledger_csv
+from hearthbook.sources.sinks import finish_run, replace_tenant_rows, write_tables
+from hearthbook.sources.tables import Store, conform
 
 
 def import_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,6 +72,7 @@ def metadata_sync(spark: SparkSession, base_dir: str, out_dir: str | None = None
     members_t, accounts_t, categories_t = imports.sync_tables(adds, s.members, s.accounts, s.categories)
     write_tables(spark, out_dir, {"members": members_t, "accounts": accounts_t, "categories": categories_t},
                  sort_by={"members": ["user_id", "name"], "categories": ["user_id", "kind", "name"]})
+    finish_run(s, out_dir)
     return adds
 
 
@@ -137,20 +139,25 @@ def csv_ledger_import(spark: SparkSession, base_dir: str, out_dir: str | None =
     applied = outcomes.where("applied").select("upload_id")
     batch = (classified.where(F.col("reason").isNull()).join(applied, "upload_id", "left_semi")
              .select(*imports.NORMALIZED_COLUMNS))
-    adds = write_tables(spark, out_dir, {"additions": imports.metadata_additions(
-        batch, s.members, s.accounts, s.goals, s.categories)})["additions"]
-    members_t, accounts_t, categories_t = imports.sync_tables(adds, s.members, s.accounts, s.categories)
     report = outcomes.select("upload_id", "user_id", "mode", "valid_rows", "dropped_rows", "ledger_rows_after")
     written = write_tables(spark, out_dir, {
         "import_rejects": classified.where(F.col("reason").isNotNull())
         .select("upload_id", "line_no", "user_id", "reason"),
-        "members": members_t, "accounts": accounts_t, "categories": categories_t,
-        "goals": goals.goal_progress(s.goals, ledger),
-        "import_report": report,
-    })
+        "import_report": report, **_names_and_goals(s, batch, ledger, out_dir)})
+    finish_run(s, out_dir)
     return written["import_report"]
 
 
+def _names_and_goals(s: Store, batch: DataFrame, ledger: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """The member, account and category tables with the names of ``batch``
+    registered, and the goals with contributions from the new ledger."""
+    adds = write_tables(s.spark, out_dir, {"additions": imports.metadata_additions(
+        batch, s.members, s.accounts, s.goals, s.categories)})["additions"]
+    members_t, accounts_t, categories_t = imports.sync_tables(adds, s.members, s.accounts, s.categories)
+    return {"members": members_t, "accounts": accounts_t, "categories": categories_t,
+            "goals": goals.goal_progress(s.goals, ledger)}
+
+
 def post_import_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account balances once every upload is applied and new accounts registered."""
     s = Store(spark, base_dir)
@@ -164,3 +171,54 @@ def post_import_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     return (acc.join(flows, ["user_id", "name"], "left")
             .select("user_id", "name", "account_type", "opening_balance",
                     money(F.col("opening_balance") + F.coalesce("flow", zero_money())).alias("balance")))
+
+
+def import_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per upload: how many valid lines are already in the ledger or in an earlier upload."""
+    s = Store(spark, base_dir)
+    return overlap.import_overlap(s.ledger_imports, clean_ledger(s.transactions))
+
+
+def _exported_records(s: Store, out_dir: str) -> DataFrame:
+    """Write the ledger of every household to CSV files and read their records."""
+    write_ledger_csv(clean_ledger(s.transactions), f"{out_dir}/ledger_csv")
+    return write_tables(s.spark, out_dir, {"csv_records": read_csv_records(s.spark, f"{out_dir}/ledger_csv")})["csv_records"]
+
+
+def ledger_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each household's ledger to CSV files (``<out_dir>/ledger_csv``) and
+    return their lines."""
+    out_dir = out_dir or new_output_dir(spark, "ledger_csv_export")
+    records = _exported_records(Store(spark, base_dir), out_dir)
+    return csv_lines(records, csv_headers(records)).select(
+        "user_id", *[F.col(c).cast(MONEY_OUT).alias(c) if c == "monto" else F.col(c)
+                     for c in IMPORT_REQUIRED + IMPORT_OPTIONAL])
+
+
+def ledger_csv_restore(spark: SparkSession, base_dir: str, csv_dir: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Replace household ledgers by the lines of their CSV files.
+
+    ``csv_dir`` holds a folder ``user_id=...`` per household; by default the
+    stored ledger is exported first. Cells are read as in an import, equal lines
+    are all kept. A file without a required column is refused and listed in
+    ``refused_files``; a household without any valid line keeps its ledger.
+    Names found are registered and goals recomputed.
+    """
+    s = Store(spark, base_dir)
+    out_dir = out_dir or new_output_dir(spark, "ledger_csv_restore")
+    records = (write_tables(spark, out_dir, {"csv_records": read_csv_records(spark, csv_dir)})["csv_records"]
+               if csv_dir else _exported_records(s, out_dir))
+    headers = csv_headers(records)
+    lines = imports.classify_cells(csv_lines(records, headers), ["user_id", "file", "record"])
+    written = write_tables(spark, out_dir, {
+        "classified_lines": lines,
+        "refused_files": headers.where(F.size("missing") > 0).select("user_id", "file", "missing")})
+    valid = written["classified_lines"].where(F.col("reason").isNull())
+    restored = write_tables(spark, out_dir, {"restored_rows": entries.assign_txn_ids(
+        valid, s.transactions, ["file", "record"]).select(*LEDGER_COLUMNS)})["restored_rows"]
+    ledger = write_tables(spark, out_dir, {"transactions": replace_tenant_rows(
+        conform(clean_ledger(s.transactions), "transactions"), restored, restored)})["transactions"]
+    write_tables(spark, out_dir, _names_and_goals(s, restored, ledger, out_dir))
+    finish_run(s, out_dir)
+    return restored.drop("txn_id")

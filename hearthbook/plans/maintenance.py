@@ -1,6 +1,7 @@
 """Jobs that change stored tables: entries, grid edits, settings requests,
 goal refresh and the nightly dashboard load. Each writes its new tables into
-a fresh run folder (``out_dir``) and returns its per-request result."""
+a fresh run folder (``out_dir``), which later jobs can read as their tables, and
+returns its per-request result."""
 
 from __future__ import annotations
 
@@ -10,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import clean_ledger
-from hearthbook.operators import cleaning, dashboard, edits, entries, goals, requests, setup
+from hearthbook.operators import cleaning, dashboard, edits, entries, goals, repair, requests, setup
 from hearthbook.plans import REPORT_DATE
-from hearthbook.schemas import EXPENSE, LEDGER_COLUMNS
+from hearthbook.schemas import EXPENSE
 from hearthbook.session import new_output_dir
-from hearthbook.sources.sinks import replace_tenant_rows, upsert_config, write_tables
-from hearthbook.sources.tables import Store
+from hearthbook.sources.sinks import finish_run, replace_tenant_rows, upsert_config, write_table, write_tables
+from hearthbook.sources.tables import Store, conform
 
 
 def entry_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,9 +41,11 @@ def entry_registration(spark: SparkSession, base_dir: str, out_dir: str | None =
     v = entries.validate_entries(s.entries, s.accounts, s.goals, s.members, s.categories)
     registered = write_tables(spark, out_dir, {"registered_entries": entries.register_entries(v, s.transactions)})[
         "registered_entries"]
-    appended = s.transactions.select(*LEDGER_COLUMNS).unionByName(entries.entry_ledger_rows(registered))
-    ledger = write_tables(spark, out_dir, {"transactions": appended})["transactions"]
+    new_rows = write_tables(spark, out_dir, {
+        "new_transactions": conform(entries.entry_ledger_rows(registered), "transactions")})["new_transactions"]
+    ledger = s.transactions.unionByName(new_rows)
     write_tables(spark, out_dir, {"goals": goals.goal_progress(s.goals, clean_ledger(ledger))})
+    finish_run(s, out_dir, appended={"transactions": f"{out_dir}/new_transactions"})
     return registered.select("entry_id", "user_id", "accepted", "reason", "txn_id")
 
 
@@ -56,6 +59,7 @@ def ledger_edit_apply(spark: SparkSession, base_dir: str, out_dir: str | None =
     new_ledger = write_tables(spark, out_dir, {
         "transactions": edits.edited_ledger(s.ledger_edits, ledger, outcomes)})["transactions"]
     write_tables(spark, out_dir, {"goals": goals.goal_progress(s.goals, new_ledger)})
+    finish_run(s, out_dir)
     return outcomes.select("edit_id", "user_id", "outcome", "txn_id")
 
 
@@ -66,6 +70,7 @@ def ledger_deletions(spark: SparkSession, base_dir: str, out_dir: str | None = N
     counts, remaining = edits.ledger_deletions(s.ledger_edits, s.transactions)
     written = write_tables(spark, out_dir, {"transactions": remaining, "deletion_counts": counts})
     write_tables(spark, out_dir, {"goals": goals.goal_progress(s.goals, written["transactions"])})
+    finish_run(s, out_dir)
     return written["deletion_counts"]
 
 
@@ -74,6 +79,7 @@ def goal_progress_refresh(spark: SparkSession, base_dir: str, out_dir: str | Non
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "goal_progress_refresh")
     written = write_tables(spark, out_dir, {"goals": goals.goal_progress(s.goals, clean_ledger(s.transactions))})
+    finish_run(s, out_dir)
     return cleaning.clean_goals(written["goals"])
 
 
@@ -89,7 +95,9 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = REPOR
     rollup = write_tables(spark, out_dir, {"ledger_rollup": dashboard.ledger_rollup(clean_ledger(s.transactions))})[
         "ledger_rollup"]
     headlines, refreshed = dashboard.dashboard_figures(s.households, s.accounts, s.goals, s.config, rollup, as_of)
-    return write_tables(spark, out_dir, {"goals": refreshed, "headlines": headlines})["headlines"]
+    written = write_tables(spark, out_dir, {"goals": refreshed, "headlines": headlines})
+    finish_run(s, out_dir)
+    return written["headlines"]
 
 
 def _ledger(s: Store) -> DataFrame:
@@ -102,6 +110,7 @@ def account_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | No
     out_dir = out_dir or new_output_dir(spark, "account_requests_apply")
     outcomes, table = requests.apply_account_requests(s.catalog_requests, s.households, s.accounts, _ledger(s))
     written = write_tables(spark, out_dir, {"request_outcomes": outcomes, "accounts": table})
+    finish_run(s, out_dir)
     return written["request_outcomes"]
 
 
@@ -112,6 +121,7 @@ def member_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | Non
     outcomes, table = requests.apply_member_requests(s.catalog_requests, s.members, _ledger(s))
     written = write_tables(spark, out_dir, {"request_outcomes": outcomes, "members": table},
                            sort_by={"members": ["user_id", "name"]})
+    finish_run(s, out_dir)
     return written["request_outcomes"]
 
 
@@ -124,6 +134,7 @@ def category_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | N
     written = write_tables(spark, out_dir, {
         "request_outcomes": outcomes, "categories": table, "config": upsert_config(s.config, limits)},
         sort_by={"categories": ["user_id", "kind", "name"]})
+    finish_run(s, out_dir)
     return written["request_outcomes"]
 
 
@@ -135,6 +146,7 @@ def goal_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | None
     outcomes, table = requests.apply_goal_requests(s.catalog_requests, s.goals, led)
     refreshed = goals.goal_progress(table.withColumn("contributed", F.lit(None).cast("decimal(18,2)")), led)
     written = write_tables(spark, out_dir, {"request_outcomes": outcomes, "goals": refreshed})
+    finish_run(s, out_dir)
     return written["request_outcomes"]
 
 
@@ -145,6 +157,7 @@ def budget_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | Non
     outcomes, updates = requests.apply_budget_requests(s.catalog_requests, s.config)
     written = write_tables(spark, out_dir, {"request_outcomes": outcomes,
                                             "config": upsert_config(s.config, updates)})
+    finish_run(s, out_dir)
     return written["request_outcomes"]
 
 
@@ -155,6 +168,7 @@ def category_limit_requests_apply(spark: SparkSession, base_dir: str, out_dir: s
     outcomes, updates = requests.apply_limit_requests(s.catalog_requests)
     written = write_tables(spark, out_dir, {"request_outcomes": outcomes,
                                             "config": upsert_config(s.config, updates)})
+    finish_run(s, out_dir)
     return written["request_outcomes"]
 
 
@@ -185,11 +199,10 @@ def catalog_maintenance(spark: SparkSession, base_dir: str, out_dir: str | None
         "request_outcomes": outcomes, "accounts": acc_t, "members": mem_t, "categories": cat_t,
         "goals": goals_t, "config": config},
         sort_by={"members": ["user_id", "name"], "categories": ["user_id", "kind", "name"]})
+    finish_run(s, out_dir)
     return written["request_outcomes"]
 
 
-
-
 def household_setup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Seed households that have nothing stored from their first wizard submission."""
     s = Store(spark, base_dir)
@@ -197,11 +210,27 @@ def household_setup(spark: SparkSession, base_dir: str, out_dir: str | None = No
     decisions = write_tables(spark, out_dir, {"setup_decisions": setup.setup_decisions(
         s.signups, s.households, s.accounts, s.transactions)})["setup_decisions"]
     seeded = setup.setup_tables(decisions)
-    current = {"members": s.members, "accounts": s.accounts, "transactions": s.transactions, "goals": s.goals,
-               "categories": s.categories, "config": s.config}
     new = decisions.where("accepted").select("user_id")
-    # Such a household may already have stored settings; what the wizard stores takes their place.
+    # Such a household has neither accounts nor ledger rows, so these are added; it may
+    # already have stored settings, and what the wizard stores takes their place.
+    added = {name: f"{out_dir}/new_{name}" for name in ("accounts", "transactions")}
     write_tables(spark, out_dir, {
-        name: upsert_config(s.config, rows) if name == "config" else replace_tenant_rows(current[name], rows, new)
-        for name, rows in seeded.items()})
+        **{f"new_{name}": conform(seeded[name], name) for name in added},
+        "config": upsert_config(s.config, seeded["config"]),
+        **{name: replace_tenant_rows(s.table(name), seeded[name], new) for name in ("members", "goals", "categories")}})
+    finish_run(s, out_dir, appended=added)
     return decisions.select("signup_id", "user_id", "accepted", "members", "income_member", "goal_date")
+
+
+def ledger_name_repair(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give ledger kinds and names the registered spelling where only letter case
+    or outer white space differs; returns the rows that changed."""
+    s = Store(spark, base_dir)
+    out_dir = out_dir or new_output_dir(spark, "ledger_name_repair")
+    # The mark on changed rows is stored beside the ledger's own columns, which are all that other jobs read.
+    marked = repair.repaired_ledger(s.transactions, s.households, s.accounts, s.goals, s.members, s.categories)
+    path = write_table(marked, f"{out_dir}/transactions")
+    ledger = spark.read.schema(marked.schema).parquet(path)
+    write_tables(spark, out_dir, {"goals": goals.goal_progress(s.goals, clean_ledger(ledger))})
+    finish_run(s, out_dir)
+    return ledger.where("repaired").select("txn_id", "user_id", "kind", "category", "account", "member", "destination")

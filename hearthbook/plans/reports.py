@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.functions.columns import clean_ledger
 from hearthbook.operators import (
-    balances, budgets, cleaning, dashboard, defaults, goals, history, quality, reports, settings,
+    balances, budgets, charts, cleaning, dashboard, defaults, goals, history, quality, recurring, reports, settings,
+    suggestions,
 )
 from hearthbook.plans import REPORT_DATE
 from hearthbook.schemas import ALL_MARK, EXPENSE, INCOME
@@ -291,3 +292,31 @@ def budget_pace(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE
     """Expense so far in each budget period against a straight-line pace, as of a day."""
     s = Store(spark, base_dir)
     return budgets.budget_pace(s.households, s.config, _ledger(s), as_of)
+
+
+def recurring_calendar(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Every recurring ledger row with its next due date."""
+    return recurring.recurring_calendar(_ledger(Store(spark, base_dir)), as_of)
+
+
+def cash_forecast(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE, days: int = 90) -> DataFrame:
+    """Each household's total balance on the coming days with recurring income or expense."""
+    s = Store(spark, base_dir)
+    return recurring.cash_forecast(s.households, s.accounts, _ledger(s), as_of, days)
+
+
+def member_balance_share(spark: SparkSession, base_dir: str, start: dt.date | None = None,
+                         end: dt.date | None = None) -> DataFrame:
+    """Each member's income and expense with their share of the household's."""
+    return reports.member_balance_share(_ledger(Store(spark, base_dir)), start, end)
+
+
+def period_dashboard(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Category and day charts of every household over its own default window."""
+    return charts.period_dashboard(_ledger(Store(spark, base_dir)), as_of)
+
+
+def category_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suggested categories for income and expense rows without one, and for check rows."""
+    s = Store(spark, base_dir)
+    return suggestions.category_suggestions(s.households, _ledger(s), s.categories)

@@ -73,6 +73,9 @@ PAYMENTS_PER_YEAR = {
     "Única/N/A": 0,
 }
 ONE_OFF = "Única/N/A"
+WEEKLY, HALF_MONTHLY = "Semanal", "Quincenal"
+# Months from one due date to the next; half-monthly bills fall due again 15 days after each.
+MONTHS_BETWEEN_PAYMENTS = {"Quincenal": 1, "Mensual": 1, "Bimensual": 2, "Trimestral": 3, "Anual": 12}
 FREQUENCIES = ["Semanal", "Quincenal", "Mensual", "Bimensual", "Trimestral", "Anual", "Única/N/A"]
 
 # Weekday labels, Monday first.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.schemas import TABLE_SCHEMAS
-from hearthbook.sources.tables import conform
+from hearthbook.sources.tables import RUN_TABLES, Store, conform, path_exists
 
 
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> str:
@@ -48,6 +48,21 @@ def write_tables(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]
     return {name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in tables.items()}
 
 
+def finish_run(store: Store, out_dir: str, appended: dict[str, str] | None = None) -> None:
+    """Make the finished run folder ``out_dir`` readable as stored tables.
+
+    Tables that the run wrote (``<out_dir>/<table>``) take the place of those in
+    ``store``; ``appended`` names folders whose rows come on top of a stored
+    table; every other table stays where it is.
+    """
+    appended = appended or {}
+    paths = {name: [f"{out_dir}/{name}"] if path_exists(store.spark, f"{out_dir}/{name}")
+             else [*stored, appended[name]] if name in appended else stored
+             for name, stored in store.paths.items()}
+    rows = store.spark.createDataFrame(list(paths.items()), "name string, paths array<string>")
+    write_table(rows.coalesce(1), f"{out_dir}/{RUN_TABLES}")
+
+
 def replace_tenant_rows(table: DataFrame, rows: DataFrame, tenants: DataFrame) -> DataFrame:
     """``table`` with all rows of ``tenants`` replaced by ``rows``; other
     households are left alone and an empty ``rows`` clears a tenant."""

@@ -1,4 +1,11 @@
-"""Read stored tables with their declared schemas."""
+"""Read stored tables with their declared schemas.
+
+A folder holds either one Parquet file or folder per table, or the result of
+a finished change job. Such a run folder has a small table, written last,
+that names the folders of every stored table: those the job wrote and, for the
+rest, those it started from. So a run folder can be given to any job as its
+tables, and a run that failed halfway is never read.
+"""
 
 from __future__ import annotations
 
@@ -15,18 +22,41 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields])
 
 
+RUN_TABLES = "stored_tables"
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as its object."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_paths(spark: SparkSession, base_dir: str) -> dict[str, list[str]]:
+    """Where each stored table of ``base_dir`` lies."""
+    listed = f"{base_dir.rstrip('/')}/{RUN_TABLES}"
+    if path_exists(spark, f"{listed}/_SUCCESS"):
+        rows = spark.read.schema("name string, paths array<string>").parquet(listed).collect()
+        return {r["name"]: list(r["paths"]) for r in rows}
+    return {name: [table_path(base_dir, name)] for name in TABLE_SCHEMAS}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, tenants: DataFrame | None = None) -> DataFrame:
-    """One stored table (a Parquet file or folder) read with its declared schema,
-    optionally only the rows of the households in ``tenants`` (a user_id column).
+    """One stored table read with its declared schema, optionally only the rows
+    of the households in ``tenants`` (a user_id column).
 
     Declaring the schema skips inference and lets the scan prune columns and
     push filters into the Parquet reader.
     """
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(*table_paths(spark, base_dir)[name])
     if tenants is not None:
         df = df.join(tenants.select("user_id").distinct(), "user_id", "left_semi")
     return df
@@ -39,8 +69,12 @@ class Store:
         self.spark = spark
         self.base_dir = base_dir
 
+    @cached_property
+    def paths(self) -> dict[str, list[str]]:
+        return table_paths(self.spark, self.base_dir)
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*self.paths[name])
 
     @cached_property
     def households(self) -> DataFrame:

@@ -16,17 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthbook.schemas import TABLE_SCHEMAS
-from hearthbook.sources.tables import table_path
-
-
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+from hearthbook.sources.tables import file_system, table_path
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
@@ -40,7 +34,7 @@ def _completed_runs(spark: SparkSession, batch_dir) -> list:
 
 def _version_paths(spark: SparkSession, directory: str) -> dict[int, str]:
     """Batch id -> folder of its newest completed run."""
-    fs, hpath = _fs_and_path(spark, directory)
+    fs, hpath = file_system(spark, directory)
     if not fs.exists(hpath):
         return {}
     out = {}

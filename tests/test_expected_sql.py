@@ -2,12 +2,12 @@
 
 import pytest
 
-from hearthbook.plans import imports, maintenance, reports
+from hearthbook.plans import daily, imports, maintenance, reports
 from hearthbook.plans.sql import expected_names, expected_sql
 from hearthbook.streaming import jobs as streams
 from tests.compare import duck_rows, same_rows
 
-MODULES = [reports, imports, maintenance, streams]
+MODULES = [reports, imports, maintenance, daily, streams]
 
 
 def job(name):
