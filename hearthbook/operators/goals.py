@@ -20,7 +20,12 @@ def transfers_in(ledger: DataFrame) -> DataFrame:
 def goal_progress(goals: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every goal row with ``contributed`` recomputed as the sum of transfers to
     its exact name; the stored value is ignored."""
-    return (goals.join(transfers_in(ledger), ["user_id", "name"], "left")
+    return with_contributions(goals, transfers_in(ledger))
+
+
+def with_contributions(goals: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Every goal row with the total of ``transfers`` (user_id, name, transferred) to it."""
+    return (goals.join(transfers, ["user_id", "name"], "left")
             .select("user_id", "name",
                     money(F.coalesce("target_amount", F.lit(0))).alias("target_amount"),
                     money(F.coalesce("transferred", zero_money())).alias("contributed"),

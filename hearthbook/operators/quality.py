@@ -54,28 +54,31 @@ def unregistered_references(ledger: DataFrame, accounts: DataFrame, goals: DataF
                             categories: DataFrame) -> DataFrame:
     """Names the ledger uses that are not registered, with how many rows use them.
 
-    One scan: each row lists its distinct references (member; account and a
-    destination that is not a goal; category of income and expense rows),
-    the references are counted per (household, target, kind, name), and the
-    counted names are checked against the stored names. The defaults (the
-    cash account, the default category lists) apply to households that store
-    no account or no category, checked on the counted rows.
+    One scan: each row lists its references (member; account; destination unless
+    it is the account; category of income and expense rows), and they are
+    counted per (household, target, kind, name). All checks run on the counted
+    names: destinations that are goals, registered names, and the defaults of
+    households that store no account or no category.
     """
-    goal_names = goals.select("user_id", F.col("name").alias("destination"), F.lit(True).alias("_goal")).distinct()
     none = F.lit(None).cast("string")
 
-    def ref(target: str, kind, name) -> F.Column:
-        return F.struct(F.lit(target).alias("target"), kind.cast("string").alias("kind"), name.alias("name"))
+    def ref(target: str, kind, name, is_destination: bool = False) -> F.Column:
+        return F.struct(F.lit(target).alias("target"), kind.cast("string").alias("kind"), name.alias("name"),
+                        F.lit(is_destination).alias("is_destination"))
 
+    other_account = F.when(~F.col("destination").eqNullSafe(F.col("account")), F.col("destination"))
     refs = F.array(
         ref("member", none, F.col("member")),
         ref("account", none, F.col("account")),
-        ref("account", none, F.when(F.col("_goal").isNull(), F.col("destination"))),
+        ref("account", none, other_account, is_destination=True),
         ref("category", F.col("kind"), F.when(F.col("kind").isin(INCOME, EXPENSE), F.col("category"))))
-    used = (ledger.join(goal_names, ["user_id", "destination"], "left")
-            .select("user_id", F.inline(F.array_distinct(refs)))
-            .where(F.col("name").isNotNull() & (F.col("name") != NONE_MARK))
-            .groupBy("user_id", "target", "kind", "name").agg(F.count(F.lit(1)).alias("uses")))
+    counted = (ledger.select("user_id", F.inline(refs)).where(F.col("name").isNotNull() & (F.col("name") != NONE_MARK))
+               .groupBy("user_id", "target", "kind", "name")
+               .agg(F.count_if("is_destination").alias("as_destination"), F.count_if(~F.col("is_destination")).alias("direct")))
+    goal_names = goals.select("user_id", "name", F.lit(True).alias("_goal")).distinct()
+    used = (counted.join(goal_names, ["user_id", "name"], "left")
+            .withColumn("uses", F.col("direct") + F.when(F.col("_goal").isNull(), F.col("as_destination")).otherwise(0))
+            .where(F.col("uses") > 0).select("user_id", "target", "kind", "name", "uses"))
     stored = (members.select("user_id", F.lit("member").alias("target"), none.alias("kind"), "name")
               .unionByName(accounts.select("user_id", F.lit("account").alias("target"), none.alias("kind"), "name"))
               .unionByName(categories.select("user_id", F.lit("category").alias("target"), "kind", "name"))

@@ -76,41 +76,49 @@ def metadata_sync(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return adds
 
 
-def upload_outcomes(classified: DataFrame, header: DataFrame, stored_ledger: DataFrame) -> DataFrame:
-    """One row per upload with valid and dropped line counts, whether it
-    applies, its segment (number of applied replaces so far) and the
-    household's ledger size right after it."""
+def applied_uploads(classified: DataFrame, header: DataFrame) -> DataFrame:
+    """One row per upload with line counts, whether it applies, its segment
+    (number of applied replaces so far) and its household's last segment."""
     per_upload = classified.groupBy("upload_id").agg(
         F.max("user_id").alias("user_id"), F.max("mode").alias("mode"),
         F.max("uploaded_at").alias("uploaded_at"), F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNull()).alias("valid"))
-    up = per_upload.join(header.select("upload_id", "ok"), "upload_id")
     valid_rows = F.when(F.col("ok"), F.col("valid")).otherwise(F.lit(0)).cast("long")
-    up = up.withColumn("valid_rows", valid_rows).withColumn("applied", F.col("valid_rows") > 0)
-    order = Window.partitionBy("user_id").orderBy("uploaded_at", "upload_id")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (Window.partitionBy("user_id").orderBy("uploaded_at", "upload_id")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_replace = F.col("applied") & (F.col("mode") == "replace")
-    up = up.withColumn("segment", F.sum(is_replace.cast("long")).over(running))
+    return (per_upload.join(header.select("upload_id", "ok"), "upload_id")
+            .withColumn("valid_rows", valid_rows).withColumn("applied", F.col("valid_rows") > 0)
+            .withColumn("segment", F.sum(is_replace.cast("long")).over(running))
+            .withColumn("final_segment", F.max("segment").over(Window.partitionBy("user_id"))))
+
+
+def upload_outcomes(uploads: DataFrame, stored_ledger: DataFrame) -> DataFrame:
+    """Each upload of ``applied_uploads`` with its dropped lines and the
+    household's ledger size right after it."""
     stored = stored_ledger.groupBy("user_id").agg(F.count(F.lit(1)).alias("stored_rows"))
     seg_running = (Window.partitionBy("user_id", "segment").orderBy("uploaded_at", "upload_id")
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    added = F.sum(F.when(F.col("applied"), F.col("valid_rows")).otherwise(F.lit(0))).over(seg_running)
+    added = F.sum("valid_rows").over(seg_running)
     base = F.when(F.col("segment") == 0, F.coalesce("stored_rows", F.lit(0))).otherwise(F.lit(0))
-    return (up.join(stored, "user_id", "left")
+    return (uploads.join(stored, "user_id", "left")
             .withColumn("ledger_rows_after", (base + added).cast("long"))
-            .withColumn("dropped_rows", (F.col("lines") - F.col("valid_rows")).cast("long"))
-            .withColumn("final_segment", F.max("segment").over(Window.partitionBy("user_id"))))
+            .withColumn("dropped_rows", (F.col("lines") - F.col("valid_rows")).cast("long")))
+
+
+def surviving_rows(classified: DataFrame, stored: DataFrame, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(stored rows, imported lines) that make up the ledger after every upload:
+    stored rows stay unless a replace applied, lines unless a later one did."""
+    replaced = uploads.where(F.col("final_segment") > 0).select("user_id").distinct()
+    keep_uploads = uploads.where(F.col("applied") & (F.col("segment") == F.col("final_segment"))).select("upload_id")
+    return (stored.join(replaced, "user_id", "left_anti"),
+            classified.where(F.col("reason").isNull()).join(keep_uploads, "upload_id", "left_semi"))
 
 
 def imported_ledger(classified: DataFrame, transactions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The ledger after every upload: stored rows survive unless a replace
-    applied; kept imported rows get ids after the household's largest id."""
-    stored = clean_ledger(transactions)
-    final = outcomes.groupBy("user_id").agg(F.max("final_segment").alias("final_segment"))
-    replaced = final.where(F.col("final_segment") > 0).select("user_id")
-    kept_stored = stored.join(replaced, "user_id", "left_anti")
-    keep_uploads = outcomes.where(F.col("applied") & (F.col("segment") == F.col("final_segment"))).select("upload_id")
-    rows = classified.where(F.col("reason").isNull()).join(keep_uploads, "upload_id", "left_semi")
+    """The ledger after every upload; imported rows get ids after the
+    household's largest id."""
+    kept_stored, rows = surviving_rows(classified, clean_ledger(transactions), outcomes)
     numbered = positions(rows, ["user_id"], ["uploaded_at", "upload_id", "line_no"],
                          [F.col("uploaded_at"), F.col("upload_id"), F.shiftright("line_no", 16)], name="seq")
     top = transactions.groupBy("user_id").agg(F.max("txn_id").alias("top"))
@@ -133,7 +141,7 @@ def csv_ledger_import(spark: SparkSession, base_dir: str, out_dir: str | None =
                                           "header_check": imports.upload_header_check(lines)})
     classified = first["classified_lines"]
     outcomes = write_tables(spark, out_dir, {"upload_outcomes": upload_outcomes(
-        classified, first["header_check"], clean_ledger(s.transactions))})["upload_outcomes"]
+        applied_uploads(classified, first["header_check"]), clean_ledger(s.transactions))})["upload_outcomes"]
     ledger = write_tables(spark, out_dir, {"transactions": imported_ledger(classified, s.transactions, outcomes)},
                           sort_by={"transactions": ["user_id", "txn_id"]})["transactions"]
     applied = outcomes.where("applied").select("upload_id")
@@ -163,9 +171,11 @@ def post_import_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
     lines = s.ledger_imports
     classified = imports.classify_lines(lines)
-    outcomes = upload_outcomes(classified, imports.upload_header_check(lines), clean_ledger(s.transactions))
-    ledger = imported_ledger(classified, s.transactions, outcomes)
-    found = imports.new_accounts(imports.import_normalize(lines), s.accounts, s.goals)
+    stored = clean_ledger(s.transactions)
+    moves = ["user_id", "kind", "account", "destination", "amount"]
+    kept, imported = surviving_rows(classified, stored, applied_uploads(classified, imports.upload_header_check(lines)))
+    ledger = kept.select(*moves).unionByName(imported.select(*moves))
+    found = imports.new_accounts(classified.where(F.col("reason").isNull()), s.accounts, s.goals)
     acc = tenant_accounts(s.households, s.accounts).unionByName(found)
     flows = balances.account_flows(ledger)
     return (acc.join(flows, ["user_id", "name"], "left")

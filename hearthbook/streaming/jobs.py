@@ -15,12 +15,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthbook.functions.columns import clean_ledger, money, zero_money
 from hearthbook.operators import balances, budgets, entries, goals, imports, reports
 from hearthbook.operators.defaults import tenant_accounts
 from hearthbook.plans import REPORT_DATE
-from hearthbook.schemas import LEDGER_COLUMNS, TABLE_SCHEMAS
+from hearthbook.schemas import TABLE_SCHEMAS
 from hearthbook.session import new_output_dir
 from hearthbook.sources.tables import Store, conform
 from hearthbook.streaming import snapshots
@@ -39,9 +40,11 @@ def _merging(spark: SparkSession, out_dir: str, keys: list[str], publish: Callab
     state_dir = f"{out_dir}/state"
 
     def handle(updated: DataFrame, batch_id: int) -> None:
+        updated.persist()
         previous = snapshots.latest(spark, state_dir, updated.schema, before=batch_id)
         merged = previous.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
         snapshots.write_version(merged, state_dir, batch_id)
+        updated.unpersist()
         publish(snapshots.latest(spark, state_dir, updated.schema), batch_id)
     return handle
 
@@ -93,17 +96,12 @@ def streaming_goal_progress(spark: SparkSession, base_dir: str, out_dir: str | N
     out_dir = out_dir or new_output_dir(spark, "streaming_goal_progress")
     transfers = goals.transfers_in(clean_ledger(table_stream(spark, stream_dir or base_dir, "transactions")))
 
-    def with_goals(state: DataFrame) -> DataFrame:
-        return (s.goals.join(state, ["user_id", "name"], "left")
-                .select("user_id", "name", money(F.coalesce("target_amount", F.lit(0))).alias("target_amount"),
-                        money(F.coalesce("transferred", zero_money())).alias("contributed"), "target_date"))
-
     def publish(state: DataFrame, batch_id: int) -> None:
-        snapshots.write_version(with_goals(state), f"{out_dir}/published", batch_id)
+        snapshots.write_version(goals.with_contributions(s.goals, state), f"{out_dir}/published", batch_id)
 
     _run(transfers, out_dir, _merging(spark, out_dir, ["user_id", "name"], publish), "update")
     empty = spark.createDataFrame([], "user_id string, name string, transferred decimal(38,2)")
-    return _published(spark, out_dir, with_goals(empty))
+    return _published(spark, out_dir, goals.with_contributions(s.goals, empty))
 
 
 def streaming_daily_budget(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE,
@@ -141,42 +139,62 @@ def streaming_budget_alerts(spark: SparkSession, base_dir: str, as_of: dt.date =
     return _published(spark, out_dir, alerts(empty))
 
 
+def _opening(spark: SparkSession, out_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` of the stored ledger as they were when the stream first started.
+
+    They are summed once and kept with the stream, so that no batch reads the ledger.
+    """
+    folder = f"{out_dir}/opening_{name}"
+    if not snapshots.versions(spark, folder):
+        snapshots.write_version(rows, folder, 0)
+    return snapshots.latest(spark, folder, rows.schema)
+
+
+def _largest_ids(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("user_id").agg(F.max("txn_id").alias("txn_id"))
+
+
 def streaming_ledger_import(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             stream_dir: str | None = None) -> DataFrame:
     """Append import of uploaded lines as they arrive, exactly once per line.
 
     Redelivered lines are dropped by a streaming deduplication on (upload_id,
     line_no) whose state lives in the checkpoint. Each micro-batch appends its
-    valid rows to the ledger with fresh ids, quarantines rejected lines and
-    registers newly seen names; every output is a per-batch version.
+    valid rows to the ledger with fresh ids, quarantines rejected lines and, when
+    it finds new names, writes new versions of the member, account and category
+    tables.
     """
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "streaming_ledger_import")
     lines = table_stream(spark, stream_dir or base_dir, "ledger_imports").dropDuplicates(["upload_id", "line_no"])
-    tx_schema = s.transactions.schema
+    stored_ids = _opening(spark, out_dir, "ids", _largest_ids(s.transactions))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        def current(name: str) -> DataFrame:
+            return snapshots.latest(spark, f"{out_dir}/{name}", TABLE_SCHEMAS[name], before=batch_id, first=s.table(name))
+
         classified = imports.classify_lines(batch).persist()
         valid = classified.where(F.col("reason").isNull())
         snapshots.write_version(valid.select(*imports.NORMALIZED_COLUMNS), f"{out_dir}/appended", batch_id)
         snapshots.write_version(classified.where(F.col("reason").isNotNull())
                                 .select("upload_id", "line_no", "user_id", "reason"), f"{out_dir}/rejects", batch_id)
-        earlier = snapshots.all_versions(spark, f"{out_dir}/ledger", tx_schema, before=batch_id)
-        known_ids = s.transactions.select("user_id", "txn_id").unionByName(earlier.select("user_id", "txn_id"))
-        numbered = entries.assign_txn_ids(valid, known_ids, ["uploaded_at", "upload_id", "line_no"])
-        snapshots.write_version(conform(numbered, "transactions"), f"{out_dir}/ledger", batch_id)
-        added_before = snapshots.all_versions(
-            spark, f"{out_dir}/additions", "target string, user_id string, kind string, name string", before=batch_id)
-        members_t, accounts_t, categories_t = imports.sync_tables(added_before, s.members, s.accounts, s.categories)
-        adds = imports.metadata_additions(valid.select(*imports.NORMALIZED_COLUMNS), members_t, accounts_t,
-                                          s.goals, categories_t)
+        added_ids = snapshots.all_versions(spark, f"{out_dir}/ids", stored_ids.schema, before=batch_id)
+        numbered = conform(entries.assign_txn_ids(valid, stored_ids.unionByName(added_ids),
+                                                  ["uploaded_at", "upload_id", "line_no"]), "transactions").persist()
+        snapshots.write_version(numbered, f"{out_dir}/ledger", batch_id)
+        snapshots.write_version(_largest_ids(numbered), f"{out_dir}/ids", batch_id)
+        names = [current("members"), current("accounts"), current("categories")]
+        adds = imports.metadata_additions(valid, names[0], names[1], s.goals, names[2]).persist()
         snapshots.write_version(adds, f"{out_dir}/additions", batch_id)
-        classified.unpersist()
+        if not adds.isEmpty():
+            for name, table in zip(["members", "accounts", "categories"], imports.sync_tables(adds, *names)):
+                snapshots.write_version(conform(table, name), f"{out_dir}/{name}", batch_id)
+        for df in (adds, numbered, classified):
+            df.unpersist()
 
     _run(lines, out_dir, handle, "append")
     empty = imports.import_normalize(spark.createDataFrame([], TABLE_SCHEMAS["ledger_imports"]))
-    return snapshots.all_versions(spark, f"{out_dir}/appended", empty.schema) \
-        if snapshots.versions(spark, f"{out_dir}/appended") else empty
+    return snapshots.all_versions(spark, f"{out_dir}/appended", empty.schema)
 
 
 def streaming_entry_registration(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -184,28 +202,31 @@ def streaming_entry_registration(spark: SparkSession, base_dir: str, out_dir: st
     """Validate and register entries as they arrive, appending accepted ones.
 
     Ids continue from the stored ledger and every earlier micro-batch, so a
-    retried batch reproduces the same ids; goals are republished each batch.
+    retried batch reproduces the same ids; goals are republished each batch from
+    running transfer totals.
     """
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "streaming_entry_registration")
     stream = table_stream(spark, stream_dir or base_dir, "entries")
-    tx_schema = s.transactions.schema
-    out_schema = "entry_id bigint, user_id string, accepted boolean, reason string, txn_id bigint"
+    stored_ids = _opening(spark, out_dir, "ids", _largest_ids(s.transactions))
+    stored_transfers = _opening(spark, out_dir, "transfers", goals.transfers_in(clean_ledger(s.transactions)))
+    out_schema = StructType.fromDDL("entry_id bigint, user_id string, accepted boolean, reason string, txn_id bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = snapshots.all_versions(spark, f"{out_dir}/ledger", tx_schema, before=batch_id)
-        known = s.transactions.select(*LEDGER_COLUMNS).unionByName(earlier)
+        added_ids = snapshots.all_versions(spark, f"{out_dir}/ids", stored_ids.schema, before=batch_id)
         validated = entries.validate_entries(batch, s.accounts, s.goals, s.members, s.categories)
-        registered = entries.register_entries(validated, known).persist()
-        snapshots.write_version(registered.select("entry_id", "user_id", "accepted", "reason", "txn_id"),
-                                f"{out_dir}/outcomes", batch_id)
-        snapshots.write_version(conform(entries.entry_ledger_rows(registered), "transactions"), f"{out_dir}/ledger",
+        registered = entries.register_entries(validated, stored_ids.unionByName(added_ids)).persist()
+        new_rows = conform(entries.entry_ledger_rows(registered), "transactions")
+        snapshots.write_version(registered.select(*out_schema.names), f"{out_dir}/outcomes", batch_id)
+        snapshots.write_version(new_rows, f"{out_dir}/ledger", batch_id)
+        snapshots.write_version(_largest_ids(new_rows), f"{out_dir}/ids", batch_id)
+        snapshots.write_version(goals.transfers_in(clean_ledger(new_rows)), f"{out_dir}/transfers", batch_id)
+        transfers = (stored_transfers.unionByName(
+            snapshots.all_versions(spark, f"{out_dir}/transfers", stored_transfers.schema, before=batch_id + 1))
+            .groupBy("user_id", "name").agg(F.sum("transferred").alias("transferred")))
+        snapshots.write_version(conform(goals.with_contributions(s.goals, transfers), "goals"), f"{out_dir}/goals",
                                 batch_id)
-        ledger_now = known.unionByName(snapshots.latest(spark, f"{out_dir}/ledger", tx_schema))
-        snapshots.write_version(conform(goals.goal_progress(s.goals, clean_ledger(ledger_now)), "goals"),
-                                f"{out_dir}/goals", batch_id)
         registered.unpersist()
 
     _run(stream, out_dir, handle, "append")
-    return (snapshots.all_versions(spark, f"{out_dir}/outcomes", spark.createDataFrame([], out_schema).schema)
-            if snapshots.versions(spark, f"{out_dir}/outcomes") else spark.createDataFrame([], out_schema))
+    return snapshots.all_versions(spark, f"{out_dir}/outcomes", out_schema)

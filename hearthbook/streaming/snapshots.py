@@ -56,12 +56,13 @@ def write_version(df: DataFrame, directory: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{directory}/batch={batch_id}/run={uuid.uuid4().hex}")
 
 
-def latest(spark: SparkSession, directory: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The newest version (optionally older than ``before``), or an empty table."""
+def latest(spark: SparkSession, directory: str, schema: StructType, before: int | None = None,
+           first: DataFrame | None = None) -> DataFrame:
+    """The newest version (optionally older than ``before``), else ``first`` or an empty table."""
     paths = _version_paths(spark, directory)
     ids = [v for v in sorted(paths) if before is None or v < before]
     if not ids:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema) if first is None else first
     return spark.read.schema(schema).parquet(paths[ids[-1]])
 
 

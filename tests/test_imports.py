@@ -7,7 +7,7 @@ import pytest
 
 from hearthbook.functions.columns import clean_ledger
 from hearthbook.operators import imports
-from hearthbook.plans.imports import imported_ledger, upload_outcomes
+from hearthbook.plans.imports import applied_uploads, imported_ledger, upload_outcomes
 from hearthbook.sources.csv_io import MissingColumns, read_ledger_csv, write_ledger_csv
 from tests.builders import T, ledger_rows, table
 
@@ -67,7 +67,7 @@ def test_uploads_apply_in_order(spark):
     ]
     lines_t = table(spark, "ledger_imports", lines)
     cls = imports.classify_lines(lines_t)
-    out = upload_outcomes(cls, imports.upload_header_check(lines_t), clean_ledger(stored))
+    out = upload_outcomes(applied_uploads(cls, imports.upload_header_check(lines_t)), clean_ledger(stored))
     got = {r.upload_id: (r.valid_rows, r.dropped_rows, r.ledger_rows_after) for r in out.collect()}
     assert got == {1: (1, 0, 3), 2: (2, 0, 2), 3: (0, 1, 2), 4: (0, 1, 2), 5: (1, 0, 3)}
     ledger = imported_ledger(cls, stored, out).collect()

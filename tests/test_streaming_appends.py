@@ -3,8 +3,9 @@
 import os
 
 from hearthbook.operators import entries, imports
-from hearthbook.streaming import jobs
-from tests.builders import D, T, table
+from hearthbook.schemas import TABLE_SCHEMAS
+from hearthbook.streaming import jobs, snapshots
+from tests.builders import D, T, ledger_rows, table
 from tests.compare import same_rows
 
 
@@ -65,3 +66,28 @@ def test_entry_registration_stream_matches_batch(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == sorted(
         tuple(r) for r in want.select("entry_id", "user_id", "accepted", "reason", "txn_id").collect())
     assert {r.entry_id: r.txn_id for r in got.collect()} == {1: 8, 2: None, 3: 9, 4: None}
+
+
+def test_import_stream_keeps_name_tables_and_ids(spark, tmp_path):
+    base, out = str(tmp_path / "base"), str(tmp_path / "out")
+    for name in TABLE_SCHEMAS:
+        table(spark, name, {"transactions": ledger_rows("u", [
+            (7, "2024-01-01", "Gasto", "Comida", "Efectivo", 1, "N/A", "N/A", False, None)])}.get(name, [])
+        ).write.parquet(f"{base}/{name}.parquet")
+
+    def upload(number, account):
+        table(spark, "ledger_imports", [(number, "u", "append", T("2024-06-01"), 2, "2024-05-01", "Gasto", "Cine", account,
+                                         "5", None, "Ana", None, None, None)]).write.mode("append").parquet(
+            f"{base}/ledger_imports.parquet")
+        jobs.streaming_ledger_import(spark, base, out_dir=out)
+
+    def newest(name):
+        return snapshots.latest(spark, f"{out}/{name}", TABLE_SCHEMAS[name])
+
+    upload(1, "Banco")
+    upload(2, "Caja")
+    assert sorted(r["name"] for r in newest("accounts").collect()) == ["Banco", "Caja", "Efectivo"]
+    assert [r["name"] for r in newest("members").collect()] == ["Ana"]
+    assert newest("categories").where("name = 'Cine'").count() == 1
+    ledger = snapshots.all_versions(spark, f"{out}/ledger", TABLE_SCHEMAS["transactions"])
+    assert sorted(r.txn_id for r in ledger.collect()) == [8, 9]
