@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.shipping import ship_by_value
+from hearthbook.llm.filtering import drop_marked
 from hearthbook.llm.storage import bound_batches, materialize
 
 ship_by_value(__name__)
@@ -64,17 +65,18 @@ def distinct_chunks(docs: DataFrame, digest_bytes: int) -> DataFrame:
 
 
 def recipes(docs: DataFrame, digest_bytes: int) -> DataFrame:
-    """doc_id, text_sha256 (of the normalised text) and recipe, its list of chunk identifiers."""
+    """doc_id, text_hash, text_sha256 (of the normalised text) and recipe, its list of chunk identifiers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(t or b"").lower() for t in batch.column("text").cast(pa.binary()).to_pylist()]
             lists = [[hashlib.blake2b(c, digest_size=digest_bytes).digest() for c in chunks(t)] for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string()),
-                 pa.array(lists, pa.list_(pa.binary()))], names=["doc_id", "text_sha256", "recipe"])
+                [batch.column("doc_id"), batch.column("text_hash"),
+                 pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string()),
+                 pa.array(lists, pa.list_(pa.binary()))], names=["doc_id", "text_hash", "text_sha256", "recipe"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(run, "doc_id long, text_sha256 string, recipe array<binary>"))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+            .mapInArrow(run, "doc_id long, text_hash long, text_sha256 string, recipe array<binary>"))
 
 
 def verified_digest_bytes(docs: DataFrame, digest_bytes: int = 16) -> int:
@@ -89,6 +91,12 @@ def verified_digest_bytes(docs: DataFrame, digest_bytes: int = 16) -> int:
         digest_bytes = min(64, 2 * digest_bytes)
 
 
+def text_recipes(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
+    """The stored ``recipes`` of all rows, with chunk identifiers known to be unique."""
+    bound_batches(docs.sparkSession)
+    return materialize(recipes(docs, verified_digest_bytes(docs, digest_bytes)), "recipes")
+
+
 def duplicate_groups(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
     """For each row of ``docs``, the row that stays among those with the same text.
 
@@ -100,8 +108,7 @@ def duplicate_groups(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
 
     Returns doc_id, keep_id, group_size, kept and text_sha256.
     """
-    bound_batches(docs.sparkSession)
-    table = materialize(recipes(docs, verified_digest_bytes(docs, digest_bytes)), "recipes")
+    table = text_recipes(docs, digest_bytes)
     groups = table.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return (table.join(groups, "recipe")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
@@ -109,9 +116,13 @@ def duplicate_groups(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another document with a larger doc_id has too.
+    """``docs`` with one row of each text: that with the largest doc_id.
 
-    Rows without a doc_id stay, as nothing names them as copies.
+    Texts are equal as in ``duplicate_groups``. A row without a doc_id stays
+    only if no row with that text has one. Of rows that repeat both doc_id and
+    text one stays.
     """
-    dropped = duplicate_groups(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    table = text_recipes(docs)
+    last = table.groupBy("recipe").agg(F.max(F.struct("doc_id", "text_hash")).alias("last"))
+    return drop_marked(docs, table.join(last, "recipe").select(
+        "doc_id", "text_hash", F.struct("doc_id", "text_hash").eqNullSafe(F.col("last")).alias("stays")))

@@ -209,8 +209,13 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
 
 def known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text, lang, source) whose text is in a known language."""
+    """The rows of ``docs`` (doc_id, text, lang, source) whose text is in a known language.
+
+    If no row states a language, none is known, and all rows stay.
+    """
     profiles = fit_profiles(docs.select("doc_id", "text", F.col("lang").alias("language")))
+    if not profiles.languages:
+        return docs
     return identify(document_evidence(docs), profiles).where(F.col("language") != UNKNOWN).select(*docs.columns)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.shipping import ship_by_value
 from hearthbook.llm.components import components
+from hearthbook.llm.filtering import drop_marked
 from hearthbook.llm.storage import bound_batches, materialize
 from hearthbook.llm.words import WordHashes, shingle_hashes
 
@@ -270,6 +271,27 @@ def verified_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, size: i
                        .mapInArrow(run, "u long, v long, links long"), "links")
 
 
+def similarity_classes(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with words (doc_id, text_hash, n_shingles, class, n_links), where
+    rows connected by links share a class, and the rows without words (doc_id)."""
+    bound_batches(docs.sparkSession)
+    table = shingle_table(docs, size, percent)
+    sets = table.where("n_shingles > 0").groupBy("set_id").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies"))
+    sets = materialize(sets, "shingle-sets")
+    nodes = (table.join(sets.select("first", "copies"), F.col("row") == F.col("first"))
+             .select("row", "doc_id", "text_hash", "n_shingles", "copies", "matches", "prefix"))
+    groups = components(candidate_edges(nodes))
+    links = verified_links(docs, nodes, groups, size, percent)
+    joined = components(links.select("u", "v")).select(F.col("node").alias("first"), "component")
+    counts = links.groupBy(F.col("u").alias("first")).agg(F.sum("links").alias("links"))
+    classes = (sets.join(joined, "first", "left").join(counts, "first", "left")
+               .select("set_id", F.coalesce("component", "first").alias("class"),
+                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    labelled = (table.select("doc_id", "text_hash", "n_shingles", "set_id").where("n_shingles > 0").join(classes, "set_id")
+                .select("doc_id", "text_hash", "n_shingles", "class", "n_links"))
+    return labelled, table.where("n_shingles = 0").select("doc_id")
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by links between similar texts.
 
@@ -284,35 +306,25 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     for each row of ``docs``. Rows without a doc_id take part; a component of
     such rows alone has a null component_id.
     """
-    bound_batches(docs.sparkSession)
-    table = shingle_table(docs, size, percent)
-    sets = table.where("n_shingles > 0").groupBy("set_id").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies"))
-    sets = materialize(sets, "shingle-sets")
-    nodes = (table.join(sets.select("first", "copies"), F.col("row") == F.col("first"))
-             .select("row", "doc_id", "text_hash", "n_shingles", "copies", "matches", "prefix"))
-    groups = components(candidate_edges(nodes))
-    links = verified_links(docs, nodes, groups, size, percent)
-    joined = components(links.select("u", "v")).select(F.col("node").alias("first"), "component")
-    counts = links.groupBy(F.col("u").alias("first")).agg(F.sum("links").alias("links"))
-    classes = (sets.join(joined, "first", "left").join(counts, "first", "left")
-               .select("set_id", F.coalesce("component", "first").alias("class"),
-                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    labelled = (table.select("doc_id", "n_shingles", "set_id").where("n_shingles > 0").join(classes, "set_id")
-                .select("doc_id", "n_shingles", "class", "n_links"))
+    labelled, wordless = similarity_classes(docs, size, percent)
     names = labelled.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    single = table.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"),
-                                                  F.lit(0).cast("long").alias("n_links"))
+    none = F.lit(0).cast("long")
+    single = wordless.select("doc_id", none.alias("n_shingles"), F.col("doc_id").alias("component_id"), none.alias("n_links"))
     return (labelled.join(names, "class").select("doc_id", "n_shingles", "component_id", "n_links")
             .unionByName(single))
 
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the document of smallest doc_id from each group of similar ones.
+    """``docs`` with one row of each group of similar texts: that with the smallest doc_id.
 
-    Rows without a doc_id stay, as nothing names them.
+    A row without a doc_id stays only if its group has no row with one. Rows
+    without words all stay.
     """
-    dropped = (similar_documents(docs, size, percent).where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    labelled, _ = similarity_classes(docs, size, percent)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = labelled.groupBy("class").agg(F.min(place).alias("first"))
+    return drop_marked(docs, labelled.join(first, "class").select(
+        "doc_id", "text_hash", place.eqNullSafe(F.col("first")).alias("stays")))
 
 
 def ngram_report(docs: DataFrame) -> DataFrame:

@@ -38,11 +38,24 @@ def test_exact_groups(docs, digest_bytes):
     assert got == want
 
 
-def test_exact_filter_keeps_rows_without_id_and_all_columns(spark):
+def test_exact_filter_keeps_one_row_of_each_text(spark):
     docs = frame(spark, ["a", "A", "b"], extra=[(None, "a", None, None, 1, 1, "", ""), (99, "b", None, None, 1, 1, "", "")] * 2)
     out = exact_dedup.drop_duplicates(docs)
     assert out.columns == docs.columns
-    assert Counter(r["doc_id"] for r in rows(out)) == {None: 2, 99: 2, 10: 1}
+    assert sorted((r["doc_id"], r["text"]) for r in rows(out)) == [(10, "A"), (99, "b")]
+
+
+def test_filters_tell_texts_with_the_same_id_apart(spark):
+    """Made-up rows that share a doc_id: dropping one as a copy must not drop the others."""
+    copy, own, nameless = (" ".join(f"{w}{i}" for i in range(9)) for w in ("copied", "own", "nameless"))
+    near = copy + " and a few"
+    def docs(*texts):
+        return frame(spark, [], extra=[(i, t, None, None, 0, 0, "", "") for i, t in texts])
+    exact = exact_dedup.drop_duplicates(docs((5, copy), (5, own), (9, copy), (None, nameless), (None, nameless.upper()), (None, own)))
+    assert Counter((r["doc_id"], lower(r["text"])) for r in rows(exact)) == {(5, own): 1, (9, copy): 1, (None, nameless): 1}
+    similar = ngram_join.drop_similar(docs((5, near), (5, own), (2, copy), (None, nameless), (None, nameless), (7, ""), (7, "")), percent=60)
+    assert Counter((r["doc_id"], r["text"]) for r in rows(similar)) == {
+        (5, own): 1, (2, copy): 1, (None, nameless): 1, (7, ""): 2}
 
 
 def test_chunks_cover_long_texts_and_survive_a_shift():
@@ -73,6 +86,21 @@ def test_shared_lines(spark):
     assert {r["doc_id"]: (r["n_lines"], r["n_dropped"], r["kept_sha256"]) for r in rows(line_dedup.line_report(docs))} == want
 
 
+def test_shared_lines_of_texts_with_the_same_id(spark):
+    """A position dropped in one made-up text must not drop the line there in another with the same doc_id."""
+    shared = "This menu line is long enough to be counted here."
+    docs = frame(spark, [shared] * 5, extra=[(1, f"{shared}\nrest", None, None, 0, 0, "", ""), (1, "clean\nrest", None, None, 0, 0, "", "")])
+    out = Counter((r["doc_id"], r["text"], r["n_lines"], r["n_dropped"]) for r in rows(line_dedup.drop_shared_lines(docs)))
+    assert out == {**{(3 + 7 * i, "", 1, 1): 1 for i in range(4)}, (31, shared, 1, 0): 1, (1, "rest", 2, 1): 1, (1, "clean\nrest", 2, 0): 1}
+
+
+def test_long_text_with_many_shared_lines(spark):
+    lines = [f"made up line {i} that stands in every one of these texts" for i in range(60_000)]
+    docs = frame(spark, ["\n".join(lines)] * 5)
+    out = {r["doc_id"]: (r["n_lines"], r["n_dropped"]) for r in rows(line_dedup.line_report(docs))}
+    assert out == {**{3 + 7 * i: (60_000, 60_000) for i in range(4)}, 31: (60_000, 0)}
+
+
 def brute_groups(texts, size, percent):
     sets = {}
     for doc_id, text in texts.items():
@@ -120,7 +148,7 @@ def test_repeated_rows_and_missing_ids(spark):
     docs = frame(spark, ["another text altogether"], extra=[(5, text, "", "", 0, 0, "", "")] * 3 + [(None, text, "", "", 0, 0, "", "")] * 2)
     got = Counter((r["doc_id"], r["component_id"], r["n_links"]) for r in rows(ngram_join.similar_documents(docs)))
     assert got == {(3, 3, 0): 1, (5, 5, 4): 3, (None, 5, 4): 2}
-    assert Counter(r["doc_id"] for r in rows(ngram_join.drop_similar(docs))) == {3: 1, 5: 3, None: 2}
+    assert Counter(r["doc_id"] for r in rows(ngram_join.drop_similar(docs))) == {3: 1, 5: 1}
 
 
 def test_components_of_a_long_chain(spark):
