@@ -19,25 +19,28 @@ def ledger_quality_report(households: DataFrame, transactions: DataFrame, accoun
                           as_of: dt.date) -> DataFrame:
     """Per household counts of stored rows the reports skip or treat specially.
 
-    One scan: rows are first grouped by their whole content except txn_id
-    (copies combine map-side, and each group's extra copies are repeats),
-    then folded per (household, account) so the account check joins one row
-    per account name, then per household.
+    One scan: rows are first grouped by a 128-bit digest of their content except
+    txn_id (copies combine map-side, and each group's extra copies are repeats),
+    so no texts are shuffled, then folded per (household, account) so the
+    account check joins one row per account name, then per household.
     """
     content = [c for c in LEDGER_COLUMNS if c != "txn_id"]
-    copies = transactions.groupBy(*content).agg(F.count(F.lit(1)).alias("c"))
-    n = F.col("c")
+    marks = {
+        "null_ts": F.col("ts").isNull(), "null_amount": F.col("amount").isNull(),
+        "odd_kind": F.coalesce(~F.col("kind").isin(KINDS), F.lit(True)),
+        "null_category": (is_income() | is_expense()) & F.col("category").isNull(),
+        "future": day_of() > F.lit(as_of).cast("date")}
 
-    def where(cond) -> F.Column:
-        return F.sum(F.when(cond, n).otherwise(F.lit(0)))
+    def digest(seed: int) -> F.Column:
+        # The hash passes over nulls, so which columns are null is hashed too.
+        return F.xxhash64(F.lit(seed), *content, *[F.isnull(c) for c in content])
 
+    copies = (transactions.groupBy("user_id", "account", *[F.coalesce(m, F.lit(False)).alias(name) for name, m in marks.items()],
+                                   digest(1).alias("digest_1"), digest(2).alias("digest_2"))
+              .agg(F.count(F.lit(1)).alias("c")))
+    n = F.col("c")
     per_account = copies.groupBy("user_id", "account").agg(
-        F.sum(n).alias("rows"),
-        where(F.col("ts").isNull()).alias("null_ts"),
-        where(F.col("amount").isNull()).alias("null_amount"),
-        where(~F.coalesce(F.col("kind").isin(KINDS), F.lit(False))).alias("odd_kind"),
-        where((is_income() | is_expense()) & F.col("category").isNull()).alias("null_category"),
-        where(day_of() > F.lit(as_of).cast("date")).alias("future"),
+        F.sum(n).alias("rows"), *[F.sum(F.when(F.col(name), n).otherwise(F.lit(0))).alias(name) for name in marks],
         F.sum(n - 1).alias("repeats"))
     known = (registered_accounts(households.select("user_id"), accounts).distinct()
              .select("user_id", F.col("name").alias("account"), F.lit(True).alias("_known")))

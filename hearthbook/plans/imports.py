@@ -115,17 +115,14 @@ def surviving_rows(classified: DataFrame, stored: DataFrame, uploads: DataFrame)
             classified.where(F.col("reason").isNull()).join(keep_uploads, "upload_id", "left_semi"))
 
 
-def imported_ledger(classified: DataFrame, transactions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The ledger after every upload; imported rows get ids after the
-    household's largest id."""
-    kept_stored, rows = surviving_rows(classified, clean_ledger(transactions), outcomes)
-    numbered = positions(rows, ["user_id"], ["uploaded_at", "upload_id", "line_no"],
+def imported_rows(lines: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Imported lines as ledger rows with ids after the household's largest id."""
+    numbered = positions(lines, ["user_id"], ["uploaded_at", "upload_id", "line_no"],
                          [F.col("uploaded_at"), F.col("upload_id"), F.shiftright("line_no", 16)], name="seq")
     top = transactions.groupBy("user_id").agg(F.max("txn_id").alias("top"))
-    new_rows = (numbered.join(top, "user_id", "left")
-                .withColumn("txn_id", F.coalesce("top", F.lit(0)) + F.col("seq"))
-                .select(*LEDGER_COLUMNS))
-    return kept_stored.select(*LEDGER_COLUMNS).unionByName(new_rows)
+    return (numbered.join(top, "user_id", "left")
+            .withColumn("txn_id", F.coalesce("top", F.lit(0)) + F.col("seq"))
+            .select(*LEDGER_COLUMNS))
 
 
 def csv_ledger_import(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,6 +130,8 @@ def csv_ledger_import(spark: SparkSession, base_dir: str, out_dir: str | None =
     write the new tables, the quarantine and the per-upload report.
 
     Lines are classified once and written; every later step reads that table.
+    Imported rows go to ``new_transactions``, on top of the stored ledger. Only
+    if an upload replaces a ledger are the stored rows that remain written anew.
     """
     s = Store(spark, base_dir)
     lines = s.ledger_imports
@@ -140,10 +139,15 @@ def csv_ledger_import(spark: SparkSession, base_dir: str, out_dir: str | None =
     first = write_tables(spark, out_dir, {"classified_lines": imports.classify_lines(lines),
                                           "header_check": imports.upload_header_check(lines)})
     classified = first["classified_lines"]
+    stored = clean_ledger(s.transactions)
     outcomes = write_tables(spark, out_dir, {"upload_outcomes": upload_outcomes(
-        applied_uploads(classified, first["header_check"]), clean_ledger(s.transactions))})["upload_outcomes"]
-    ledger = write_tables(spark, out_dir, {"transactions": imported_ledger(classified, s.transactions, outcomes)},
-                          sort_by={"transactions": ["user_id", "txn_id"]})["transactions"]
+        applied_uploads(classified, first["header_check"]), stored)})["upload_outcomes"]
+    kept, valid = surviving_rows(classified, stored, outcomes)
+    new_rows = write_tables(spark, out_dir, {"new_transactions": conform(
+        imported_rows(valid, s.transactions), "transactions")})["new_transactions"]
+    if not outcomes.where("final_segment > 0").isEmpty():
+        stored = write_tables(spark, out_dir, {"transactions": kept})["transactions"]
+    ledger = stored.select(*LEDGER_COLUMNS).unionByName(new_rows)
     applied = outcomes.where("applied").select("upload_id")
     batch = (classified.where(F.col("reason").isNull()).join(applied, "upload_id", "left_semi")
              .select(*imports.NORMALIZED_COLUMNS))
@@ -152,7 +156,7 @@ def csv_ledger_import(spark: SparkSession, base_dir: str, out_dir: str | None =
         "import_rejects": classified.where(F.col("reason").isNotNull())
         .select("upload_id", "line_no", "user_id", "reason"),
         "import_report": report, **_names_and_goals(s, batch, ledger, out_dir)})
-    finish_run(s, out_dir)
+    finish_run(s, out_dir, appended={"transactions": f"{out_dir}/new_transactions"})
     return written["import_report"]
 
 

@@ -142,7 +142,7 @@ def goal_requests_apply(spark: SparkSession, base_dir: str, out_dir: str | None
     """Apply goal add, edit and delete requests in order; write goals with fresh contributions."""
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "goal_requests_apply")
-    led = _ledger(s)
+    led = write_tables(spark, out_dir, {"ledger_use": requests.ledger_use(_ledger(s))})["ledger_use"]
     outcomes, table = requests.apply_goal_requests(s.catalog_requests, s.goals, led)
     refreshed = goals.goal_progress(table.withColumn("contributed", F.lit(None).cast("decimal(18,2)")), led)
     written = write_tables(spark, out_dir, {"request_outcomes": outcomes, "goals": refreshed})
@@ -178,7 +178,7 @@ def catalog_maintenance(spark: SparkSession, base_dir: str, out_dir: str | None
     expense category also drops its limit, stored or set earlier in the batch."""
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "catalog_maintenance")
-    led = _ledger(s)
+    led = write_tables(spark, out_dir, {"ledger_use": requests.ledger_use(_ledger(s))})["ledger_use"]
     req = s.catalog_requests
     acc_out, acc_t = requests.apply_account_requests(req, s.households, s.accounts, led)
     mem_out, mem_t = requests.apply_member_requests(req, s.members, led)

@@ -52,12 +52,11 @@ def finish_run(store: Store, out_dir: str, appended: dict[str, str] | None = Non
     """Make the finished run folder ``out_dir`` readable as stored tables.
 
     Tables that the run wrote (``<out_dir>/<table>``) take the place of those in
-    ``store``; ``appended`` names folders whose rows come on top of a stored
-    table; every other table stays where it is.
+    ``store``; ``appended`` names folders whose rows come on top of a table;
+    every other table stays where it is.
     """
-    appended = appended or {}
-    paths = {name: [f"{out_dir}/{name}"] if path_exists(store.spark, f"{out_dir}/{name}")
-             else [*stored, appended[name]] if name in appended else stored
+    added = {name: [path] for name, path in (appended or {}).items()}
+    paths = {name: ([f"{out_dir}/{name}"] if path_exists(store.spark, f"{out_dir}/{name}") else stored) + added.get(name, [])
              for name, stored in store.paths.items()}
     rows = store.spark.createDataFrame(list(paths.items()), "name string, paths array<string>")
     write_table(rows.coalesce(1), f"{out_dir}/{RUN_TABLES}")

@@ -3,9 +3,9 @@
 Aggregating jobs keep a stateful ``groupBy`` in update mode with no
 watermark: state holds one row per key (household and account, day, goal or
 category-day), not per event, and a back-dated row updates its old key
-instead of being dropped as late. Each micro-batch merges the updated keys
-into the previous snapshot (anti join + union) and publishes the derived
-report. Restarting with the same ``out_dir`` resumes from the checkpoint.
+instead of being dropped as late. Each micro-batch stores the keys it changed,
+and the report is derived from the newest row of each key when it is read.
+Restarting with the same ``out_dir`` resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -35,23 +35,14 @@ def _run(stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], Non
     query.awaitTermination()
 
 
-def _merging(spark: SparkSession, out_dir: str, keys: list[str], publish: Callable[[DataFrame, int], None]):
-    """A batch handler that merges updated keys into the state snapshot."""
-    state_dir = f"{out_dir}/state"
+def _totals(spark: SparkSession, totals: DataFrame, keys: list[str], out_dir: str) -> DataFrame:
+    """Run an aggregating stream over all waiting rows and return its totals by key.
 
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        updated.persist()
-        previous = snapshots.latest(spark, state_dir, updated.schema, before=batch_id)
-        merged = previous.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
-        snapshots.write_version(merged, state_dir, batch_id)
-        updated.unpersist()
-        publish(snapshots.latest(spark, state_dir, updated.schema), batch_id)
-    return handle
-
-
-def _published(spark: SparkSession, out_dir: str, empty: DataFrame) -> DataFrame:
-    return snapshots.latest(spark, f"{out_dir}/published", empty.schema) \
-        if snapshots.versions(spark, f"{out_dir}/published") else empty
+    A micro-batch writes only the keys it changed.
+    """
+    folder = f"{out_dir}/totals"
+    _run(totals, out_dir, lambda changed, batch_id: snapshots.write_changes(changed, folder, keys, batch_id), "update")
+    return snapshots.current_rows(spark, folder, totals.schema, keys)
 
 
 def streaming_balances(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -60,48 +51,26 @@ def streaming_balances(spark: SparkSession, base_dir: str, out_dir: str | None =
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "streaming_balances")
     flows = balances.account_flows(clean_ledger(table_stream(spark, stream_dir or base_dir, "transactions")))
-    accounts = tenant_accounts(s.households, s.accounts)
-
-    def publish(state: DataFrame, batch_id: int) -> None:
-        snapshots.write_version(_with_flows(accounts, state), f"{out_dir}/published", batch_id)
-
-    _run(flows, out_dir, _merging(spark, out_dir, ["user_id", "name"], publish), "update")
-    empty = spark.createDataFrame([], "user_id string, name string, flow decimal(38,2)")
-    return _published(spark, out_dir, _with_flows(accounts, empty))
-
-
-def _with_flows(accounts: DataFrame, flows: DataFrame) -> DataFrame:
-    return (accounts.join(flows, ["user_id", "name"], "left")
+    return (tenant_accounts(s.households, s.accounts)
+            .join(_totals(spark, flows, ["user_id", "name"], out_dir), ["user_id", "name"], "left")
             .select("user_id", "name", "account_type", "opening_balance",
                     money(F.col("opening_balance") + F.coalesce("flow", zero_money())).alias("balance")))
 
 
 def streaming_daily_cash_flow(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                               stream_dir: str | None = None) -> DataFrame:
-    """Daily income, expense and net kept current; old days are updated in place."""
+    """Daily income, expense and net kept current; back-dated rows change old days."""
     out_dir = out_dir or new_output_dir(spark, "streaming_daily_cash_flow")
     daily = reports.daily_cash_flow(clean_ledger(table_stream(spark, stream_dir or base_dir, "transactions")))
-
-    def publish(state: DataFrame, batch_id: int) -> None:
-        snapshots.write_version(state, f"{out_dir}/published", batch_id)
-
-    _run(daily, out_dir, _merging(spark, out_dir, ["user_id", "day"], publish), "update")
-    return snapshots.latest(spark, f"{out_dir}/published", daily.schema)
+    return _totals(spark, daily, ["user_id", "day"], out_dir)
 
 
 def streaming_goal_progress(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             stream_dir: str | None = None) -> DataFrame:
     """Goal contributions kept current as transfers arrive."""
-    s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "streaming_goal_progress")
     transfers = goals.transfers_in(clean_ledger(table_stream(spark, stream_dir or base_dir, "transactions")))
-
-    def publish(state: DataFrame, batch_id: int) -> None:
-        snapshots.write_version(goals.with_contributions(s.goals, state), f"{out_dir}/published", batch_id)
-
-    _run(transfers, out_dir, _merging(spark, out_dir, ["user_id", "name"], publish), "update")
-    empty = spark.createDataFrame([], "user_id string, name string, transferred decimal(38,2)")
-    return _published(spark, out_dir, goals.with_contributions(s.goals, empty))
+    return goals.with_contributions(Store(spark, base_dir).goals, _totals(spark, transfers, ["user_id", "name"], out_dir))
 
 
 def streaming_daily_budget(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE,
@@ -110,33 +79,19 @@ def streaming_daily_budget(spark: SparkSession, base_dir: str, as_of: dt.date =
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "streaming_daily_budget")
     days = budgets.daily_expense(clean_ledger(table_stream(spark, stream_dir or base_dir, "transactions")))
-    settings = budgets.budget_settings(s.households, s.config, as_of)
-
-    def publish(state: DataFrame, batch_id: int) -> None:
-        snapshots.write_version(budgets.budget_figures(settings, state, as_of), f"{out_dir}/published", batch_id)
-
-    _run(days, out_dir, _merging(spark, out_dir, ["user_id", "day"], publish), "update")
-    empty = spark.createDataFrame([], "user_id string, day date, spent decimal(38,2)")
-    return _published(spark, out_dir, budgets.budget_figures(settings, empty, as_of))
+    return budgets.budget_figures(budgets.budget_settings(s.households, s.config, as_of),
+                                  _totals(spark, days, ["user_id", "day"], out_dir), as_of)
 
 
 def streaming_budget_alerts(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE,
                             out_dir: str | None = None, stream_dir: str | None = None) -> DataFrame:
-    """Category limits exceeded in the period, re-evaluated every micro-batch;
-    an alert disappears again if spending falls back under the limit."""
+    """Category limits exceeded in the period; an alert disappears again if
+    spending falls back under the limit."""
     s = Store(spark, base_dir)
     out_dir = out_dir or new_output_dir(spark, "streaming_budget_alerts")
-    cat_days = budgets.category_day_spend(clean_ledger(table_stream(spark, stream_dir or base_dir, "transactions")))
-
-    def alerts(state: DataFrame) -> DataFrame:
-        return budgets.alerts_from(budgets.limits_vs_spend(s.households, s.config, state, as_of))
-
-    def publish(state: DataFrame, batch_id: int) -> None:
-        snapshots.write_version(alerts(state), f"{out_dir}/published", batch_id)
-
-    _run(cat_days, out_dir, _merging(spark, out_dir, ["user_id", "category", "day"], publish), "update")
-    empty = spark.createDataFrame([], "user_id string, category string, day date, spent decimal(38,2)")
-    return _published(spark, out_dir, alerts(empty))
+    spent = budgets.category_day_spend(clean_ledger(table_stream(spark, stream_dir or base_dir, "transactions")))
+    return budgets.alerts_from(budgets.limits_vs_spend(
+        s.households, s.config, _totals(spark, spent, ["user_id", "category", "day"], out_dir), as_of))
 
 
 def _opening(spark: SparkSession, out_dir: str, name: str, rows: DataFrame) -> DataFrame:

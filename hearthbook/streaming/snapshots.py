@@ -13,6 +13,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthbook.schemas import TABLE_SCHEMAS
@@ -75,6 +76,33 @@ def all_versions(spark: SparkSession, directory: str, schema: StructType, before
     return spark.read.schema(schema).parquet(*[paths[i] for i in ids])
 
 
+# After so many micro-batches of changes all keys are stored together once.
+WHOLE_EVERY = 100
+
+
+def write_changes(changed: DataFrame, directory: str, keys: list[str], batch_id: int) -> None:
+    """Store the newest rows of the keys that a micro-batch changed.
+
+    Every ``WHOLE_EVERY``-th batch also stores the newest row of every key, so
+    readers open a bounded number of folders.
+    """
+    write_version(changed, f"{directory}/changes", batch_id)
+    if batch_id % WHOLE_EVERY == WHOLE_EVERY - 1:
+        write_version(current_rows(changed.sparkSession, directory, changed.schema, keys), f"{directory}/whole", batch_id)
+
+
+def current_rows(spark: SparkSession, directory: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The newest row of each key stored by ``write_changes``."""
+    whole, changes = (_version_paths(spark, f"{directory}/{part}") for part in ("whole", "changes"))
+    start = max(whole, default=-1)
+    paths = [path for batch, path in changes.items() if batch > start] + [whole[b] for b in whole if b == start]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    batch = F.regexp_extract("_metadata.file_path", r".*/batch=(\d+)/", 1).cast("long")
+    rows = spark.read.schema(schema).parquet(*paths).select(*keys, F.struct(*schema.names).alias("row"), batch.alias("batch"))
+    return rows.groupBy(*keys).agg(F.max_by("row", "batch").alias("row")).select("row.*")
+
+
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a stream of its Parquet files.
 

@@ -160,3 +160,26 @@ def test_budget_pace(book):
                    "elapsed_days", "spent_to_date", "expected_to_date", "over_pace")
     assert rows["h1"] == (11, D(40), 254.375, False)
     assert rows["h0"] == (1, D(0), 62.5, False)
+
+
+def test_quality_report_counts_exact_repeats_only(spark):
+    """Rows that differ only in which name is missing are no repeats of each other."""
+    def row(txn_id, category, member):
+        return (txn_id, "2024-01-01 00:00:00", "Gasto", category, "Efectivo", 5, member, "N/A", False, "Única/N/A")
+    ledger = table(spark, "transactions", ledger_rows("h1", [
+        row(1, "x", None), row(2, None, "x"), row(3, "x", None), row(4, "x", None),
+        (5, None, "otro", "c", "Nadie", None, "x", "N/A", False, "Única/N/A")]))
+    got = quality.ledger_quality_report(table(spark, "households", [("h1", None), ("h0", None)]), ledger,
+                                        table(spark, "accounts", []), AS_OF)
+    assert {r.user_id: tuple(r)[1:] for r in got.collect()} == {"h1": (5, 1, 1, 1, 1, 1, 0, 2), "h0": (0,) * 8}
+
+
+def test_goal_reports(book):
+    goals_t, ledger = book["goals"], clean_ledger(book["transactions"])
+    drift = goals.goal_contribution_drift(goals_t, ledger).collect()
+    assert [(r.name, r.stored, r.recomputed, r.drift) for r in drift] == [("Fondo", D(999), D(300), D(699))]
+    raised = table(goals_t.sparkSession, "goals", [
+        ("h1", "Fondo", D(400), None, DAY("2024-02-19")), ("h1", "Fondo", D(300), None, DAY("2024-01-20")),
+        ("h1", "Viaje", D(10), None, DAY("2024-02-20")), ("h1", "Moto", D(10), None, None), ("h0", "Fondo", D(1), None, DAY("2024-01-20"))])
+    risk = goals.goals_at_risk(raised, ledger, AS_OF).collect()
+    assert sorted((r.user_id, r.name, r.missing, r.days_left) for r in risk) == [("h0", "Fondo", D(1), 0), ("h1", "Fondo", D(100), 30)]

@@ -7,7 +7,7 @@ import pytest
 
 from hearthbook.functions.columns import clean_ledger
 from hearthbook.operators import imports
-from hearthbook.plans.imports import applied_uploads, imported_ledger, upload_outcomes
+from hearthbook.plans.imports import applied_uploads, imported_rows, surviving_rows, upload_outcomes
 from hearthbook.sources.csv_io import MissingColumns, read_ledger_csv, write_ledger_csv
 from tests.builders import T, ledger_rows, table
 
@@ -70,8 +70,9 @@ def test_uploads_apply_in_order(spark):
     out = upload_outcomes(applied_uploads(cls, imports.upload_header_check(lines_t)), clean_ledger(stored))
     got = {r.upload_id: (r.valid_rows, r.dropped_rows, r.ledger_rows_after) for r in out.collect()}
     assert got == {1: (1, 0, 3), 2: (2, 0, 2), 3: (0, 1, 2), 4: (0, 1, 2), 5: (1, 0, 3)}
-    ledger = imported_ledger(cls, stored, out).collect()
-    assert sorted((r.txn_id, str(r.amount)) for r in ledger) == [(12, "2.00"), (13, "3.00"), (14, "6.00")]
+    kept, valid = surviving_rows(cls, stored, out)
+    assert kept.count() == 0
+    assert sorted((r.txn_id, str(r.amount)) for r in imported_rows(valid, stored).collect()) == [(12, "2.00"), (13, "3.00"), (14, "6.00")]
 
 
 def test_csv_round_trip(spark, tmp_path):

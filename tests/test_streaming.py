@@ -83,3 +83,16 @@ def test_goal_budget_and_alert_streams_survive_restart(spark, tmp_path):
         assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
     assert [r.contributed for r in got_goals.collect()] == [D(30)]
     assert [(r.category, r.spent) for r in got_alerts.collect()] == [("Comida", D(14))]
+
+
+def test_newest_row_of_each_key(spark, tmp_path, monkeypatch):
+    """Changes read alone, and together with a stored state of all keys."""
+    monkeypatch.setattr(jobs.snapshots, "WHOLE_EVERY", 3)
+    folder, schema = str(tmp_path / "totals"), "name string, total long"
+    state = {}
+    for batch, changed in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"c": 5}, {"b": 7, "d": None}, {}]):
+        rows = spark.createDataFrame(list(changed.items()), schema)
+        jobs.snapshots.write_changes(rows, folder, ["name"], batch)
+        state |= changed
+        assert dict(map(tuple, jobs.snapshots.current_rows(spark, folder, rows.schema, ["name"]).collect())) == state
+    assert jobs.snapshots.versions(spark, f"{folder}/whole") == [2]
