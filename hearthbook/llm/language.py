@@ -28,7 +28,7 @@ ship_by_value(__name__)
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-# Labelled texts that the language profiles are fitted on, chosen by a hash of doc_id.
+# Labelled texts of each language that its profile is fitted on; a language with fewer uses all of them.
 SAMPLE_TEXTS = 4000
 # Neighbouring trigrams overlap, so each counts as a third of a witness.
 TRIGRAM_WEIGHT = 1 / 3
@@ -69,14 +69,17 @@ class Profiles:
 
 
 def fit_profiles(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Profiles:
-    """Learn trigram shares from about ``sample_texts`` rows of ``labelled`` (doc_id, text, language).
+    """Learn trigram shares from about ``sample_texts`` rows of each language in ``labelled`` (doc_id, text, language).
 
-    Rows without a language are left out. What comes back to the driver is one
-    table of counts for each language.
+    Each language is sampled on its own, so a rare one has a profile however
+    many other texts there are. Rows that name no language (null, blank or
+    ``und``) are left out, and so are languages whose texts have no letters.
+    What comes back to the driver is one table of counts for each language.
     """
-    rows = labelled.where("language is not null and text is not null")
-    share = min(1.0, sample_texts / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("profile")), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = labelled.where("text is not null and trim(language) <> ''").where(F.lower("language") != UNKNOWN)
+    sizes = rows.groupBy("language").agg(F.count(F.lit(1)).alias("texts"))
+    place = F.pmod(F.xxhash64("doc_id", "text", F.lit("profile")), F.col("texts"))
+    chosen = rows.join(F.broadcast(sizes), "language").where(place < sample_texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -92,7 +95,7 @@ def fit_profiles(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Profi
     sample = chosen.select("text", "language").coalesce(8)
     for language, part in sample.mapInArrow(count, "language string, counts binary").toLocalIterator():
         counts[language] = counts.get(language, 0) + np.frombuffer(part, "<i8")
-    languages = sorted(counts)
+    languages = sorted(language for language, found in counts.items() if found.any())
     table = np.full((BUCKETS, len(languages) + 1), -np.log(BUCKETS), np.float32)
     for i, language in enumerate(languages):
         table[:, i] = np.log((counts[language] + 0.05) / (counts[language].sum() + 0.05 * BUCKETS))

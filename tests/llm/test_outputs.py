@@ -215,6 +215,18 @@ def test_language_evidence(spark, data_root):
     assert got[("la", "new.example.fr")] == "fr"
 
 
+def test_every_labelled_language_has_a_profile(spark):
+    """Made-up texts: one Russian document among thousands, far more than are sampled."""
+    common = [(i, f"the house by the river number {i} was sold again", "en") for i in range(3000)]
+    rare = (3000, "а это совсем другой язык, и дом у реки снова продан", "ru")
+    unnamed = [(3001, "11 22 33", "zxx"), (3002, "qwx zzk vvq", "und"), (3003, "qwx zzk vvq", " ")]
+    docs = spark.createDataFrame([*common, rare, *unnamed], "doc_id long, text string, language string")
+    profiles = language.fit_profiles(docs, sample_texts=20)
+    assert profiles.languages == ["en", "ru"]
+    found = profiles.score("это другой дом")
+    assert found.index(max(found)) == 1
+
+
 def test_empty_tables(spark):
     docs = frame(spark, []).where("false")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
