@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +75,10 @@ def fit_profiles(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Profi
     Each language is sampled on its own, so a rare one has a profile however
     many other texts there are. Rows that name no language (null, blank or
     ``und``) are left out, and so are languages whose texts have no letters.
-    What comes back to the driver is one table of counts for each language.
+    Every scan task counts its own texts and Spark adds the counts up, so only
+    one number for each trigram of a language comes back to the driver.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.where("text is not null and trim(language) <> ''").where(F.lower("language") != UNKNOWN)
     sizes = rows.groupBy("language").agg(F.count(F.lit(1)).alias("texts"))
     place = F.pmod(F.xxhash64("doc_id", "text", F.lit("profile")), F.col("texts"))
@@ -86,19 +89,22 @@ def fit_profiles(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Profi
         for batch in batches:
             for text, language in zip(batch.column("text").to_pylist(), batch.column("language").to_pylist()):
                 own = totals.setdefault(language, np.zeros(BUCKETS, np.int64))
-                own += np.bincount(trigrams(text.lower().encode("utf-8", "surrogatepass")), minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(totals, pa.string()),
-                                          pa.array([t.astype("<i8").tobytes() for t in totals.values()], pa.binary())],
-                                         names=["language", "counts"])
-
-    counts: dict[str, np.ndarray] = {}
-    sample = chosen.select("text", "language").coalesce(8)
-    for language, part in sample.mapInArrow(count, "language string, counts binary").toLocalIterator():
-        counts[language] = counts.get(language, 0) + np.frombuffer(part, "<i8")
-    languages = sorted(language for language, found in counts.items() if found.any())
+                np.add.at(own, trigrams(text.lower().encode("utf-8", "surrogatepass")), 1)
+        for language, own in totals.items():
+            found = np.flatnonzero(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([language] * len(found), pa.string()), pa.array(found, pa.int32()), pa.array(own[found])],
+                names=["language", "bucket", "found"])
+
+    counts = (chosen.select("text", "language").mapInArrow(count, "language string, bucket int, found long")
+              .groupBy("language", "bucket").agg(F.sum("found").alias("found")).toArrow())
+    languages = sorted(counts.column("language").unique().to_pylist())
     table = np.full((BUCKETS, len(languages) + 1), -np.log(BUCKETS), np.float32)
     for i, language in enumerate(languages):
-        table[:, i] = np.log((counts[language] + 0.05) / (counts[language].sum() + 0.05 * BUCKETS))
+        own = counts.filter(pc.equal(counts.column("language"), language))
+        total = np.zeros(BUCKETS)
+        total[own.column("bucket").to_numpy()] = own.column("found").to_numpy()
+        table[:, i] = np.log((total + 0.05) / (total.sum() + 0.05 * BUCKETS))
     return Profiles(languages, table)
 
 

@@ -227,6 +227,19 @@ def test_every_labelled_language_has_a_profile(spark):
     assert found.index(max(found)) == 1
 
 
+def test_profiles_are_counted_where_the_texts_are(spark, monkeypatch):
+    """The scan keeps its tasks, and the shares equal those counted from all texts at once."""
+    texts = [f"house number {'abcdefghij'[i % 10] * 3} by the river" for i in range(120)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, language string")
+    merged = []
+    monkeypatch.setattr(type(docs), "coalesce", lambda self, count: merged.append(count) or self)
+    profiles = language.fit_profiles(docs.repartition(12))
+    counts = np.bincount(np.concatenate([language.trigrams(t.encode()) for t in texts]), minlength=language.BUCKETS)
+    assert merged == []
+    want = np.log((counts + 0.05) / (counts.sum() + 0.05 * language.BUCKETS))
+    assert np.allclose(profiles.table[:, 0], want, atol=1e-5)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, []).where("false")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
