@@ -4,8 +4,10 @@ Best fit decreasing: a document longer than a window is first cut into full
 windows; the rests are placed from the longest to the shortest, each into the
 open window with the least room that still holds it. A segment tree over the
 possible amounts of room finds that window. Windows that stay partly empty are
-cut into sequences whose lengths are powers of two, which need no padding,
-unless so little room is left that cutting would cost more than it saves.
+filled with pieces cut from the emptiest ones, so at most one window is left
+with room. That one is cut into sequences whose lengths are powers of two,
+which need no padding, unless so little room is left that cutting would cost
+more than it saves.
 """
 
 from __future__ import annotations
@@ -64,11 +66,33 @@ class RoomTree:
         return room, self.windows[room].pop()
 
 
+def fill_rooms(windows: list[list[tuple[int, int, int]]], window: int) -> list[list[tuple[int, int, int]]]:
+    """The same tokens in windows (lists of document, start, length) of which at most one has room.
+
+    The fullest windows are filled first, with pieces from the end of the emptiest.
+    """
+    used = [sum(length for _, _, length in held) for held in windows]
+    order = sorted((i for i, n in enumerate(used) if n < window), key=lambda i: (-used[i], i))
+    first, last = 0, len(order) - 1
+    while first < last:
+        to, of = order[first], order[last]
+        doc, start, length = windows[of].pop()
+        part = min(length, window - used[to])
+        if part < length:
+            windows[of].append((doc, start, length - part))
+        windows[to].append((doc, start + length - part, part))
+        used[to] += part
+        first += used[to] == window
+        last -= not windows[of]
+    return [held for held in windows if held]
+
+
 def pack(lengths: list[int], window: int = 4096) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) of documents with the given lengths.
 
     Every token lies in one piece. Sequences are filled from offset 0 without
-    gaps. Empty documents have no piece.
+    gaps, and all but those of the last tokens have the full length. Empty
+    documents have no piece.
     """
     full, rests = [], []
     for doc, length in enumerate(lengths):
@@ -86,7 +110,7 @@ def pack(lengths: list[int], window: int = 4096) -> list[tuple[int, int, int, in
         if room > length:
             tree.add(room - length, index)
     pieces, sequence = [], 0
-    for held in [*full, *windows]:
+    for held in [*full, *fill_rooms(windows, window)]:
         used = sum(length for _, _, length in held)
         sizes = [window] if window - used <= window // PADDED else [1 << b for b in reversed(range(used.bit_length())) if used >> b & 1]
         offset = 0

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -86,6 +86,17 @@ def test_packing_places_every_token_once(lengths):
         assert at == window or at & (at - 1) == 0
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(0, 150), max_size=60))
+@example([40] * 8)
+def test_packing_leaves_room_in_one_window_at_most(lengths):
+    used = Counter()
+    for _, _, length, sequence, _ in packing.pack(lengths, 64):
+        used[sequence] += length
+    short = [n for n in used.values() if n < 64]
+    assert sum(short) < 64 and len(short) == len(set(short))
+
+
 def test_room_tree_finds_the_tightest_window():
     tree = packing.RoomTree(64)
     for index, room in enumerate([10, 40, 7, 64, 10]):
