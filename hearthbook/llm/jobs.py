@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.llm import (exact_dedup, fingerprints, language, line_dedup, mixing, ngram_join, packing, sharding,
-                            token_files, warc)
+from hearthbook.llm import (exact_dedup, fill_middle, fingerprints, importance, language, line_dedup, mixing,
+                            neighbours, ngram_join, packing, sharding, token_files, warc)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,18 @@ def source_mixing(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shard and place of every document, and its shard after adding one."""
     return sharding.shard_report(_table(spark, base_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A draw of 5 % of the documents in which those like the benchmark texts are preferred."""
+    return importance.resampling_report(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def middle_filling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents rearranged for fill-in-the-middle training and put back together."""
+    return fill_middle.fill_in_middle_report(_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth stored vector."""
+    return neighbours.neighbour_report(_table(spark, base_dir, "embeddings"))
