@@ -31,13 +31,15 @@ ship_by_value(__name__)
 # Vectors of one list, on average, until MOST_LISTS is reached; lists grow from there.
 LIST_VECTORS, MOST_LISTS = 512, 16_384
 # The index is fitted on a sample of at most this many vectors and bytes.
-SAMPLE_VECTORS, SAMPLE_BYTES = 50_000, 32 << 20
+SAMPLE_VECTORS, SAMPLE_BYTES = 32_768, 16 << 20
 # A vector is entered in at most COPIES lists, no farther than BORDER times its nearest.
 COPIES, BORDER = 4, 1.1
 # Links of a centre in the graph, and how far beyond the best centre a walk looks around.
 LINKS, MARGIN = 24, 1.1
 # Share of true neighbours in the sample whose lists a query must reach.
 REACHED = 0.98
+# A query's nearest lists are searched first; the others then return only what can still be among its results.
+FIRST_LISTS = 4
 # Vectors and queries of a list that meet in one task.
 PART_VECTORS, PART_QUERIES = 4096, 1024
 
@@ -116,8 +118,8 @@ class CentreGraph:
                 p, c = point[i:i + (1 << 16)], centre[i:i + (1 << 16)]
                 found[p, c] = np.sqrt(((points[p] - self.centres[c]) ** 2).sum(1))
 
-    def lists_of(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (point, list) under which points are stored.
+    def lists_of(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Points, their lists and the place of each list, 0 for the nearest.
 
         A point near a border is stored several times, but not in two lists
         whose centres are nearer to each other than to the point.
@@ -131,8 +133,8 @@ class CentreGraph:
             apart = np.sqrt(((self.centres[order[:, j]][:, None] - self.centres[order[:, :j]]) ** 2).sum(2))
             covered = ((apart < far[:, j:j + 1]) & kept[:, :j]).any(1)
             kept[:, j] = np.isfinite(far[:, j]) & ~covered & (kept.sum(1) < COPIES)
-        point, place = np.nonzero(kept)
-        return point, order[point, place]
+        point, column = np.nonzero(kept)
+        return point, order[point, column], np.arange(len(point)) - np.searchsorted(point, point)
 
 
 @dataclass
@@ -151,16 +153,21 @@ class ListFinder:
     def query_points(self, vectors: np.ndarray) -> np.ndarray:
         return np.column_stack([vectors / np.sqrt((vectors ** 2).sum(1, keepdims=True)), np.zeros(len(vectors))])
 
-    def stored_in(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def stored_in(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of ``vectors``, the lists they belong in and the place of each list, 0 for the nearest."""
         return self.graph.lists_of(self.stored_points(vectors))
 
-    def searched_in(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.nonzero(np.isfinite(self.graph.near(self.query_points(vectors), self.factor)))
+    def searched_in(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for queries and the lists that may hold their neighbours."""
+        near = self.graph.near(self.query_points(vectors), self.factor)
+        row, lists = np.nonzero(np.isfinite(near))
+        order = np.lexsort((near[row, lists], row))
+        return row, lists[order], np.arange(len(row)) - np.searchsorted(row, row)
 
 
 @dataclass
 class VectorIndex:
-    """A fitted index; ``postings`` is the stored table of its lists (list, vec_id, vector)."""
+    """A fitted index; ``postings`` is the stored table of its lists (list, place, vec_id, vector)."""
 
     finder: ListFinder
     postings: DataFrame
@@ -181,23 +188,20 @@ def _fit(sample: pa.Table, count: int, width: int, longest: float, most: int) ->
     finder = ListFinder(None, width, longest)
     points = finder.stored_points(vectors)
     finder.graph = CentreGraph.build(balanced_centres(points, count))
-    asked = np.linspace(0, len(points) - 1, min(len(points), 512)).astype(int)
-    scores = vectors[asked] @ vectors.T
-    scores[np.arange(len(asked)), asked] = -np.inf
-    wanted = np.argsort(-scores, axis=1)[:, :min(most, len(points) - 1)]
-    far = _distances(finder.query_points(vectors[asked]), finder.graph.centres)
-    far /= np.maximum(far.min(1, keepdims=True), 1e-12)
-    needed = np.full(wanted.shape, np.inf)
-    stored = [finder.graph.lists_of(points[i:i + 256]) for i in range(0, len(points), 256)]
     entered = np.full((len(points), COPIES), -1)
-    for i, (point, lists) in enumerate(stored):
-        place = np.arange(len(point)) - np.searchsorted(point, point)
-        entered[256 * i + point, place] = lists
-    for copy in range(COPIES):
-        lists = entered[wanted, copy]
-        needed = np.minimum(needed, np.where(lists >= 0, np.take_along_axis(far, np.maximum(lists, 0), 1), np.inf))
-    if needed.size:
-        finder.factor = float(np.quantile(needed, REACHED)) + 1e-9
+    for i in range(0, len(points), 256):
+        row, lists, place = finder.graph.lists_of(points[i:i + 256])
+        entered[i + row, place] = lists
+    needed = []
+    for i in np.linspace(0, len(points) - 1, min(len(points), 512)).astype(int):
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        wanted = np.argsort(-scores)[:min(most, len(points) - 1)]
+        far = _distances(finder.query_points(vectors[i:i + 1]), finder.graph.centres)[0]
+        reached = np.where(entered[wanted] >= 0, far[entered[wanted]], np.inf).min(1)
+        needed.append(reached / max(far.min(), 1e-12))
+    if len(points) > 1:
+        finder.factor = float(np.quantile(np.concatenate(needed), REACHED)) + 1e-9
     return finder
 
 
@@ -229,31 +233,36 @@ def build_index(rows: DataFrame, most: int = 20, list_vectors: int = LIST_VECTOR
 
 
 def _entered(vectors: DataFrame, key: str, finder: ListFinder,
-             lists_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """One row (list, key, vector) for each list that ``lists_of`` names for a vector."""
+             lists_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+    """One row (list, place, key, vector) for each list that ``lists_of`` names for a vector."""
     width, block = finder.width, max(16, (1 << 21) // len(finder.graph.centres))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, block):
                 part = batch.slice(i, block)
-                row, lists = lists_of(_matrix(part.column("vector"), width))
+                row, *where = lists_of(_matrix(part.column("vector"), width))
                 for j in range(0, len(row), 4096):
                     again = part.take(pa.array(row[j:j + 4096]))
-                    yield pa.RecordBatch.from_arrays([pa.array(lists[j:j + 4096].astype(np.int32)), *again.columns],
-                                                     names=["list", key, "vector"])
+                    yield pa.RecordBatch.from_arrays([*(pa.array(x[j:j + 4096].astype(np.int32)) for x in where), *again.columns],
+                                                     names=["list", "place", key, "vector"])
 
-    return vectors.select(key, "vector").mapInArrow(run, f"list int, {key} long, vector {dict(vectors.dtypes)['vector']}")
+    return vectors.select(key, "vector").mapInArrow(run, f"list int, place int, {key} long, vector {dict(vectors.dtypes)['vector']}")
 
 
 def _best(query: pa.Table, stored: pa.Table, width: int, most: int) -> pa.Table:
-    """The ``most`` stored vectors with the largest inner product for each query, ties to the smaller vec_id."""
+    """The ``most`` stored vectors with the largest inner product for each query, ties to the smaller vec_id.
+
+    Those below the query's ``least`` score are left out.
+    """
     asked, held = (_matrix(t.column("vector").combine_chunks(), width) for t in (query, stored))
     ids = stored.column("vec_id").to_numpy()
     rough = asked @ held.T
     # The product's last digits depend on a row's place, so near ties are kept and scored one by one.
     slack = 1e-12 * np.sqrt((asked ** 2).sum(1) * (held ** 2).sum(1).max())
-    least = np.partition(rough, -most, axis=1)[:, -most] if len(ids) > most else np.full(len(asked), -np.inf)
+    least = query.column("least").to_numpy()
+    if len(ids) > most:
+        least = np.maximum(least, np.partition(rough, -most, axis=1)[:, -most])
     row, found = np.nonzero(rough >= (least - slack)[:, None])
     score = np.concatenate([np.zeros(0), *((asked[row[i:i + 8192]] * held[found[i:i + 8192]]).sum(1) for i in range(0, len(row), 8192))])
     order = np.lexsort((ids[found], -score, row))
@@ -274,10 +283,27 @@ def nearest(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
     """
     if k > index.most:
         raise ValueError(f"the index holds copies for {index.most} neighbours, not {k}")
-    finder, width = index.finder, index.finder.width
+    finder = index.finder
     asked = usable_vectors(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
-    asked = asked.withColumn("vector", F.slice("vector", 1, width))
+    asked = asked.withColumn("vector", F.slice("vector", 1, finder.width))
     probes = materialize(_entered(asked, "query_id", finder, finder.searched_in), "probes")
+    first = materialize(_search(index, probes.where(F.col("place") < FIRST_LISTS)
+                                .withColumn("least", F.lit(float("-inf"))), k + 1), "nearest-lists")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    least = (first.groupBy("query_id", "vec_id").agg(F.max("score").alias("least"))
+             .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("least"))))
+             .where(F.col("rank") == k + 1).select("query_id", "least"))
+    others = (probes.where(F.col("place") >= FIRST_LISTS).join(least, "query_id", "left")
+              .withColumn("least", F.coalesce("least", F.lit(float("-inf")))))
+    return (first.unionByName(_search(index, others, k + 1)).where("query_id <> vec_id").repartition("query_id")
+            .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def _search(index: VectorIndex, probes: DataFrame, most: int) -> DataFrame:
+    """The best ``most`` vectors of each list for each query of ``probes`` (list, query_id, vector, least)."""
+    width = index.finder.width
     # One row for each list, so at most MOST_LISTS.
     parts = F.broadcast(
         index.postings.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_VECTORS).cast("int").alias("n_stored"))
@@ -292,18 +318,13 @@ def nearest(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
     stored = (index.postings.join(parts, "list").withColumn("asked_part", every("n_asked"))
               .select("list", one("vec_id", "n_stored").alias("stored_part"), "asked_part", "vec_id", "vector"))
     probes = (probes.join(parts, "list").withColumn("stored_part", every("n_stored"))
-              .select("list", "stored_part", one("query_id", "n_asked").alias("asked_part"), "query_id", "vector"))
+              .select("list", "stored_part", one("query_id", "n_asked").alias("asked_part"), "query_id", "vector", "least"))
     keys = ["list", "stored_part", "asked_part"]
 
     def run(query: pa.Table, held: pa.Table) -> pa.Table:
-        return _best(query, held, width, k + 1)
+        return _best(query, held, width, most)
 
-    found = probes.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(run, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.where("query_id <> vec_id").repartition("query_id")
-            .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return probes.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(run, "query_id long, vec_id long, score double")
 
 
 def neighbour_report(rows: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
