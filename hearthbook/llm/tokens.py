@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
-import re
+from array import array
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hearthbook.functions.shipping import ship_by_value
 from hearthbook.llm.storage import worker_state
@@ -15,7 +17,6 @@ ship_by_value(__name__)
 
 # Words remembered by one Python worker, about 150 bytes each.
 WORD_LIMIT = 1_000_000
-SPACE_BEFORE_SPACE = re.compile(r"\s ")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -23,24 +24,54 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordEncoder:
+class Inseparable(Exception):
+    """White space before a space: the tokenizer does not split there."""
+
+
+class Parts(dict):
+    """Ids of letters (with or without a space before them), marks or line breaks that a tokenizer encodes on their own."""
+
+    def __init__(self, tokenizer: Tokenizer, lower: bool):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.code = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        # Characters as the model's vocabulary spells them; a lower-casing tokenizer drops white space.
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {c: spelled(chr(c).lower() if lower else chr(c))[0][0] for c in range(256)}
+        if lower:
+            self.letters[32] = ""
+
+    def ids(self, text: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        if part.lstrip(" ").isalpha() and max(part) < "\u0100":
+            value = array(self.code, [t.id for t in self.model.tokenize(part.translate(self.letters))]).tobytes()
+        else:
+            value = self.ids(part)
+        self[part] = value
+        return value
+
+
+class WordEncoder(dict):
     """Encodes texts to the same ids as the tokenizer gives for the whole text.
 
-    Both supported kinds of tokenizer split a text before each space that
-    follows another character, and between letters and full stops or commas,
-    and encode the parts one by one. Parts seen before are looked up, and only
-    new ones go to the tokenizer. A text in which white space stands before a
-    space is encoded whole.
+    Both supported kinds of tokenizer (byte-level BPE with or without word
+    ends) split a text before each space that follows another character, at
+    single line breaks and between letters and the marks after them, and encode the parts
+    one by one. Words and parts seen before are looked up; as a dictionary,
+    the encoder maps words with a space before them to their ids. A text in which white space stands
+    before a space, or that holds one of the tokenizer's special tokens, is encoded whole.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.type = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.lower = '"Lowercase"' in self.tokenizer.to_str()[:10_000]
-        self.words: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {"": b""}
+        tokenizer = Tokenizer.from_file(path)
+        self.lower = '"Lowercase"' in tokenizer.to_str()[:10_000]
+        self.parts = Parts(tokenizer, self.lower)
+        self.type = np.dtype(self.parts.code)
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     @classmethod
     def shared(cls, path: str) -> WordEncoder:
@@ -48,36 +79,37 @@ class WordEncoder:
         held = worker_state()
         return held.get(path) or held.setdefault(path, cls(path))
 
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[-1].isspace():
+            raise Inseparable
+        value, space = b"", " "
+        for line in word.split("\n"):
+            stem = line.rstrip(punctuation)
+            if not stem.isalpha():
+                value = self.parts.ids(" " + word)
+                break
+            if not space:
+                value += self.parts["\n"]
+            value += self.parts[space + (stem.lower() if self.lower and stem.isascii() else stem)]
+            if len(stem) < len(line):
+                value += self.parts[line[len(stem):]]
+            space = ""
+        self[word] = value
+        return value
+
     def whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type)
-
-    def _stem(self, word: str) -> str:
-        """The word without full stops and commas at its end if the rest are letters, else the word."""
-        stem = word.rstrip(".,")
-        if not stem.isalpha():
-            return word
-        return stem.lower() if self.lower and stem.isascii() else stem
-
-    def _learn(self, new: list[str]) -> None:
-        stems = [self._stem(w) for w in new]
-        unknown = [s for s in dict.fromkeys(stems) if s not in self.words]
-        for stem, found in zip(unknown, self.tokenizer.encode_batch_fast([" " + s for s in unknown], add_special_tokens=False)):
-            self.words[stem] = np.array(found.ids, self.type).tobytes()
-        for word, stem in zip(new, stems):
-            if word not in self.words:
-                end = word[len(stem):]
-                if end not in self.marks:
-                    self.marks[end] = self.whole(end).tobytes()
-                self.words[word] = self.words[stem] + self.marks[end]
+        return np.frombuffer(self.parts.ids(text), self.type)
 
     def ids(self, text: str) -> np.ndarray:
-        if SPACE_BEFORE_SPACE.search(text):
-            return self.whole(text)
         first, *rest = text.split(" ")
-        if len(self.words) > WORD_LIMIT:
-            self.words.clear()
-        new = set(rest).difference(self.words)
-        if new:
-            self._learn(list(new))
-        head = self.whole(first).tobytes() if first else b""
-        return np.frombuffer(head + b"".join(map(self.words.__getitem__, rest)), self.type)
+        if not rest or first[-1:].isspace() or any(token in text for token in self.special):
+            return self.whole(text)
+        if len(self) > WORD_LIMIT:
+            self.clear()
+            self.parts.clear()
+        last = rest.pop()
+        try:
+            middle = b"".join(map(self.__getitem__, rest))
+        except Inseparable:
+            return self.whole(text)
+        return np.frombuffer(self.parts.ids(first) + middle + self.parts.ids(" " + last), self.type)

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hearthbook.llm import language, mixing, packing, sharding, token_files, warc
 from hearthbook.llm.slices import slices_of
@@ -29,10 +30,15 @@ def encoders():
     return {name: WordEncoder(tokenizer_path(name)) for name in FILES}
 
 
+@pytest.fixture(scope="module")
+def tokenizers():
+    return {name: Tokenizer.from_file(tokenizer_path(name)) for name in FILES}
+
+
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=400, deadline=None)
 @given(text=st.one_of(st.text(), st.text("aAÉ'sé \n\t1.,<|> \x1c​", max_size=40)))
-def test_encoding_by_parts_equals_whole(encoders, name, text):
+def test_encoding_by_parts_equals_whole(encoders, tokenizers, name, text):
     encoder = encoders[name]
     assert encoder.ids(text).tolist() == encoder.whole(text).tolist()
 
