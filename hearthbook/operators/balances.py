@@ -15,17 +15,17 @@ from hearthbook.operators.defaults import tenant_accounts
 from hearthbook.operators.goals import goal_progress
 
 
-def account_flows(ledger: DataFrame) -> DataFrame:
-    """Net flow per (user_id, name): income in, expenses and transfers out of
-    the source account, transfers in to the destination name. Other kinds
-    move nothing."""
+def account_flows(ledger: DataFrame, *keys: str) -> DataFrame:
+    """Net flow per (user_id, name) and any further ledger columns ``keys``: income in,
+    expenses and transfers out of the source account, transfers in to the
+    destination name. Other kinds move nothing."""
     amt = F.col("amount")
     out_leg = F.struct(F.col("account").alias("name"),
                        F.when(is_income(), amt).when(is_expense() | is_transfer(), -amt).alias("flow"))
     in_leg = F.struct(F.col("destination").alias("name"), F.when(is_transfer(), amt).alias("flow"))
-    legs = ledger.select("user_id", F.inline(F.array(out_leg, in_leg)))
+    legs = ledger.select("user_id", *keys, F.inline(F.array(out_leg, in_leg)))
     return (legs.where(F.col("name").isNotNull() & F.col("flow").isNotNull())
-            .groupBy("user_id", "name").agg(F.sum("flow").alias("flow")))
+            .groupBy("user_id", *keys, "name").agg(F.sum("flow").alias("flow")))
 
 
 def account_balances(households: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@
 
 Edits of one household apply in edit_id order, and an insert takes the id
 after the household's current largest id, which earlier deletes can lower.
-That order dependence is resolved per household over the *edit* rows only
-(``applyInPandas``); the ledger contributes just two small inputs computed
-in Spark: whether each referenced id exists, and the household's largest id
-that no edit names. Rewriting the ledger is then an anti join and a union.
+The largest stored id that no edit removes is a floor: new ids lie above it, so
+updates and deletes of ids up to the floor depend only on earlier edits of the
+same row and are decided with windows by row. Only inserts and edits above
+the floor are replayed in order per household (``applyInPandas``); that sees
+edit rows, never the ledger. Rewriting the ledger is then an anti join and a union.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -21,7 +24,6 @@ from hearthbook.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-ACTIONS = ["update", "insert", "delete"]
 OUTCOME_SCHEMA = StructType([
     StructField("edit_id", LongType()), StructField("user_id", StringType()),
     StructField("outcome", StringType()), StructField("txn_id", LongType()),
@@ -30,9 +32,9 @@ OUTCOME_SCHEMA = StructType([
 
 
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one household's edits in order.
+    """Replay one household's inserts and its edits above the floor in order.
 
-    Input columns: edit_id, user_id, action, txn_id, ts_ok, exists, untouched.
+    Input columns: edit_id, user_id, action, txn_id, ts_ok, exists, floor.
     Ids come as text, because pandas turns integers into inexact floats
     where some are missing.
     On an output row, ``final_image`` is the txn_id whose final content this
@@ -40,9 +42,10 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     (null for stored rows, which keep their stored kind).
     """
     pdf = pdf.sort_values("edit_id")
-    untouched = int(pdf["untouched"].iloc[0])
+    floor = int(pdf["floor"].iloc[0])
     stored = {int(t) for t, e in zip(pdf["txn_id"], pdf["exists"]) if e and t is not None}
-    descending = sorted(stored, reverse=True)
+    largest = [-t for t in stored]    # ids that are or were in the ledger, the largest first
+    heapq.heapify(largest)
     gone: set[int] = set()            # stored ids deleted or removed
     inserted: dict[int, int] = {}     # live inserted id -> inserting edit
     image: dict[int, int] = {}        # live id -> edit holding its content
@@ -52,9 +55,9 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         return t in inserted or (t in stored and t not in gone)
 
     def current_max() -> int:
-        while descending and descending[0] in gone:
-            descending.pop(0)
-        return max([untouched, *descending[:1], *inserted])
+        while largest and not alive(-largest[0]):
+            heapq.heappop(largest)
+        return max(floor, -largest[0]) if largest else floor
 
     def drop(t: int) -> None:
         gone.add(t)
@@ -63,11 +66,10 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
 
     for r in pdf.itertuples(index=False):
         tid = None if r.txn_id is None else int(r.txn_id)
-        if r.action not in ACTIONS:
-            rows.append((r.edit_id, r.user_id, "rejected", None))
-        elif r.action == "insert":
+        if r.action == "insert":
             new_id = current_max() + 1
             if r.ts_ok:
+                heapq.heappush(largest, -new_id)
                 inserted[new_id] = r.edit_id
                 image[new_id] = r.edit_id
                 rows.append((r.edit_id, r.user_id, "inserted", new_id))
@@ -92,21 +94,46 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
                          "final_image": exact(images), "kind_edit": exact(inserted.get(t) for t in images)})
 
 
+def _decided(edits: DataFrame) -> DataFrame:
+    """Outcome of updates and deletes of stored rows whose ids are never given anew.
+
+    The first edit that takes a row out ends it; later ones are rejected. The
+    last update of a row that stays holds its final content.
+    """
+    row = Window.partitionBy("user_id", "txn_id")
+    before = row.orderBy("edit_id").rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.coalesce(F.max("takes_out").over(before), F.lit(False)) | ~F.col("exists")
+    outcome = (F.when(ended, "rejected").when(F.col("action") == "delete", "deleted")
+               .when(F.col("ts_ok"), "updated").otherwise("removed"))
+    last = F.max(F.when(F.col("outcome") == "updated", F.col("edit_id"))).over(row)
+    return (edits.withColumn("outcome", outcome)
+            .withColumn("final_image", F.when((last == F.col("edit_id")) & ~F.max("takes_out").over(row), F.col("txn_id")))
+            .select("edit_id", "user_id", "outcome", F.when(F.col("outcome") != "rejected", F.col("txn_id")).alias("txn_id"),
+                    "final_image", F.lit(None).cast("long").alias("kind_edit")))
+
+
 def replay_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
     """Outcome of every edit: updated, inserted, deleted, removed or rejected."""
-    ref = edits.select("user_id", "txn_id").where(F.col("txn_id").isNotNull()).distinct()
-    exists = (ref.join(ledger.select("user_id", "txn_id"), ["user_id", "txn_id"], "left_semi")
-              .withColumn("exists", F.lit(True)))
-    untouched = (ledger.select("user_id", "txn_id").join(ref, ["user_id", "txn_id"], "left_anti")
-                 .groupBy("user_id").agg(F.max("txn_id").alias("untouched")))
-    prepared = (edits.select("edit_id", "user_id", "action", "txn_id",
-                             parse_iso_time(F.col("ts")).isNotNull().alias("ts_ok"))
-                .join(exists, ["user_id", "txn_id"], "left")
-                .withColumn("exists", F.coalesce("exists", F.lit(False)))
-                .join(untouched, "user_id", "left")
-                .withColumn("txn_id", F.col("txn_id").cast("string"))
-                .withColumn("untouched", F.coalesce("untouched", F.lit(0)).cast("string")))
-    return prepared.groupBy("user_id").applyInPandas(_replay, OUTCOME_SCHEMA)
+    ts_ok = parse_iso_time(F.col("ts")).isNotNull()
+    asked = edits.select("edit_id", "user_id", "action", "txn_id", ts_ok.alias("ts_ok")).withColumn(
+        "takes_out", F.coalesce((F.col("action") == "delete") | ((F.col("action") == "update") & ~F.col("ts_ok")), F.lit(False)))
+    named = asked.where(F.col("txn_id").isNotNull()).groupBy("user_id", "txn_id").agg(F.max("takes_out").alias("named_out"))
+    ids = ledger.select("user_id", "txn_id").join(named, ["user_id", "txn_id"], "left")
+    floors = ids.where(~F.coalesce("named_out", F.lit(False))).groupBy("user_id").agg(F.max("txn_id").alias("floor"))
+    exists = ids.where(F.col("named_out").isNotNull()).select("user_id", "txn_id", F.lit(True).alias("exists")).distinct()
+    prepared = (asked.join(exists, ["user_id", "txn_id"], "left").join(floors, "user_id", "left")
+                .withColumns({"exists": F.coalesce("exists", F.lit(False)), "floor": F.coalesce("floor", F.lit(0))}))
+    inserts = F.col("action") == "insert"
+    on_row = F.col("action").isin("update", "delete") & F.col("txn_id").isNotNull()
+    above = F.col("txn_id") > F.col("floor")
+    missing = F.lit(None).cast("long")
+    refused = (prepared.where(F.coalesce(~inserts & ~on_row, F.lit(True)))
+               .select("edit_id", "user_id", F.lit("rejected").alias("outcome"), missing.alias("txn_id"),
+                       missing.alias("final_image"), missing.alias("kind_edit")))
+    in_order = (prepared.where(inserts | (on_row & above))
+                .withColumns({"txn_id": F.col("txn_id").cast("string"), "floor": F.col("floor").cast("string")})
+                .drop("takes_out").groupBy("user_id").applyInPandas(_replay, OUTCOME_SCHEMA))
+    return refused.unionByName(_decided(prepared.where(on_row & ~above))).unionByName(in_order)
 
 
 def edited_ledger(edits: DataFrame, ledger: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -24,13 +24,13 @@ def daily_book_update(spark: SparkSession, base_dir: str, out_dir: str | None =
     every account afterwards.
 
     Each step reads the tables as the one before stored them, in
-    ``<out_dir>/<step>``. ``out_dir`` itself becomes readable as stored tables when
+    ``<out_dir>/steps/<step>``. ``out_dir`` itself becomes readable as stored tables when
     all steps are done; until then, and if one fails, ``base_dir`` stays in force.
     """
     out_dir = out_dir or new_output_dir(spark, "daily_book_update")
     current = base_dir
     for name, job in STEPS:
-        job(spark, current, out_dir=f"{out_dir}/{name}")
-        current = f"{out_dir}/{name}"
+        job(spark, current, out_dir=f"{out_dir}/steps/{name}")
+        current = f"{out_dir}/steps/{name}"
     finish_run(Store(spark, current), out_dir)
     return reports.account_balances(spark, out_dir)

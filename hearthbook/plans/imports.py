@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import clean_ledger, money, zero_money
-from hearthbook.operators import balances, entries, goals, imports, overlap
+from hearthbook.operators import balances, entries, goals, imports, overlap, undo
 from hearthbook.operators.defaults import tenant_accounts
 from hearthbook.operators.ranking import positions
 from hearthbook.schemas import IMPORT_OPTIONAL, IMPORT_REQUIRED, LEDGER_COLUMNS, MONEY_OUT
@@ -160,6 +160,34 @@ def csv_ledger_import(spark: SparkSession, base_dir: str, out_dir: str | None =
     return written["import_report"]
 
 
+def upload_undo(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the uploads of ``base_dir`` without those that households asked to undo.
+
+    ``base_dir`` holds the ledger as it was before the uploads. Returns for each
+    request what it took out and brought back, counted from the ledger with all
+    uploads; writes the ledger after all requests and refreshed goals. Names
+    that an undone upload registered stay registered.
+    """
+    s = Store(spark, base_dir)
+    out_dir = out_dir or new_output_dir(spark, "upload_undo")
+    stored = clean_ledger(s.transactions)
+    classified = write_tables(spark, out_dir, {"classified_lines": imports.classify_lines(s.ledger_imports)})["classified_lines"]
+    valid = classified.where(F.col("reason").isNull())
+    uploads = (applied_uploads(classified, imports.upload_header_check(s.ledger_imports)).where("applied")
+               .join(valid.groupBy("upload_id").agg(F.sum("amount").alias("amount")), "upload_id")
+               .select("user_id", "upload_id", "mode", "uploaded_at", F.col("valid_rows").alias("rows"), money("amount").alias("amount")))
+    before = stored.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"), money(F.sum("amount")).alias("amount"))
+    pieces = write_tables(spark, out_dir, {"ledger_pieces": undo.ledger_pieces(s.upload_undos, uploads, before)})["ledger_pieces"]
+    outcomes = write_tables(spark, out_dir, {"undo_outcomes": undo.undo_outcomes(s.upload_undos, pieces)})["undo_outcomes"]
+    left = pieces.where((F.col("undone_at") == undo.NEVER) & (F.col("back_at") < undo.NEVER))
+    lines = valid.join(left.select("upload_id"), "upload_id", "left_semi")
+    rows = stored.join(left.where("upload_id is null").select("user_id"), "user_id", "left_semi").select(*LEDGER_COLUMNS)
+    ledger = write_tables(spark, out_dir, {"transactions": rows.unionByName(imported_rows(lines, s.transactions))})["transactions"]
+    write_tables(spark, out_dir, {"goals": goals.goal_progress(s.goals, clean_ledger(ledger))})
+    finish_run(s, out_dir)
+    return outcomes
+
+
 def _names_and_goals(s: Store, batch: DataFrame, ledger: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """The member, account and category tables with the names of ``batch``
     registered, and the goals with contributions from the new ledger."""

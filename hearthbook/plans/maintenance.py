@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import clean_ledger
-from hearthbook.operators import cleaning, dashboard, edits, entries, goals, repair, requests, setup
+from hearthbook.operators import cleaning, dashboard, edits, entries, goals, lists, repair, repeats, requests, setup
 from hearthbook.plans import REPORT_DATE
 from hearthbook.schemas import EXPENSE
 from hearthbook.session import new_output_dir
@@ -234,3 +234,31 @@ def ledger_name_repair(spark: SparkSession, base_dir: str, out_dir: str | None =
     write_tables(spark, out_dir, {"goals": goals.goal_progress(s.goals, clean_ledger(ledger))})
     finish_run(s, out_dir)
     return ledger.where("repaired").select("txn_id", "user_id", "kind", "category", "account", "member", "destination")
+
+
+def edited_lists_save(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the category and member lists that households saved as a whole;
+    returns the names whose number of rows changed."""
+    s = Store(spark, base_dir)
+    out_dir = out_dir or new_output_dir(spark, "edited_lists_save")
+    changes, categories, members = lists.save_edited_lists(s.saved_lists, s.categories, s.members)
+    written = write_tables(spark, out_dir, {"list_changes": changes, "categories": categories, "members": members})
+    finish_run(s, out_dir)
+    return written["list_changes"]
+
+
+def ledger_repeat_cleanup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take repeated rows out of the ledger and refresh goals.
+
+    The removed rows are set aside in full in ``<out_dir>/repeated_rows``, so
+    that genuine repeats can be put back.
+    """
+    s = Store(spark, base_dir)
+    out_dir = out_dir or new_output_dir(spark, "ledger_repeat_cleanup")
+    dated = s.transactions.where(F.col("ts").isNotNull())
+    removed = write_tables(spark, out_dir, {"repeated_rows": repeats.repeated_rows(dated)})["repeated_rows"]
+    ledger = write_tables(spark, out_dir, {"transactions": dated.join(
+        removed.select("user_id", "txn_id"), ["user_id", "txn_id"], "left_anti")})["transactions"]
+    write_tables(spark, out_dir, {"goals": goals.goal_progress(s.goals, clean_ledger(ledger))})
+    finish_run(s, out_dir)
+    return removed.select("txn_id", "user_id", "kept_txn_id")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.functions.columns import clean_ledger
 from hearthbook.operators import (
-    balances, budgets, charts, cleaning, dashboard, defaults, goals, history, quality, recurring, reports, settings,
-    suggestions,
+    balances, budgets, charts, cleaning, comparison, dashboard, defaults, forecast, goals, history, quality, recurring,
+    reports, settings, statements, suggestions,
 )
 from hearthbook.plans import REPORT_DATE
 from hearthbook.schemas import ALL_MARK, EXPENSE, INCOME
@@ -320,3 +320,20 @@ def category_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Suggested categories for income and expense rows without one, and for check rows."""
     s = Store(spark, base_dir)
     return suggestions.category_suggestions(s.households, _ledger(s), s.categories)
+
+
+def ledger_as_of(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Balance of every account at the end of each past month, for statements."""
+    s = Store(spark, base_dir)
+    return statements.month_end_balances(s.households, s.accounts, _ledger(s), as_of)
+
+
+def spending_benchmark(spark: SparkSession, base_dir: str, start: dt.date | None = None, end: dt.date | None = None,
+                       min_households: int = 5) -> DataFrame:
+    """Every household's spending per category beside that of all households."""
+    return comparison.spending_benchmark(Store(spark, base_dir).transactions, start, end, min_households)
+
+
+def expense_forecast(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Expected expense per category this month, and the same forecast for past months beside what was spent."""
+    return forecast.expense_forecast(Store(spark, base_dir).transactions, as_of)

@@ -6,7 +6,7 @@ Tables are always read with these schemas; nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DecimalType, IntegerType, LongType, StringType,
+    ArrayType, BooleanType, DateType, DecimalType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampNTZType,
 )
 
@@ -53,6 +53,9 @@ TABLE_SCHEMAS: dict[str, StructType] = {
         ("request_id", L), ("user_id", S), ("requested_at", TS), ("target", S), ("action", S),
         ("kind", S), ("name", S), ("new_name", S), ("account_type", S), ("amount", MONEY),
         ("start_date", D), ("end_date", D), ("target_date", D)),
+    "upload_undos": _schema(("undo_id", L), ("user_id", S), ("upload_id", L)),
+    "saved_lists": _schema(("save_id", L), ("user_id", S), ("target", S),
+                           ("items", ArrayType(_schema(("kind", S), ("name", S))))),
 }
 
 LEDGER_COLUMNS = [f.name for f in TABLE_SCHEMAS["transactions"].fields]

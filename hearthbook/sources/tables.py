@@ -123,3 +123,11 @@ class Store:
     @cached_property
     def catalog_requests(self) -> DataFrame:
         return self.table("catalog_requests")
+
+    @cached_property
+    def upload_undos(self) -> DataFrame:
+        return self.table("upload_undos")
+
+    @cached_property
+    def saved_lists(self) -> DataFrame:
+        return self.table("saved_lists")

@@ -9,6 +9,7 @@ completed batch version below the running batch.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 
@@ -17,12 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthbook.schemas import TABLE_SCHEMAS
-from hearthbook.sources.tables import file_system, table_path
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hpath = file_system(spark, path)
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+from hearthbook.sources.tables import file_system, path_exists, table_paths
 
 
 def _completed_runs(spark: SparkSession, batch_dir) -> list:
@@ -106,13 +102,19 @@ def current_rows(spark: SparkSession, directory: str, schema: StructType, keys:
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a stream of its Parquet files.
 
-    A table stored as a folder is watched for new files; a table stored as a
-    single file is read through its parent folder with a name filter.
+    All files and folders that make up the table are followed, also when
+    ``base_dir`` is the run folder of a change job. They are one source, so a
+    stream that is restarted on a later run folder reads only files that it
+    hasn't seen. That continues the results if the runs in between only
+    appended to the table; after one that replaced rows, start with a new
+    ``out_dir``.
     """
+    paths = table_paths(spark, base_dir)[name]
+    if lost := [p for p in paths if not path_exists(spark, p)]:
+        raise FileNotFoundError(f"no stored table {name} at {', '.join(lost)}")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(base_dir, name)
-    if is_directory(spark, path):
-        return reader.option("recursiveFileLookup", "true").parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
+    top = os.path.commonpath([os.path.dirname(p) for p in paths])
+    # A set of alternatives below the folder that they share.
+    return reader.option("recursiveFileLookup", "true").parquet(f"{top}/{{{','.join(p[len(top) + 1:] for p in paths)}}}")

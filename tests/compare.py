@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["households", "transactions", "accounts", "goals", "categories", "members", "config", "signups",
-          "ledger_imports", "entries", "ledger_edits", "catalog_requests"]
+          "ledger_imports", "entries", "ledger_edits", "catalog_requests", "upload_undos", "saved_lists"]
 
 
 def duck_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

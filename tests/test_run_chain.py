@@ -8,7 +8,9 @@ from hearthbook.plans import daily, imports, maintenance, reports
 from hearthbook.schemas import TABLE_SCHEMAS
 from hearthbook.sources.csv_io import csv_headers, csv_lines, read_csv_records
 from hearthbook.sources.tables import Store
+from hearthbook.streaming import jobs as streams
 from tests.builders import D, T, ledger_rows, table
+from tests.compare import same_rows
 
 
 def store_tables(spark, base, **rows):
@@ -55,7 +57,42 @@ def test_daily_update_applies_requests_before_entries(spark, base, tmp_path):
     out = str(tmp_path / "day")
     result = daily.daily_book_update(spark, base, out_dir=out)
     assert {r["name"]: r.balance for r in result.collect()} == {"Banco": D(85), "Caja": D(15)}
-    assert Store(spark, out).transactions.count() == 3
+    # Every table that the update doesn't change still has its rows, so the next day can start from it.
+    changed = {"transactions": 3, "accounts": 2}
+    for day in (out, str(tmp_path / "next")):
+        if day != out:
+            daily.daily_book_update(spark, out, out_dir=day)
+            changed = {"transactions": 5, "accounts": 3}
+        counts = {name: Store(spark, day).table(name).count() for name in TABLE_SCHEMAS}
+        assert counts == {name: changed.get(name, Store(spark, base).table(name).count()) for name in TABLE_SCHEMAS}
+
+
+STREAMS = [
+    (streams.streaming_balances, reports.account_balances), (streams.streaming_daily_cash_flow, reports.daily_cash_flow),
+    (streams.streaming_goal_progress, reports.goal_progress), (streams.streaming_daily_budget, reports.daily_budget),
+    (streams.streaming_budget_alerts, reports.budget_alerts), (streams.streaming_ledger_import, imports.import_normalize),
+    (streams.streaming_entry_registration, maintenance.entry_registration)]
+
+
+def test_streams_follow_every_folder_of_a_run(spark, sf001, tmp_path):
+    """On a run folder whose ledger lies in several places each stream equals its report, and so it does
+    when it goes on after a restart with what a later run added."""
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    maintenance.entry_registration(spark, sf001, out_dir=first)
+    maintenance.entry_registration(spark, first, out_dir=second)
+    assert len(Store(spark, second).paths["transactions"]) == 3
+    for stream, report in STREAMS:
+        for base in (first, second):
+            if base == second and report is maintenance.entry_registration:
+                continue  # Its ids continue from the ledger at its first start.
+            got = stream(spark, base, out_dir=str(tmp_path / stream.__name__))
+            want = report(spark, base, None, None) if report is reports.daily_cash_flow else report(spark, base)
+            assert same_rows(*[[tuple(r) for r in df.select(*want.columns).collect()] for df in (got, want)]) is None, stream.__name__
+
+
+def test_stream_of_a_missing_table(spark, base, tmp_path):
+    with pytest.raises(FileNotFoundError, match="transactions"):
+        streams.streaming_balances(spark, str(tmp_path / "nowhere"))
 
 
 def test_ledger_survives_csv_files(spark, tmp_path):
@@ -84,11 +121,13 @@ def test_csv_files_with_other_headers(spark, tmp_path):
     file("a", "﻿ Monto ,Fecha,Tipo, Cuenta,Categoría,Extra\r\n5,2024-01-02,Gasto,Banco,,x\r\n")
     file("b", "Fecha,Tipo,Monto\n2024-01-02,Gasto,7\n")
     file("c", "Fecha,Tipo,Categoría,Cuenta,Monto,Destino\n2024-01-02,Gasto,,,7,Viaje\n")
+    many = ",".join(f"x{i}" for i in range(200))
+    file("d", f"Fecha,Tipo,Categoría,Cuenta,{many},Monto\n2024-01-02,Gasto,,Banco,{many},9\n")
     read_csv_records(spark, str(tmp_path / "csv")).write.parquet(str(tmp_path / "records"))
     records = spark.read.parquet(str(tmp_path / "records"))
     headers = csv_headers(records)
-    assert {r.user_id: r.missing for r in headers.collect()} == {"a": [], "b": ["Categoría", "Cuenta"], "c": []}
+    assert {r.user_id: r.missing for r in headers.collect()} == {"a": [], "b": ["Categoría", "Cuenta"], "c": [], "d": []}
     lines = {r.user_id: r for r in csv_lines(records, headers).collect()}
-    assert set(lines) == {"a", "c"}
+    assert set(lines) == {"a", "c", "d"} and lines["d"].monto == "9"
     assert (lines["a"].monto, lines["a"].fecha, lines["a"].cuenta, lines["a"].categoria) == ("5", "2024-01-02", "Banco", "")
     assert lines["a"].destino is None and lines["c"].destino == "Viaje"

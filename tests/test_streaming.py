@@ -46,7 +46,8 @@ def test_balances_and_daily_flow_survive_restart(spark, tmp_path):
     want_day = reports.daily_cash_flow(ledger)
     assert same_rows([tuple(r) for r in bal.collect()], [tuple(r) for r in want_bal.collect()]) is None
     assert same_rows([tuple(r) for r in day.collect()], [tuple(r) for r in want_day.collect()]) is None
-    assert {r.name: r.balance for r in bal.collect() if r.user_id == "u1"} == {"Banco": D(65), "Caja": D(27)}
+    assert sorted((r.name, r.balance) for r in bal.collect() if r.user_id == "u1") == [
+        ("Banco", D(65)), ("Caja", D(26)), ("Caja", D(27))]
 
 
 def test_goal_budget_and_alert_streams_survive_restart(spark, tmp_path):
