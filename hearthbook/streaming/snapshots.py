@@ -99,6 +99,17 @@ def current_rows(spark: SparkSession, directory: str, schema: StructType, keys:
     return rows.groupBy(*keys).agg(F.max_by("row", "batch").alias("row")).select("row.*")
 
 
+def any_of(spark: SparkSession, paths: list[str]) -> str:
+    """One path pattern that matches all ``paths``, which lie in one file system."""
+    uris = [fs.makeQualified(path).toUri() for fs, path in (file_system(spark, p) for p in paths)]
+    stores = {f"{u.getScheme()}:" + (f"//{u.getAuthority()}" if u.getAuthority() else "") for u in uris}
+    if len(stores) > 1:
+        raise ValueError(f"a stream reads from one file system, not from {', '.join(sorted(stores))}")
+    names = [u.getPath() for u in uris]
+    top = os.path.commonpath([os.path.dirname(name) for name in names]).rstrip("/")
+    return f"{stores.pop()}{top}/{{{','.join(name[len(top) + 1:] for name in names)}}}"
+
+
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a stream of its Parquet files.
 
@@ -115,6 +126,4 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    top = os.path.commonpath([os.path.dirname(p) for p in paths])
-    # A set of alternatives below the folder that they share.
-    return reader.option("recursiveFileLookup", "true").parquet(f"{top}/{{{','.join(p[len(top) + 1:] for p in paths)}}}")
+    return reader.option("recursiveFileLookup", "true").parquet(any_of(spark, paths))
