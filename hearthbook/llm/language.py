@@ -212,20 +212,24 @@ def page_evidence(pages: DataFrame) -> DataFrame:
         F.try_parse_url("url", F.lit("HOST")).alias("host"))
 
 
-def document_evidence(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs``, with its source as host and its stated language as declaration."""
-    return docs.withColumn("declared", F.col("lang")).withColumn("host", F.col("source"))
+def main_language(tag: str) -> Column:
+    """The language of a tag such as ``en-GB``, in lower case; null stays null."""
+    return F.lower(F.regexp_extract(tag, "^([A-Za-z]*)", 1))
 
 
 def known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, lang, source) whose text is in a known language.
 
-    If no row states a language, none is known, and all rows stay.
+    If no row states a language, none is known, and all rows stay. Columns
+    pass through unchanged, whatever their names.
     """
-    profiles = fit_profiles(docs.select("doc_id", "text", F.col("lang").alias("language")))
+    profiles = fit_profiles(docs.select("doc_id", "text", main_language("lang").alias("language")))
     if not profiles.languages:
         return docs
-    return identify(document_evidence(docs), profiles).where(F.col("language") != UNKNOWN).select(*docs.columns)
+    others = F.struct(*[docs[f"`{c}`"].alias(c) for c in docs.columns if c != "text"])
+    packed = docs.select("text", F.col("lang").alias("declared"), F.col("source").alias("host"), others.alias("row"))
+    kept = identify(packed, profiles).where(F.col("language") != UNKNOWN)
+    return kept.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def language_report(docs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -234,9 +238,9 @@ def language_report(docs: DataFrame, pages: DataFrame) -> DataFrame:
     Profiles are fitted on documents with a stated language. Documents and
     pages share the evidence on hosts and declarations.
     """
-    profiles = fit_profiles(docs.select("doc_id", "text", F.col("lang").alias("language")))
+    profiles = fit_profiles(docs.select("doc_id", "text", main_language("lang").alias("language")))
     number = F.lit(None).cast("long")
-    rows = (document_evidence(docs).select("doc_id", number.alias("page_id"), "text", "declared", "host")
+    rows = (docs.select("doc_id", number.alias("page_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
             .unionByName(page_evidence(pages).withColumn("doc_id", number)))
     return (identify(rows, profiles)
             .select("doc_id", "page_id", "language", "confidence", (F.col("language") != UNKNOWN).alias("kept")))
