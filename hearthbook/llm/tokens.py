@@ -15,8 +15,9 @@ from hearthbook.llm.storage import worker_state
 
 ship_by_value(__name__)
 
-# Words remembered by one Python worker, about 150 bytes each.
-WORD_LIMIT = 1_000_000
+# Words and parts of words remembered by one Python worker, about 170 bytes each.
+# Forgotten words are quickly put together again from their parts.
+WORD_LIMIT, PART_LIMIT = 400_000, 600_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -106,6 +107,7 @@ class WordEncoder(dict):
             return self.whole(text)
         if len(self) > WORD_LIMIT:
             self.clear()
+        if len(self.parts) > PART_LIMIT:
             self.parts.clear()
         last = rest.pop()
         try:
