@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.columns import clean_ledger
 from hearthbook.operators import requests
+from hearthbook.operators.links import linked_names
 from tests.builders import D, DAY, T, ledger_rows, table
 
 NOW = T("2024-05-01 10:00:00")
@@ -248,7 +249,7 @@ def simulate_goals(start: list, in_use: set, reqs: list) -> tuple[dict, list]:
                 outcome[rid] = None
         else:
             outcome[rid] = "bad_action"
-    return outcome, sorted((r[0], r[1], r[2]) for r in rows)
+    return outcome, sorted(((r[0], r[1], r[2]) for r in rows), key=repr)
 
 
 def test_goal_requests_match_sequential_replay(spark):
@@ -267,4 +268,46 @@ def test_goal_requests_match_sequential_replay(spark):
     out, result = requests.apply_goal_requests(catalog, goals_t, ledger)
     expected, expected_rows = simulate_goals(start, {"Coche"}, reqs)
     assert {r.request_id: r.reason for r in out.collect()} == expected
-    assert sorted((r.name, r.target_amount, r.target_date) for r in result.collect()) == expected_rows
+    assert sorted(((r.name, r.target_amount, r.target_date) for r in result.collect()), key=repr) == expected_rows
+
+
+def test_goal_requests_of_a_large_household_are_divided(spark):
+    """Parts replayed apart give what one replay gives, and only linked names share a part."""
+    rnd = random.Random(11)
+    names = [f"Meta {i}" for i in range(30)] + ["", None]
+    start = [(rnd.choice(names[:30]), D(rnd.randint(1, 3)), rnd.choice([None, dt.date(2024, 12, 1)])) for _ in range(40)]
+    reqs = [(rid, rnd.choice(["add", "edit", "delete", "edit", "x"]), rnd.choice(names),
+             rnd.choice([None, None, None, "", rnd.choice(names)]), rnd.choice([None, 0.005, 0.5, 50, 200]),
+             rnd.choice([None, dt.date(2025, 1, 1)])) for rid in range(1, 150)]
+    users = ("u1", "u2")
+    goals_t = table(spark, "goals", [(u, n, a, D(0), d) for u in users for n, a, d in start])
+    ledger = clean_ledger(table(spark, "transactions", ledger_rows("u1", [
+        (1, "2024-01-01 00:00:00", "Transferencia", "N/A", "Banco", 40, "N/A", "Meta 3", False, "Única/N/A")])))
+    # The second household sends the first ten requests only, so it is not divided.
+    catalog = spark.createDataFrame(
+        [(rid + 1000 * i, u, NOW, "goal", a, None, n, nn, None, D(amt) if amt is not None else None, None, None, td)
+         for i, u in enumerate(users) for rid, a, n, nn, amt, td in (reqs, reqs[:10])[i]],
+        table(spark, "catalog_requests", []).schema)
+    out, result = requests.apply_goal_requests(catalog, goals_t, ledger, together=20)
+    first, first_rows = simulate_goals(start, {"Meta 3"}, reqs)
+    second, second_rows = simulate_goals(start, set(), reqs[:10])
+    assert {r.request_id: r.reason for r in out.collect()} == first | {k + 1000: v for k, v in second.items()}
+    order = lambda rows: sorted(map(repr, rows))
+    for user, expected in zip(users, (first_rows, second_rows)):
+        got = result.where(F.col("user_id") == user).collect()
+        assert order((r.name, r.target_amount, r.target_date) for r in got) == order(expected)
+
+
+def test_linked_names_follow_chains_per_household(spark):
+    rnd = random.Random(3)
+    chain = [("u1", f"n{i:02}", f"n{i + 1:02}") for i in range(25)]
+    pairs = [("u2", *rnd.sample([f"n{i:02}" for i in range(40)], 2)) for _ in range(25)]
+    links = chain + pairs + pairs[:3] + [("u3", "b", "a")]
+    expected = {(u, n): n for u, *ab in links for n in ab}
+    for _ in links:
+        for u, a, b in links:
+            expected[u, a] = expected[u, b] = min(expected[u, a], expected[u, b])
+    got = linked_names(spark.createDataFrame(rnd.sample(links, len(links)), "user_id string, a string, b string")).collect()
+    assert len(got) == len(expected)
+    assert {(r.user_id, r.name): r["head"] for r in got} == expected
+    assert linked_names(spark.createDataFrame([], "user_id string, a string, b string")).count() == 0
