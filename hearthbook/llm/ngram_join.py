@@ -37,7 +37,7 @@ MAX_MATCHES = 8
 # Cost of comparing one shingle, relative to that of one prefix row, and the
 # chance that two documents that share a rare shingle by accident share another.
 COMPARE_COST, ACCIDENT = 0.1, 0.05
-# A shingle in more prefixes than this joins its documents as a chain, not in pairs.
+# Documents with a shingle that is in more prefixes than this are compared by their sketches, not counted in pairs.
 PAIRED = 16
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2048, 2_000_000
 
@@ -47,6 +47,15 @@ def shingle_set(text: str | bytes | None, size: int, hashes: WordHashes) -> np.n
     return np.unique(shingle_hashes(hashes.of((text or b"").lower().split()), size))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each of 1 to 2 bits per shingle (a power of two, 256 at least).
+
+    Two sketches differ in no more bits than their sets differ in shingles.
+    """
+    bits = 1 << max(8, len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (bits - 1), minlength=bits) & 1 > 0).tobytes()
+
+
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """Estimated number of documents with a shingle, by its last 20 bits; covers all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +104,7 @@ def prefix(shingles: np.ndarray, counts: np.ndarray, background: float, percent:
 
 
 def shingle_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each row: a number of its own, text_hash, n_shingles, set_id (digest of the set), matches and prefix."""
+    """For each row: a number of its own, text_hash, n_shingles, set_id (digest of the set), sketch, matches and prefix."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,25 +117,80 @@ def shingle_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 [pa.array(range(row, row + len(sets)), pa.int64()), batch.column("doc_id"), batch.column("text_hash"),
                  pa.array(map(len, sets), pa.int64()),
                  pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
+                 pa.array(map(sketch, sets), pa.binary()),
                  pa.array([m for m, _ in chosen], pa.int32()),
                  pa.array([p.view(np.int64) for _, p in chosen], pa.list_(pa.int64()))],
-                names=["row", "doc_id", "text_hash", "n_shingles", "set_id", "matches", "prefix"])
+                names=["row", "doc_id", "text_hash", "n_shingles", "set_id", "sketch", "matches", "prefix"])
             row += len(sets)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     return materialize(rows.mapInArrow(run, "row long, doc_id long, text_hash long, n_shingles long, set_id binary, "
-                                            "matches int, prefix array<long>"), "shingles")
+                                            "sketch binary, matches int, prefix array<long>"), "shingles")
+
+
+def alike(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Edges (positions) that connect all sets which may be similar by their sizes and sketches.
+
+    Sketches of one length are compared with each other and with longer ones,
+    folded, as far as sets of such sizes can be similar.
+    """
+    lengths, out = np.array([len(s) for s in sketches]), []
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        place = np.concatenate([own, np.flatnonzero((lengths > length) & (lengths * percent < 200 * length))])
+        bits = np.array([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, length // 8)) for i in place])
+        size, folded, left = sizes[place], np.arange(len(place)) >= len(own), np.arange(len(place))
+        front: list[int] = []
+        while len(left) and (front or left[0] < len(own)):
+            if not front:
+                front, left = [int(left[0])], left[1:]
+            i = front.pop()
+            apart = np.bitwise_count(bits[left] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = ((100 + percent) * apart <= (100 - percent) * (size[left] + size[i])) & (
+                100 * np.minimum(size[left], size[i]) >= percent * np.maximum(size[left], size[i]))
+            if folded[i]:
+                near &= ~folded[left]
+            if near.any():
+                found, left = left[near], left[~near]
+                out.append((np.full(len(found), place[i]), place[found]))
+                front += found.tolist()
+    return out
 
 
-def candidate_edges(nodes: DataFrame) -> DataFrame:
+def crowd_edges(crowds: DataFrame, percent: int) -> DataFrame:
+    """Edges u, v between the documents of each shingle (shingle, row, n_shingles, sketch) that may be similar."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle, rows, sizes, sketches = None, [], [], []
+
+        def edges() -> Iterator[pa.RecordBatch]:
+            names = np.array(rows, np.int64)
+            if found := alike(np.array(sizes, np.int64), sketches, percent):
+                u, v = (names[np.concatenate(side)] for side in zip(*found))
+                yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
+
+        for batch in batches:
+            for now, row, size, bits in zip(*(c.to_pylist() for c in batch.columns)):
+                if now != shingle:
+                    yield from edges()
+                    shingle, rows, sizes, sketches = now, [], [], []
+                rows.append(row)
+                sizes.append(size)
+                sketches.append(bits)
+        yield from edges()
+
+    width = int(crowds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (crowds.select("shingle", "row", "n_shingles", "sketch").repartition(width, "shingle")
+            .sortWithinPartitions("shingle").mapInArrow(run, "u long, v long"))
+
+
+def candidate_edges(nodes: DataFrame, percent: int) -> DataFrame:
     """Edges u, v that connect every two documents with enough shared prefix shingles.
 
     A shingle that is in few prefixes gives all its pairs, which count until
     they reach the smaller number of matches of the two. One in many prefixes
-    connects its documents at once.
+    connects those of its documents whose sketches are near enough, so that a
+    common phrase doesn't hold different texts together.
     """
-    sure = MAX_MATCHES
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
 
@@ -138,14 +202,13 @@ def candidate_edges(nodes: DataFrame) -> DataFrame:
                 at = start[size == length][:, None]
                 i, j = np.triu_indices(length, 1)
                 a, b = (at + i).ravel(), (at + j).ravel()
-                out.append((node[a], node[b], np.ones(len(a), np.int64), np.minimum(matches[a], matches[b])))
-            for a, length in zip(start[size > PAIRED], size[size > PAIRED]):
-                rest = node[a + 1:a + length]
-                out.append((np.full(length - 1, node[a]), rest, np.full(length - 1, sure), np.ones(length - 1, np.int64)))
-            for u, v, shared, least in out:
+                out.append((node[a], node[b], np.minimum(matches[a], matches[b])))
+            crowded = np.repeat(size > PAIRED, size)
+            out.append((shingle[crowded], node[crowded], np.zeros(crowded.sum(), np.int64)))
+            for u, v, least in out:
                 for i in range(0, len(u), 1 << 17):
-                    yield pa.RecordBatch.from_arrays([pa.array(x[i:i + (1 << 17)].astype(np.int64)) for x in (u, v, shared, least)],
-                                                     names=["u", "v", "shared", "least"])
+                    yield pa.RecordBatch.from_arrays([pa.array(x[i:i + (1 << 17)].astype(np.int64)) for x in (u, v, least)],
+                                                     names=["u", "v", "least"])
 
         for batch in batches:
             now = [batch.column(c).to_numpy() for c in ("shingle", "row", "matches")]
@@ -163,11 +226,14 @@ def candidate_edges(nodes: DataFrame) -> DataFrame:
             yield from pairs(*held)
 
     width = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (nodes.select(F.explode("prefix").alias("shingle"), "row", "matches")
-            .repartition(width, "shingle").sortWithinPartitions("shingle", "row")
-            .mapInArrow(run, "u long, v long, shared long, least long")
-            .groupBy("u", "v").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"))
-            .where("shared >= least").select("u", "v"))
+    # Pairs u, v with the matches they need or, where least is 0, a shingle u in many prefixes and a row v with it.
+    met = materialize(nodes.select(F.explode("prefix").alias("shingle"), "row", "matches")
+                      .repartition(width, "shingle").sortWithinPartitions("shingle", "row")
+                      .mapInArrow(run, "u long, v long, least long"), "shared-shingles")
+    crowds = (met.where("least = 0").select(F.col("u").alias("shingle"), F.col("v").alias("row"))
+              .join(nodes.select("row", "n_shingles", "sketch"), "row"))
+    return (met.where("least > 0").groupBy("u", "v").agg(F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"))
+            .where("shared >= least").select("u", "v").unionByName(crowd_edges(crowds, percent)))
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -279,8 +345,8 @@ def similarity_classes(docs: DataFrame, size: int, percent: int) -> tuple[DataFr
     sets = table.where("n_shingles > 0").groupBy("set_id").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies"))
     sets = materialize(sets, "shingle-sets")
     nodes = (table.join(sets.select("first", "copies"), F.col("row") == F.col("first"))
-             .select("row", "doc_id", "text_hash", "n_shingles", "copies", "matches", "prefix"))
-    groups = components(candidate_edges(nodes))
+             .select("row", "doc_id", "text_hash", "n_shingles", "copies", "sketch", "matches", "prefix"))
+    groups = components(candidate_edges(nodes, percent))
     links = verified_links(docs, nodes, groups, size, percent)
     joined = components(links.select("u", "v")).select(F.col("node").alias("first"), "component")
     counts = links.groupBy(F.col("u").alias("first")).agg(F.sum("links").alias("links"))

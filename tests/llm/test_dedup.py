@@ -4,7 +4,9 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hearthbook.llm import exact_dedup, fingerprints, line_dedup, ngram_join
 from hearthbook.llm.components import components
@@ -143,6 +145,34 @@ def test_similar_groups_in_blocks(spark, monkeypatch):
         assert got == brute_groups(texts_of(docs), size, percent)
 
 
+def test_common_phrase_does_not_join_different_texts(spark):
+    # Made-up texts: 60 different ones around the same phrase, and near copies of some, which differ in one word.
+    texts = [" ".join([*(f"w{i}x{j}" for j in range(30 + 7 * (i % 12))), "one phrase that all of them have"]) for i in range(60)]
+    texts += [t + " more" for t in texts[:20]]
+    nodes = ngram_join.shingle_table(frame(spark, texts), 3, 80)
+    names = {r["row"]: r["doc_id"] for r in nodes.collect()}
+    # Every document has the phrase's shingles in its prefix.
+    common = ngram_join.shingle_set(b"one phrase that all of them have", 3, ngram_join.WordHashes()).view("int64").tolist()
+    whole = nodes.withColumn("prefix", F.array_union("prefix", F.array(*map(F.lit, common)))).withColumn("matches", F.lit(1))
+    edges = {frozenset((names[r["u"]], names[r["v"]])) for r in ngram_join.candidate_edges(whole, 80).collect()}
+    assert edges == {frozenset((3 + 7 * i, 3 + 7 * (i + 60))) for i in range(20)}
+
+
+@pytest.mark.parametrize("percent", [30, 80, 90])
+def test_sketches_leave_out_no_similar_sets(percent):
+    rng = np.random.default_rng(percent)
+    base = rng.integers(0, 1 << 63, 1200).astype(np.uint64)
+    sets = [np.unique(np.append(base[:n], rng.integers(0, 1 << 63, n // 20).astype(np.uint64))) for n in range(200, 1200, 25)]
+    edges = ngram_join.alike(np.array([len(s) for s in sets]), [ngram_join.sketch(s) for s in sets], percent)
+    group = list(range(len(sets)))
+    for u, v in ((int(a), int(b)) for us, vs in edges for a, b in zip(us, vs)):
+        group = [group[u] if g == group[v] else g for g in group]
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+                assert group[i] == group[j]
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "the same made up words in every row of this test"
     docs = frame(spark, ["another text altogether"], extra=[(5, text, "", "", 0, 0, "", "")] * 3 + [(None, text, "", "", 0, 0, "", "")] * 2)
