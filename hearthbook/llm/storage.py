@@ -7,15 +7,14 @@ tasks. Each run writes into a new folder.
 
 from __future__ import annotations
 
-import re
 import sys
 import types
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.functions.shipping import ship_by_value
 from hearthbook.session import new_output_dir
+from hearthbook.sources.folders import open_folder  # the operators take it from here
 
 ship_by_value(__name__)
 
@@ -41,11 +40,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
-    """File system and plain path of a local or remote folder, usable in any task."""
-    return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
-
-
 def worker_state() -> dict:
     """Objects that a Python worker keeps from one task to the next.
 

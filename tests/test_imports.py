@@ -8,7 +8,7 @@ import pytest
 from hearthbook.functions.columns import clean_ledger
 from hearthbook.operators import imports
 from hearthbook.plans.imports import applied_uploads, imported_rows, surviving_rows, upload_outcomes
-from hearthbook.sources.csv_io import MissingColumns, read_ledger_csv, write_ledger_csv
+from hearthbook.sources.csv_io import MissingColumns, read_csv_records, read_ledger_csv, write_ledger_csv
 from tests.builders import T, ledger_rows, table
 
 
@@ -88,6 +88,17 @@ def test_csv_round_trip(spark, tmp_path):
         (dt.datetime(2024, 1, 2, 10, 0), "Ingreso", None, "7.00", True, "Mensual")]
 
 
+def test_csv_export_lists_its_files(spark, tmp_path):
+    rows = [(i, "2024-01-01 09:00:00", "Gasto", "Comida", "Banco", i, "Ana", "N/A", False, "Mensual") for i in range(1, 6)]
+    tx = table(spark, "transactions", ledger_rows("u1", rows) + ledger_rows("a/b=ñ", rows[:1]))
+    path = str(tmp_path / "export")
+    files = write_ledger_csv(tx, path, max_file_rows=2)
+    found = sorted(str(f.relative_to(path)) for f in (tmp_path / "export").glob("user_id=*/*"))
+    assert sorted(r.file for r in files.collect()) == found and len(found) == 4
+    read = read_csv_records(spark, path, files).where("record > 0").groupBy("user_id").count()
+    assert {r.user_id: r["count"] for r in read.collect()} == {"u1": 5, "a/b=ñ": 1}
+
+
 def test_csv_missing_required_header(spark, tmp_path):
     p = tmp_path / "bad.csv"
     p.write_text("Fecha,Tipo,Categoría,Monto\n2024-01-01,Gasto,Comida,3\n", encoding="utf-8")
