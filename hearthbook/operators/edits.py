@@ -5,13 +5,14 @@ after the household's current largest id, which earlier deletes can lower.
 The largest stored id that no edit removes is a floor: new ids lie above it, so
 updates and deletes of ids up to the floor depend only on earlier edits of the
 same row and are decided with windows by row. Only inserts and edits above
-the floor are replayed in order per household (``applyInPandas``); that sees
-edit rows, never the ledger. Rewriting the ledger is then an anti join and a union.
+the floor are replayed in order per household; that sees edit rows, never the
+ledger. Rewriting the ledger is then an anti join and a union.
 """
 
 from __future__ import annotations
 
 import heapq
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hearthbook.functions.columns import clean_ledger, money, parse_amount, parse_iso_time
+from hearthbook.functions.groups import map_groups
 from hearthbook.schemas import LEDGER_COLUMNS
 from hearthbook.functions.shipping import ship_by_value
 
@@ -32,7 +34,7 @@ OUTCOME_SCHEMA = StructType([
 
 
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one household's inserts and its edits above the floor in order.
+    """Replay the inserts of whole households and their edits above the floor in order.
 
     Input columns: edit_id, user_id, action, txn_id, ts_ok, exists, floor.
     Ids come as text, because pandas turns integers into inexact floats
@@ -41,9 +43,18 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     edit supplies and ``kind_edit`` the insert whose kind that row keeps
     (null for stored rows, which keep their stored kind).
     """
-    pdf = pdf.sort_values("edit_id")
-    floor = int(pdf["floor"].iloc[0])
-    stored = {int(t) for t, e in zip(pdf["txn_id"], pdf["exists"]) if e and t is not None}
+    ordered = pdf.sort_values(["user_id", "edit_id"]).itertuples(index=False)
+    rows = [row for _, own in groupby(ordered, key=lambda r: r.user_id) for row in _replay_household(list(own))]
+    edit_ids, users, outcomes, ids, images, kinds = zip(*rows)
+    exact = lambda values: pd.array(list(values), dtype="Int64")
+    return pd.DataFrame({"edit_id": edit_ids, "user_id": users, "outcome": outcomes, "txn_id": exact(ids),
+                         "final_image": exact(images), "kind_edit": exact(kinds)})
+
+
+def _replay_household(edits: list[tuple]) -> list[tuple]:
+    """Output rows for one household's edits, given in order."""
+    floor = int(edits[0].floor)
+    stored = {int(r.txn_id) for r in edits if r.exists and r.txn_id is not None}
     largest = [-t for t in stored]    # ids that are or were in the ledger, the largest first
     heapq.heapify(largest)
     gone: set[int] = set()            # stored ids deleted or removed
@@ -64,7 +75,7 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         inserted.pop(t, None)
         image.pop(t, None)
 
-    for r in pdf.itertuples(index=False):
+    for r in edits:
         tid = None if r.txn_id is None else int(r.txn_id)
         if r.action == "insert":
             new_id = current_max() + 1
@@ -87,11 +98,7 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
             drop(tid)
             rows.append((r.edit_id, r.user_id, "removed", tid))
     by_edit = {e: t for t, e in image.items()}
-    images = [by_edit.get(r[0]) for r in rows]
-    edit_ids, users, outcomes, ids = zip(*rows)
-    exact = lambda values: pd.array(list(values), dtype="Int64")
-    return pd.DataFrame({"edit_id": edit_ids, "user_id": users, "outcome": outcomes, "txn_id": exact(ids),
-                         "final_image": exact(images), "kind_edit": exact(inserted.get(t) for t in images)})
+    return [(*r, image_id, inserted.get(image_id)) for r in rows for image_id in [by_edit.get(r[0])]]
 
 
 def _decided(edits: DataFrame) -> DataFrame:
@@ -130,9 +137,9 @@ def replay_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
     refused = (prepared.where(F.coalesce(~inserts & ~on_row, F.lit(True)))
                .select("edit_id", "user_id", F.lit("rejected").alias("outcome"), missing.alias("txn_id"),
                        missing.alias("final_image"), missing.alias("kind_edit")))
-    in_order = (prepared.where(inserts | (on_row & above))
-                .withColumns({"txn_id": F.col("txn_id").cast("string"), "floor": F.col("floor").cast("string")})
-                .drop("takes_out").groupBy("user_id").applyInPandas(_replay, OUTCOME_SCHEMA))
+    in_order = map_groups(prepared.where(inserts | (on_row & above)).drop("takes_out").withColumns(
+        {"txn_id": F.col("txn_id").cast("string"), "floor": F.col("floor").cast("string")}),
+        ["user_id"], ["edit_id"], _replay, OUTCOME_SCHEMA)
     return refused.unionByName(_decided(prepared.where(on_row & ~above))).unionByName(in_order)
 
 
