@@ -37,3 +37,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     scan = [line for line in plan.splitlines() if "transactions.parquet" in line][0]
     assert "IsNotNull(ts)" in scan
     assert "description" not in scan and "member" not in scan
+
+
+def test_csv_columns_are_found_once_a_file(spark):
+    """Each record only picks cells; the search for its columns stays with the headers."""
+    from hearthbook.sources.csv_io import csv_headers, csv_lines
+    records = spark.range(1).selectExpr("'u' user_id", "'f' file", "id record", "array('Fecha') cells")
+    plan = csv_lines(records, csv_headers(records))._jdf.queryExecution().optimizedPlan().toString()
+    per_record, found, per_file = plan.partition("Join")
+    assert found and "array_position" not in per_record and "array_position" in per_file
