@@ -183,13 +183,37 @@ def crowd_edges(crowds: DataFrame, percent: int) -> DataFrame:
             .sortWithinPartitions("shingle").mapInArrow(run, "u long, v long"))
 
 
+def near_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (u, v) that may be similar by their sizes and sketches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column("u_size").to_numpy() + batch.column("v_size").to_numpy()
+            sketches = [batch.column(c).to_pylist() for c in ("u_sketch", "v_sketch")]
+            lengths = np.array([[len(s) for s in side] for side in sketches]).reshape(2, -1)
+            apart = np.zeros(len(size), np.int64)
+            for pair in np.unique(lengths, axis=1).T:
+                at = np.flatnonzero((lengths == pair[:, None]).all(axis=0))
+                bits = [np.frombuffer(b"".join([side[i] for i in at]), np.uint64) for side in sketches]
+                # The longer sketch is folded to the length of the shorter one.
+                u, v = (np.bitwise_xor.reduce(b.reshape(len(at), -1, pair.min() // 8), axis=1) for b in bits)
+                apart[at] = np.bitwise_count(u ^ v).sum(axis=1, dtype=np.int64)
+            near = pa.array((100 + percent) * apart <= (100 - percent) * size)
+            yield batch.select(["u", "v"]).filter(near)
+
+    u, v = (nodes.select(F.col("row").alias(c), F.col("n_shingles").alias(f"{c}_size"), F.col("sketch").alias(f"{c}_sketch"))
+            for c in ("u", "v"))
+    alike_sizes = 100 * F.least("u_size", "v_size") >= percent * F.greatest("u_size", "v_size")
+    return pairs.join(u, "u").join(v, "v").where(alike_sizes).mapInArrow(run, "u long, v long")
+
+
 def candidate_edges(nodes: DataFrame, percent: int) -> DataFrame:
     """Edges u, v that connect every two documents with enough shared prefix shingles.
 
     A shingle that is in few prefixes gives all its pairs, which count until
     they reach the smaller number of matches of the two. One in many prefixes
-    connects those of its documents whose sketches are near enough, so that a
-    common phrase doesn't hold different texts together.
+    connects its documents at once. Both only connect documents whose sketches
+    are near enough: phrases shared by chance would otherwise chain different
+    texts into groups that grow much faster than the corpus.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -232,8 +256,9 @@ def candidate_edges(nodes: DataFrame, percent: int) -> DataFrame:
                       .mapInArrow(run, "u long, v long, least long"), "shared-shingles")
     crowds = (met.where("least = 0").select(F.col("u").alias("shingle"), F.col("v").alias("row"))
               .join(nodes.select("row", "n_shingles", "sketch"), "row"))
-    return (met.where("least > 0").groupBy("u", "v").agg(F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"))
-            .where("shared >= least").select("u", "v").unionByName(crowd_edges(crowds, percent)))
+    pairs = (met.where("least > 0").groupBy("u", "v").agg(F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"))
+             .where("shared >= least").select("u", "v"))
+    return near_pairs(pairs, nodes, percent).unionByName(crowd_edges(crowds, percent))
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:

@@ -158,6 +158,19 @@ def test_common_phrase_does_not_join_different_texts(spark):
     assert edges == {frozenset((3 + 7 * i, 3 + 7 * (i + 60))) for i in range(20)}
 
 
+def test_phrase_of_a_few_does_not_join_different_texts(spark):
+    # Made-up texts: 12 different ones around the same phrase, and longer near copies of some, so that sketches differ in length.
+    texts = [" ".join([*(f"w{i}x{j}" for j in range(240 + 3 * i)), "one phrase that all of them have"]) for i in range(12)]
+    copied = (0, 3, 7)
+    texts += [" ".join([texts[i], *(f"more{i}x{j}" for j in range(8))]) for i in copied]
+    nodes = ngram_join.shingle_table(frame(spark, texts), 3, 80)
+    names = {r["row"]: r["doc_id"] for r in nodes.collect()}
+    common = ngram_join.shingle_set(b"one phrase that all of them have", 3, ngram_join.WordHashes()).view("int64").tolist()
+    whole = nodes.withColumn("prefix", F.array_union("prefix", F.array(*map(F.lit, common)))).withColumn("matches", F.lit(1))
+    edges = {frozenset((names[r["u"]], names[r["v"]])) for r in ngram_join.candidate_edges(whole, 80).collect()}
+    assert edges == {frozenset((3 + 7 * i, 3 + 7 * (12 + k))) for k, i in enumerate(copied)}
+
+
 @pytest.mark.parametrize("percent", [30, 80, 90])
 def test_sketches_leave_out_no_similar_sets(percent):
     rng = np.random.default_rng(percent)
