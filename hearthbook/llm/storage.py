@@ -21,12 +21,17 @@ ship_by_value(__name__)
 # Texts vary from a word to megabytes, so batches sent to Python are bounded by bytes too.
 BATCH_BYTES = 8 << 20
 BATCH_ROWS = 2000
+# A task holds a batch of rows while it reads Parquet and a whole row group while it writes.
+READ_ROWS = 256
+ROW_GROUP_BYTES = 8 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Keep the Arrow batches of this session small enough for long texts."""
+    """Keep the Arrow and Parquet batches and the written row groups of this session small enough for long texts."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(READ_ROWS))
+    spark.conf.set("parquet.block.size", str(ROW_GROUP_BYTES))
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

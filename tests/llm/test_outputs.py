@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from hearthbook.llm import language, mixing, packing, sharding, token_files, warc
 from hearthbook.llm.slices import slices_of
+from hearthbook.llm.storage import ROW_GROUP_BYTES, bound_batches, materialize
 from hearthbook.llm.tokens import WordEncoder, tokenizer_path
 from tests.llm.corpus import frame, made_up_texts, rows
 
@@ -264,3 +266,14 @@ def test_empty_tables(spark):
                    mixing.mix_documents(docs), sharding.shard_report(docs), warc.archive_report(pages),
                    language.language_report(docs, pages), language.known_language(docs)):
         assert result.count() == 0
+
+
+def test_long_texts_are_stored_in_small_row_groups(spark):
+    """A task keeps a row group in memory until it is full, so 40 MB of made-up text in one task must give several."""
+    bound_batches(spark)
+    texts = spark.range(0, 20_000, 1, 1).select(F.concat(*[F.sha2(F.concat("id", F.lit(f" {i}")), 512) for i in range(16)]).alias("text"))
+    stored = materialize(texts, "long-texts")
+    [path] = stored.inputFiles()
+    groups = pq.read_metadata(path.removeprefix("file://"))
+    assert max(groups.row_group(i).total_byte_size for i in range(groups.num_row_groups)) <= 1.5 * ROW_GROUP_BYTES
+    assert stored.count() == 20_000
