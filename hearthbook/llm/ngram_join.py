@@ -270,8 +270,8 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     owner, starts = owner[order], np.cumsum(seen) - seen
     total = np.zeros((count, count), np.float32)
     dense = np.flatnonzero(seen > max(4, count // 16))
-    for i in range(0, len(dense), 4096):
-        columns = dense[i:i + 4096]
+    for i in range(0, len(dense), 1024):
+        columns = dense[i:i + 1024]
         flags = np.zeros((count, len(columns)), np.float32)
         for c, t in enumerate(columns):
             flags[owner[starts[t]:starts[t] + seen[t]], c] = 1
@@ -291,6 +291,15 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return np.maximum(total, total.T)
 
 
+def similar_sets(common: np.ndarray, lengths: np.ndarray, percent: int) -> np.ndarray:
+    """Matrix of the pairs that are similar enough, found some rows at a time to save memory."""
+    out = np.empty(common.shape, bool)
+    for i in range(0, len(common), 256):
+        shared = common[i:i + 256].astype(np.int64)
+        out[i:i + 256] = 100 * shared >= percent * (lengths[i:i + 256, None] + lengths - shared)
+    return out
+
+
 def linked(adjacent: np.ndarray) -> np.ndarray:
     """Smallest reachable index of each row of a symmetric matrix of links."""
     label = np.full(len(adjacent), -1)
@@ -327,13 +336,13 @@ def verified_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, size: i
         rows = list({r[3]: r for r in rows}.values())
         sets = [shingle_set(r[6], size, hashes) for r in rows]
         lengths = np.array([len(s) for s in sets], np.int64)
-        common = common_counts(sets).astype(np.int64)
-        adjacent = 100 * common >= percent * (lengths[:, None] + lengths[None, :] - common)
+        adjacent = similar_sets(common_counts(sets), lengths, percent)
         np.fill_diagonal(adjacent, False)
         if rows[0][1] != rows[0][2]:
             own = np.array([r[5] for r in rows])
             adjacent &= own[:, None] != own[None, :]
-        links = adjacent @ np.array([r[4] for r in rows], np.int64)
+        copies = np.array([r[4] for r in rows], np.int64)
+        links = [copies[near].sum() for near in adjacent]
         for i, label in enumerate(linked(adjacent)):
             if links[i]:
                 yield rows[i][3], rows[label][3], int(links[i])

@@ -17,7 +17,7 @@ ship_by_value(__name__)
 class WordHashes(dict):
     """64-bit hashes of words; remembers up to ``limit`` words."""
 
-    def __init__(self, limit: int = 1 << 20):
+    def __init__(self, limit: int = 1 << 18):
         super().__init__()
         self.limit = limit
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -186,6 +187,17 @@ def test_sketches_leave_out_no_similar_sets(percent):
                 assert group[i] == group[j]
 
 
+def test_large_groups_are_compared_in_little_memory():
+    lengths = np.arange(1, 2049)
+    common = np.minimum(lengths[:, None], lengths).astype(np.float32)
+    tracemalloc.start()
+    similar = ngram_join.similar_sets(common, lengths, 90)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (similar == (100 * np.minimum(lengths[:, None], lengths) >= 90 * np.maximum(lengths[:, None], lengths))).all()
+    assert peak < 8 * common.size
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "the same made up words in every row of this test"
     docs = frame(spark, ["another text altogether"], extra=[(5, text, "", "", 0, 0, "", "")] * 3 + [(None, text, "", "", 0, 0, "", "")] * 2)
