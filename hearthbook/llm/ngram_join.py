@@ -258,7 +258,8 @@ def candidate_edges(nodes: DataFrame, percent: int) -> DataFrame:
               .join(nodes.select("row", "n_shingles", "sketch"), "row"))
     pairs = (met.where("least > 0").groupBy("u", "v").agg(F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"))
              .where("shared >= least").select("u", "v"))
-    return near_pairs(pairs, nodes, percent).unionByName(crowd_edges(crowds, percent))
+    # Stored, so that the next step in Python doesn't run in the same tasks: each would keep two Python workers.
+    return materialize(near_pairs(pairs, nodes, percent).unionByName(crowd_edges(crowds, percent)), "candidate-edges")
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:

@@ -19,7 +19,8 @@ from hearthbook.sources.folders import open_folder  # the operators take it from
 ship_by_value(__name__)
 
 # Texts vary from a word to megabytes, so batches sent to Python are bounded by bytes too.
-BATCH_BYTES = 8 << 20
+# A worker holds a batch several times over, as Arrow data, texts and results, and keeps that memory when it is idle.
+BATCH_BYTES = 2 << 20
 BATCH_ROWS = 2000
 # A task holds a batch of rows while it reads Parquet and a whole row group while it writes.
 READ_ROWS = 256

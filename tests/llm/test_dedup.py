@@ -172,6 +172,14 @@ def test_phrase_of_a_few_does_not_join_different_texts(spark):
     assert edges == {frozenset((3 + 7 * i, 3 + 7 * (12 + k))) for k, i in enumerate(copied)}
 
 
+def test_candidate_edges_are_grouped_with_one_python_worker_per_task(spark):
+    """Grouping runs in Python too, so edges still to be computed in Python would take a second worker in each task."""
+    nodes = ngram_join.shingle_table(frame(spark, made_up_texts(count=20)), 3, 80)
+    edges = ngram_join.candidate_edges(nodes, 80)
+    assert edges.count() > 0
+    assert "MapInArrow" not in edges._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("percent", [30, 80, 90])
 def test_sketches_leave_out_no_similar_sets(percent):
     rng = np.random.default_rng(percent)
